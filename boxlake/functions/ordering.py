@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 
 _ColLike = str | Column
 
+# Largest literal limit for which Catalyst inserts a partial (map-side) window
+# group limit (spark.sql.optimizer.windowGroupLimitThreshold, default 1000).
+GROUP_LIMIT_THRESHOLD = 1000
+
 
 def _cols(cols: Sequence[_ColLike]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -64,9 +68,14 @@ def top_n(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[_ColLik
     all columns) spread a group over ``salts`` slices before the final cut, so
     no task sees more than ``n * salts`` rows of one group in the last step.
     """
+    order = _cols(order_cols)
+    if isinstance(n, int) and n <= GROUP_LIMIT_THRESHOLD:
+        # Catalyst plans a partial WindowGroupLimit before the shuffle, so each
+        # map task forwards at most n rows per group: a hot group cannot pile up.
+        w = Window.partitionBy(*group_cols).orderBy(*order)
+        return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
     limit = F.col(n) if isinstance(n, str) else F.lit(n)
     salt_src = _cols(salt_cols) if salt_cols else [F.col(c) for c in df.columns]
-    order = _cols(order_cols)
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(*salt_src), F.lit(salts)))
     first = (salted.withColumn("_rn", F.row_number().over(
         Window.partitionBy(*group_cols, "_salt").orderBy(*order)))
@@ -83,16 +92,32 @@ def _lerp(a: Column, b: Column, t: Column) -> Column:
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
                     probs: dict[str, float], tie_cols: Sequence[str] = (),
-                    with_count: str | None = None) -> DataFrame:
+                    with_count: str | None = None, max_in_memory: int = 2_000_000) -> DataFrame:
     """Quantiles with linear interpolation between order statistics, per group.
 
     Returns one row per group with a column per entry of ``probs``. The value
     at probability p is interpolated between the order statistics at
     ``floor((n-1) p)`` and ``ceil((n-1) p)``; null values are ignored.
+
+    A first pass measures the largest group. When every group holds at most
+    ``max_in_memory`` values the built-in exact ``percentile`` is used; beyond
+    that, the order statistics are picked by distributed row numbers so that
+    a hot group is spread over many tasks instead of one buffer.
     """
     vals = df.where(F.col(value_col).isNotNull()).select(*group_cols, *tie_cols, value_col)
-    counts = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
     names = list(probs)
+    largest = vals.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
+    if largest <= max_in_memory:
+        # Every group is small enough for the built-in exact percentile, whose
+        # final merge holds one group's distinct values in one task.
+        q = vals.groupBy(*group_cols).agg(
+            F.percentile(value_col, [float(p) for p in probs.values()]).alias("_q"),
+            F.count(F.lit(1)).alias("_n"))
+        cols = [F.col("_q")[i].alias(name) for i, name in enumerate(names)]
+        if with_count:
+            cols.append(F.col("_n").alias(with_count))
+        return q.select(*group_cols, *cols)
+    counts = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
     targets = counts.select(
         *group_cols, "_n",
         F.explode(F.array(*[

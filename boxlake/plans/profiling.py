@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from boxlake.operators import anomalies as A
 from boxlake.operators import profile as P
 from boxlake.sources.tables import read_table
 
@@ -90,9 +91,8 @@ def run_profile(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
     The box table is persisted once and released at the end, so the labels
     are decoded a single time for all outputs.
     """
-    from boxlake.operators import anomalies as A
-    from boxlake.sources.tables import read_table as rt
 
+    rt = read_table
     boxes = profile_boxes(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tables = {
@@ -109,7 +109,7 @@ def run_profile(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
         }
         report = A.anomaly_report(boxes)
         tables["anomaly_report"] = report
-        manifest = A.edge_case_manifest(report, boxes, rt(spark, root, "image_files"))
+        manifest = A.edge_case_manifest(report, boxes, rt(spark, root, "frames"), rt(spark, root, "image_files"))
         tables["edge_case_manifest"] = manifest
         tables["flagged_images_per_class"] = A.flagged_images_per_class(manifest)
         paths = {}
@@ -120,3 +120,41 @@ def run_profile(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
         return paths
     finally:
         boxes.unpersist()
+
+
+# Anomaly jobs: each reads the frame labels and flags boxes per class.
+
+def extreme_boxes(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    return A.extreme_boxes(profile_boxes(spark, root), k)
+
+
+def most_crowded_image(spark: SparkSession, root: str) -> DataFrame:
+    return A.most_crowded_image(profile_boxes(spark, root))
+
+
+def iqr_outliers(spark: SparkSession, root: str, m: float = 1.5) -> DataFrame:
+    return A.iqr_outliers(profile_boxes(spark, root), m)
+
+
+def position_outliers(spark: SparkSession, root: str, m: float = 1.5, k: int = 3) -> DataFrame:
+    return A.position_outliers(profile_boxes(spark, root), m, k)
+
+
+def isolation_outliers(spark: SparkSession, root: str, contamination: float = 0.05, seed: int = 42) -> DataFrame:
+    return A.isolation_outliers(profile_boxes(spark, root), contamination, seed)
+
+
+def statistical_outliers(spark: SparkSession, root: str, k: int = 3, seed: int = 42) -> DataFrame:
+    return A.statistical_outliers(profile_boxes(spark, root), k, seed=seed)
+
+
+def anomaly_report(spark: SparkSession, root: str, k: int = 3, seed: int = 42) -> DataFrame:
+    return A.anomaly_report(profile_boxes(spark, root), k, seed)
+
+
+def edge_case_manifest(spark: SparkSession, root: str, k: int = 3, seed: int = 42) -> DataFrame:
+    """Render manifest of every flagged frame; the report's boxes are persisted for the two uses."""
+    boxes = profile_boxes(spark, root)
+    report = A.anomaly_report(boxes, k, seed)
+    return A.edge_case_manifest(report, boxes, read_table(spark, root, "frames"),
+                                read_table(spark, root, "image_files"))

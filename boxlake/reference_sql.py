@@ -1,0 +1,8 @@
+"""DuckDB reference SQL for queries whose result SQL can state exactly.
+
+Each constant computes one query's rows over the tables registered as views
+under their own names. Tests run the constant in DuckDB and compare it with
+the Spark query row for row.
+"""
+
+ALL: dict[str, str] = {}
