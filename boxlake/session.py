@@ -29,12 +29,25 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def shared_checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster-wide checkpoint folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder named by ``spark.checkpoint.dir`` (or the context's checkpoint folder).
 
-    Jobs that cut lineage or keep streaming state write below it. It must be
-    set by the deployment (or by a test); nothing falls back to a local folder.
+    Jobs that cut lineage, stage files or keep streaming state write below it.
+    In local mode every executor shares the machine, so a fresh folder under
+    the system temporary directory is set when nothing is configured; on a
+    cluster the setting is required.
     """
     path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    return path
+    if path:
+        return path
+    if spark.sparkContext.master.startswith("local"):
+        import tempfile
+        path = tempfile.mkdtemp(prefix="boxlake-")
+        spark.sparkContext.setCheckpointDir(path)
+        return spark.sparkContext.getCheckpointDir() or path
+    raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, uniquely named folder below the shared checkpoint folder for one job run."""
+    import uuid
+    return f"{shared_checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
