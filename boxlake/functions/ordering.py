@@ -139,3 +139,63 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     if with_count:
         aggs.append(F.first("_n").alias(with_count))
     return joined.groupBy(*group_cols).agg(*aggs)
+
+
+def running_sums(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
+                 value_cols: Sequence[str], prefix: str = "before_",
+                 num_partitions: int | None = None) -> DataFrame:
+    """Add ``{prefix}{v}``: the sum of ``v`` over the rows of the same group that come earlier in order.
+
+    The sum is exclusive (the row itself is not counted). ``order_cols`` must
+    order rows totally within a group. The table is range-partitioned on
+    (group, order), so a group of any size is spread over contiguous key
+    ranges in many tasks; each task sums its own range in Arrow batches, and
+    per-(group, range) totals (a table of at most groups x partitions rows)
+    give each range its starting offset.
+    """
+    import numpy as np
+    import pandas as pd
+
+    n = _partitions(df, num_partitions)
+    group_cols, order_cols, value_cols = list(group_cols), list(order_cols), list(value_cols)
+    keys = [*group_cols, *order_cols]
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    out_fields = [f"_in_{v}" for v in value_cols]
+    from pyspark.sql import types as T
+    schema = T.StructType([*ranged.schema.fields, *[T.StructField(f, T.LongType()) for f in out_fields],
+                           T.StructField("_pid", T.IntegerType())])
+
+    def local_sums(batches):
+        from pyspark import TaskContext
+        pid = TaskContext.get().partitionId()
+        carry_key, carry = None, np.zeros(len(value_cols), dtype=np.int64)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            vals = pdf[value_cols].fillna(0).to_numpy(dtype=np.int64)
+            gkeys = list(zip(*[pdf[c] for c in group_cols])) if group_cols else [()] * len(pdf)
+            codes, uniq = pd.factorize(pd.Series(gkeys, dtype=object), sort=False)
+            sums = pd.DataFrame(vals).groupby(codes).cumsum().to_numpy(dtype=np.int64)
+            first_code_rows = codes == 0
+            if carry_key is not None and uniq[0] == carry_key:
+                sums[first_code_rows] += carry
+            last = uniq[codes[-1]]
+            last_rows = codes == codes[-1]
+            carry = sums[last_rows][-1].copy()
+            carry_key = last
+            res = pdf.copy()
+            for i, f in enumerate(out_fields):
+                res[f] = sums[:, i]
+            res["_pid"] = pid
+            yield res
+
+    local = ranged.mapInPandas(local_sums, schema)
+    totals = local.groupBy(*group_cols, "_pid").agg(*[F.max(f).alias(f"_tot_{v}") for f, v in
+                                                     zip(out_fields, value_cols)])
+    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*group_cols, "_pid", *[
+        F.coalesce(F.sum(f"_tot_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in value_cols])
+    joined = local.join(offsets, [*group_cols, "_pid"])
+    return joined.select(*df.columns, *[
+        (F.col(f"_off_{v}") + F.col(f"_in_{v}") - F.coalesce(F.col(v).cast("long"), F.lit(0))).alias(f"{prefix}{v}")
+        for v in value_cols])
