@@ -271,3 +271,24 @@ def evaluate(gt: DataFrame, preds: DataFrame, slices: DataFrame | None = None,
         gtx = gt.join(slices, "image_id")
     npig = gt_counts(gtx, slice_cols).crossJoin(F.broadcast(models))
     return accumulate(dets, npig, gcols), gcols
+
+
+def outcome_rows(dets: DataFrame) -> DataFrame:
+    """One row per ranked prediction, IoU level and area range with its COCO outcome.
+
+    'tp': matched to a counted GT; 'ignored': matched to an ignored GT or
+    unmatched and outside the area range; 'fp': unmatched within the range.
+    """
+    inrange = _area_flags("parea")
+    k = F.explode(F.sequence(F.lit(0), F.lit(N_AREA * N_IOU - 1))).alias("k")
+    rows = dets.select("model", "image_id", "category_id", "pred_pos", "rank", "score", "parea", "tp_bits",
+                       "ig_bits", k)
+    a = (F.col("k") / N_IOU).cast("int")
+    in_a = F.element_at(F.array(*[f for f in inrange]), a + 1)
+    outcome = (F.when(F.col("tp_bits").bitwiseAND(_bit(F.col("k"))) != 0, "tp")
+               .when(F.col("ig_bits").bitwiseAND(_bit(F.col("k"))) != 0, "ignored")
+               .when(in_a, "fp").otherwise("ignored"))
+    return rows.select("model", "image_id", "category_id", "pred_pos", "rank", "score",
+                       (F.col("k") % N_IOU).cast("int").alias("iou_index"),
+                       F.element_at(F.array(*[F.lit(n) for n in AREA_NAMES]), a + 1).alias("area_range"),
+                       outcome.alias("outcome"))
