@@ -4,9 +4,9 @@ A plain ``Window.partitionBy(group).orderBy(...)`` sends each group to one
 task, so one dominant class or image would serialise the job. These helpers
 split the work instead:
 
-* ``row_numbers`` range-partitions on (group, order), so a hot group spreads
-  over many tasks, numbers rows inside each partition, and adds per-partition
-  offsets taken from a small count table.
+* ``row_numbers`` and ``running_sums`` split rows into key-range buckets, so
+  a hot group spreads over many tasks, number or sum rows inside each bucket
+  with a window, and add per-bucket offsets taken from a small table.
 * ``top_n`` cuts each group in salted slices first, keeps the best ``n`` of
   every slice, then picks the final ``n`` from the survivors.
 * ``exact_quantiles`` picks the order statistics it needs by row number and
@@ -37,26 +37,70 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def key_buckets(df: DataFrame, keys: Sequence[_ColLike], num_buckets: int,
+                samples_per_bucket: int = 20, seed: int = 17) -> Column:
+    """A bucket id in [0, num_buckets) that grows with the row's sort key.
+
+    Bucket bounds are taken from a sorted sample of about
+    ``samples_per_bucket * num_buckets`` keys (the only data brought to the
+    driver), so every bucket holds a contiguous key range of similar size and
+    a hot group is split over many buckets. The id is a pure function of the
+    key, so every branch of a plan computes the same bucket for a row.
+    """
+    cols = _cols(keys)
+    keyed = df.select(*[c.alias(f"_k{i}") for i, c in enumerate(cols)])
+    total = keyed.count()
+    if total == 0 or num_buckets <= 1:
+        return F.lit(0)
+    frac = min(1.0, samples_per_bucket * num_buckets / total)
+    names = [f"_k{i}" for i in range(len(cols))]
+    sample = keyed.sample(False, frac, seed).orderBy(*names).collect()
+    if not sample:
+        return F.lit(0)
+    types = [f.dataType for f in keyed.schema.fields]
+    bounds = []
+    for i in range(1, num_buckets):
+        b = tuple(sample[min(len(sample) - 1, (i * len(sample)) // num_buckets)])
+        if not bounds or b != bounds[-1]:
+            bounds.append(b)
+    row = F.struct(*[c.alias(n) for c, n in zip(cols, names)])
+    bucket = F.lit(0)
+    for b in bounds:
+        lit = F.struct(*[F.lit(v).cast(t).alias(n) for v, t, n in zip(b, types, names)])
+        bucket = bucket + F.coalesce((row > lit).cast("int"), F.lit(0))
+    return bucket
+
+
+def _bucketed(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[_ColLike],
+              num_partitions: int | None) -> tuple[DataFrame, int]:
+    n = _partitions(df, num_partitions)
+    bucket = key_buckets(df, [*group_cols, *order_cols], n)
+    return df.withColumn("_bucket", bucket).repartition(n, "_bucket"), n
+
+
+def _bucket_offsets(per_bucket: DataFrame, group_cols: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
+    before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    return per_bucket.select(*group_cols, "_bucket", *[
+        F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"_off_{v}") for v in value_cols])
+
+
 def row_numbers(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[_ColLike],
                 out: str = "row", num_partitions: int | None = None) -> DataFrame:
     """Add ``out``: the 1-based row number of each row within its group, in order.
 
-    ``order_cols`` should make rows unique within a group (add a key as the
-    last tie-break); rows that tie on every order column get distinct but
-    arbitrary numbers.
+    Rows are split into key-range buckets (see ``key_buckets``), numbered
+    within (group, bucket) by a window, and shifted by the row counts of the
+    group's earlier buckets, a table of at most groups x buckets rows.
+    ``order_cols`` should make rows unique within a group.
     """
-    n = _partitions(df, num_partitions)
-    keys = [*(_cols(group_cols)), *(_cols(order_cols))]
-    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    spans = ranged.groupBy(*group_cols, "_pid").agg(F.min("_mid").alias("_first"),
-                                                    F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    return (ranged.join(spans.select(*group_cols, "_pid", "_first", "_off"), [*group_cols, "_pid"])
-            .withColumn(out, (F.col("_mid") - F.col("_first") + 1 + F.col("_off")).cast("long"))
-            .drop("_pid", "_mid", "_first", "_off"))
+    b, _ = _bucketed(df, group_cols, order_cols, num_partitions)
+    w = Window.partitionBy(*group_cols, "_bucket").orderBy(*_cols(order_cols))
+    b = b.withColumn("_rn", F.row_number().over(w))
+    counts = b.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
+    offsets = _bucket_offsets(counts, group_cols, ["_cnt"])
+    return (b.join(offsets, [*group_cols, "_bucket"])
+            .withColumn(out, (F.col("_rn") + F.col("_off__cnt")).cast("long"))
+            .drop("_bucket", "_rn", "_off__cnt"))
 
 
 def top_n(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[_ColLike],
@@ -146,56 +190,20 @@ def running_sums(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[
                  num_partitions: int | None = None) -> DataFrame:
     """Add ``{prefix}{v}``: the sum of ``v`` over the rows of the same group that come earlier in order.
 
-    The sum is exclusive (the row itself is not counted). ``order_cols`` must
-    order rows totally within a group. The table is range-partitioned on
-    (group, order), so a group of any size is spread over contiguous key
-    ranges in many tasks; each task sums its own range in Arrow batches, and
-    per-(group, range) totals (a table of at most groups x partitions rows)
-    give each range its starting offset.
+    The sum is exclusive (the row itself is not counted) and ``order_cols``
+    must order rows totally within a group. Rows are split into key-range
+    buckets (see ``key_buckets``), so a group of any size is spread over many
+    tasks; each bucket's running sums come from a window, and the totals of
+    the group's earlier buckets (a table of at most groups x buckets rows)
+    are added on.
     """
-    import numpy as np
-    import pandas as pd
-
-    n = _partitions(df, num_partitions)
-    group_cols, order_cols, value_cols = list(group_cols), list(order_cols), list(value_cols)
-    keys = [*group_cols, *order_cols]
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    out_fields = [f"_in_{v}" for v in value_cols]
-    from pyspark.sql import types as T
-    schema = T.StructType([*ranged.schema.fields, *[T.StructField(f, T.LongType()) for f in out_fields],
-                           T.StructField("_pid", T.IntegerType())])
-
-    def local_sums(batches):
-        from pyspark import TaskContext
-        pid = TaskContext.get().partitionId()
-        carry_key, carry = None, np.zeros(len(value_cols), dtype=np.int64)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            vals = pdf[value_cols].fillna(0).to_numpy(dtype=np.int64)
-            gkeys = list(zip(*[pdf[c] for c in group_cols])) if group_cols else [()] * len(pdf)
-            codes, uniq = pd.factorize(pd.Series(gkeys, dtype=object), sort=False)
-            sums = pd.DataFrame(vals).groupby(codes).cumsum().to_numpy(dtype=np.int64)
-            first_code_rows = codes == 0
-            if carry_key is not None and uniq[0] == carry_key:
-                sums[first_code_rows] += carry
-            last = uniq[codes[-1]]
-            last_rows = codes == codes[-1]
-            carry = sums[last_rows][-1].copy()
-            carry_key = last
-            res = pdf.copy()
-            for i, f in enumerate(out_fields):
-                res[f] = sums[:, i]
-            res["_pid"] = pid
-            yield res
-
-    local = ranged.mapInPandas(local_sums, schema)
-    totals = local.groupBy(*group_cols, "_pid").agg(*[F.max(f).alias(f"_tot_{v}") for f, v in
-                                                     zip(out_fields, value_cols)])
-    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*group_cols, "_pid", *[
-        F.coalesce(F.sum(f"_tot_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in value_cols])
-    joined = local.join(offsets, [*group_cols, "_pid"])
+    group_cols, value_cols = list(group_cols), list(value_cols)
+    b, _ = _bucketed(df, group_cols, order_cols, num_partitions)
+    w = (Window.partitionBy(*group_cols, "_bucket").orderBy(*_cols(order_cols))
+         .rowsBetween(Window.unboundedPreceding, -1))
+    b = b.withColumns({f"_in_{v}": F.coalesce(F.sum(v).over(w), F.lit(0)) for v in value_cols})
+    totals = b.groupBy(*group_cols, "_bucket").agg(*[F.sum(v).alias(v) for v in value_cols])
+    offsets = _bucket_offsets(totals, group_cols, value_cols)
+    joined = b.join(offsets, [*group_cols, "_bucket"])
     return joined.select(*df.columns, *[
-        (F.col(f"_off_{v}") + F.col(f"_in_{v}") - F.coalesce(F.col(v).cast("long"), F.lit(0))).alias(f"{prefix}{v}")
-        for v in value_cols])
+        (F.col(f"_off_{v}") + F.col(f"_in_{v}")).cast("long").alias(f"{prefix}{v}") for v in value_cols])

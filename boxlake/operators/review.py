@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from boxlake.operators.prepare import COCO_PATH, attach_scene_attributes, stored_files
 
@@ -58,7 +59,7 @@ def review_documents(images: DataFrame, annotations: DataFrame, predictions: Dat
                    F.array().cast(pr_t)).alias("predictions"))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _score_text(score: pd.Series) -> pd.Series:
     # Two decimals exactly as Python formats a float (correctly rounded from its binary value).
     return score.map(lambda v: None if v is None or pd.isna(v) else f"{v:.2f}")

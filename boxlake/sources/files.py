@@ -74,9 +74,10 @@ def copy_selected_images(images: DataFrame, image_files: DataFrame, dest: str, s
     """
     files = stored_files(image_files.select("path", "length", "content"), COCO_PATH, "coco") \
         .where(F.col("folder") == split)
-    files = files.join(image_files.select("path", "length", "content"), "path")
+    files = files.join(image_files.select("path", "length", "content"), "path").groupBy("fname").agg(
+        F.min_by(F.struct("content", "length"), F.col("path")).alias("f"))
     manifest = images.where(F.col("split") == split).select("file_name").join(
-        files.select(F.col("fname").alias("file_name"), "content", "length"), "file_name", "left")
+        files.select(F.col("fname").alias("file_name"), "f.content", "f.length"), "file_name", "left")
     copied = manifest.mapInPandas(_copy_partition(dest), "file_name string, status string")
     counts = copied.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
     statuses = images.sparkSession.createDataFrame([("copied",), ("missing",)], "status string")
