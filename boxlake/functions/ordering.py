@@ -38,7 +38,7 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
 
 
 def key_buckets(df: DataFrame, keys: Sequence[_ColLike], num_buckets: int,
-                samples_per_bucket: int = 20, seed: int = 17) -> Column:
+                samples_per_bucket: int = 20, seed: int = 17, total: int | None = None) -> Column:
     """A bucket id in [0, num_buckets) that grows with the row's sort key.
 
     Bucket bounds are taken from a sorted sample of about
@@ -49,7 +49,7 @@ def key_buckets(df: DataFrame, keys: Sequence[_ColLike], num_buckets: int,
     """
     cols = _cols(keys)
     keyed = df.select(*[c.alias(f"_k{i}") for i, c in enumerate(cols)])
-    total = keyed.count()
+    total = keyed.count() if total is None else total
     if total == 0 or num_buckets <= 1:
         return F.lit(0)
     frac = min(1.0, samples_per_bucket * num_buckets / total)
@@ -71,11 +71,26 @@ def key_buckets(df: DataFrame, keys: Sequence[_ColLike], num_buckets: int,
     return bucket
 
 
+# Largest group that a single task may order by itself (rows); bigger groups are split.
+MAX_GROUP_ROWS = 5_000_000
+
+
+def _group_sizes(df: DataFrame, group_cols: Sequence[str]) -> tuple[int, int]:
+    """(largest group, total rows) in one aggregation job."""
+    sizes = df.groupBy(*group_cols).count() if group_cols else df.groupBy().count()
+    row = sizes.agg(F.max("count"), F.sum("count")).first()
+    return int(row[0] or 0), int(row[1] or 0)
+
+
 def _bucketed(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[_ColLike],
-              num_partitions: int | None) -> tuple[DataFrame, int]:
+              num_partitions: int | None, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """``df`` with a ``_bucket`` column: 0 when every group fits one task, else key-range buckets."""
+    largest, total = _group_sizes(df, group_cols)
+    if largest <= max_group_rows:
+        return df.withColumn("_bucket", F.lit(0))
     n = _partitions(df, num_partitions)
-    bucket = key_buckets(df, [*group_cols, *order_cols], n)
-    return df.withColumn("_bucket", bucket).repartition(n, "_bucket"), n
+    bucket = key_buckets(df, [*group_cols, *order_cols], n, total=total)
+    return df.withColumn("_bucket", bucket).repartition(n, "_bucket")
 
 
 def _bucket_offsets(per_bucket: DataFrame, group_cols: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
@@ -93,7 +108,7 @@ def row_numbers(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[_
     group's earlier buckets, a table of at most groups x buckets rows.
     ``order_cols`` should make rows unique within a group.
     """
-    b, _ = _bucketed(df, group_cols, order_cols, num_partitions)
+    b = _bucketed(df, group_cols, order_cols, num_partitions)
     w = Window.partitionBy(*group_cols, "_bucket").orderBy(*_cols(order_cols))
     b = b.withColumn("_rn", F.row_number().over(w))
     counts = b.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
@@ -198,7 +213,7 @@ def running_sums(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[
     are added on.
     """
     group_cols, value_cols = list(group_cols), list(value_cols)
-    b, _ = _bucketed(df, group_cols, order_cols, num_partitions)
+    b = _bucketed(df, group_cols, order_cols, num_partitions)
     w = (Window.partitionBy(*group_cols, "_bucket").orderBy(*_cols(order_cols))
          .rowsBetween(Window.unboundedPreceding, -1))
     b = b.withColumns({f"_in_{v}": F.coalesce(F.sum(v).over(w), F.lit(0)) for v in value_cols})

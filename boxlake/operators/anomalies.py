@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from boxlake.functions.ordering import exact_quantiles, top_n
+from boxlake.session import boxlake_session, ship_package
 
 BOX_KEY = ["split", "frame_pos", "label_pos"]
 
@@ -211,6 +212,7 @@ def fit_isolation_forest(boxes: DataFrame, n_trees: int = 100, max_samples: int
         t = _grow_tree(x, rng, depth)
         return pd.DataFrame([{"category_name": cls, "tree": tree, "sample_size": len(x), **t}])
 
+    ship_package(boxlake_session(boxes))
     return sample.groupBy("category_name", "tree").applyInPandas(fit, schema=_TREE_SCHEMA)
 
 
@@ -256,6 +258,7 @@ def forest_scores(boxes: DataFrame, n_trees: int = 100, max_samples: int = 256,
             yield pd.concat(out)
 
     schema = "category_name string, split string, frame_pos bigint, label_pos int, score double"
+    ship_package(boxlake_session(boxes))
     return boxes.select("category_name", *BOX_KEY, *FOREST_FEATURES).mapInPandas(score, schema)
 
 

@@ -31,11 +31,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxlake.functions.grids import AREA_BOUNDS, AREA_NAMES, EPS, IOU_LEVELS, MAX_DETS
 from boxlake.functions.ordering import running_sums
+from boxlake.session import boxlake_session, ship_package
 
 N_IOU = len(IOU_LEVELS)
 N_AREA = len(AREA_NAMES)
@@ -100,20 +102,14 @@ def _match_batches(batches):
     for pdf in batches:
         out = []
         for r in pdf.itertuples(index=False):
-            dets = r.dets
-            n_d = len(dets)
-            dbox = np.array([[d["px"], d["py"], d["pw"], d["ph"]] for d in dets], dtype=np.float64).reshape(n_d, 4)
-            darea = dbox[:, 2] * dbox[:, 3]
-            gts = r.gts if r.gts is not None else []
-            n_g = len(gts)
-            gbox = np.array([[g["gx"], g["gy"], g["gw"], g["gh"]] for g in gts], dtype=np.float64).reshape(n_g, 4)
-            garea = np.array([g["gt_area"] for g in gts], dtype=np.float64)
-            gcrowd = np.array([bool(g["iscrowd"]) for g in gts], dtype=bool)
-            tp, ig = _match_arrays(gbox, garea, gcrowd, dbox, darea)
+            dbox = np.column_stack([r.px, r.py, r.pw, r.ph]).astype(np.float64)
+            gbox = np.column_stack([r.gx, r.gy, r.gw, r.gh]).astype(np.float64)
+            tp, ig = _match_arrays(gbox, np.asarray(r.garea, dtype=np.float64),
+                                   np.asarray(r.gcrowd, dtype=np.int64) != 0, dbox, dbox[:, 2] * dbox[:, 3])
             out.append(pd.DataFrame({
                 "model": r.model, "image_id": r.image_id, "category_id": r.category_id,
-                "rank": [d["rank"] for d in dets], "pred_pos": [d["pred_pos"] for d in dets],
-                "score": [d["score"] for d in dets], "parea": darea, "tp_bits": tp, "ig_bits": ig}))
+                "rank": r.rank, "pred_pos": r.pred_pos, "score": r.score, "parea": dbox[:, 2] * dbox[:, 3],
+                "tp_bits": tp, "ig_bits": ig}))
         if out:
             yield pd.concat(out, ignore_index=True)
 
@@ -123,13 +119,33 @@ DET_SCHEMA = ("model string, image_id bigint, category_id int, rank int, pred_po
 
 
 def match_detections(gt: DataFrame, preds: DataFrame, max_det: int = 100) -> DataFrame:
-    """Per-prediction outcome masks of COCO matching at every IoU level and area range."""
-    dets = ranked_detections(preds, max_det).groupBy("model", "image_id", F.col("pred_category").alias("category_id")) \
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "pred_pos", "px", "py", "pw", "ph", "score"))).alias("dets"))
+    """Per-prediction outcome masks of COCO matching at every IoU level and area range.
+
+    Only (image, class) groups holding both GT and predictions go through the
+    Arrow matcher; predictions of groups without GT are unmatched everywhere
+    and get empty masks directly. Groups reach Python as flat numeric arrays.
+    """
+    ranked = ranked_detections(preds, max_det)
+    dets = ranked.groupBy("model", "image_id", F.col("pred_category").alias("category_id")).agg(
+        F.sort_array(F.collect_list(F.struct("rank", "pred_pos", "px", "py", "pw", "ph", "score"))).alias("d"))
     gts = gt.groupBy("image_id", F.col("gt_category").alias("category_id")).agg(
-        F.sort_array(F.collect_list(F.struct("gt_pos", "gx", "gy", "gw", "gh", "gt_area", "iscrowd"))).alias("gts"))
-    groups = dets.join(gts, ["image_id", "category_id"], "left")
-    return groups.mapInPandas(_match_batches, DET_SCHEMA)
+        F.sort_array(F.collect_list(F.struct("gt_pos", "gx", "gy", "gw", "gh", "gt_area", "iscrowd"))).alias("g"))
+    groups = dets.join(gts, ["image_id", "category_id"])
+    def field(arr: str, name: str):
+        return F.transform(arr, lambda x: x[name])
+
+    groups = groups.select("model", "image_id", "category_id", *[
+        field("d", f).alias(f) for f in ("rank", "pred_pos", "px", "py", "pw", "ph", "score")
+    ], *[field("g", f).alias(n) for f, n in
+         (("gx", "gx"), ("gy", "gy"), ("gw", "gw"), ("gh", "gh"), ("gt_area", "garea"), ("iscrowd", "gcrowd"))])
+    ship_package(boxlake_session(preds))
+    matched = groups.mapInPandas(_match_batches, DET_SCHEMA)
+    has_gt = gt.select("image_id", F.col("gt_category").alias("pred_category")).distinct()
+    lonely = ranked.join(has_gt, ["image_id", "pred_category"], "left_anti").select(
+        "model", "image_id", F.col("pred_category").alias("category_id"), F.col("rank").cast("int"), "pred_pos",
+        "score", (F.col("pw") * F.col("ph")).alias("parea"), F.lit(0).cast("long").alias("tp_bits"),
+        F.lit(0).cast("long").alias("ig_bits"))
+    return matched.unionByName(lonely)
 
 
 def _area_flags(area_col: str) -> list:
@@ -183,7 +199,8 @@ def accumulate(dets: DataFrame, npig: DataFrame, group_cols: Sequence[str]) -> D
         cols[f"mi_{c}"] = (in_a & (F.col("rank") <= c)).cast("long")
         cols[f"a_{c}"] = F.element_at(F.array(*[F.col(f"b_in_{a}_{c}") for a in range(N_AREA)]),
                                       F.col("area_index") + 1)
-    m = m.withColumns(cols)
+    # Only matched predictions remain (bounded by the GT count); cache them for the second pass.
+    m = m.withColumns(cols).persist(StorageLevel.MEMORY_AND_DISK)
     m = running_sums(m, [*g, "iou_index", "area_index"], order,
                      [f"tp_{c}" for c in MAX_DETS] + [f"mi_{c}" for c in MAX_DETS], prefix="b_")
     # True positives per cap: precision and recall at the step they create.
@@ -262,7 +279,8 @@ def evaluate(gt: DataFrame, preds: DataFrame, slices: DataFrame | None = None,
     ``slices`` maps image_id to slice columns (one row per image and slice);
     every image of a slice counts, with or without boxes.
     """
-    dets = match_detections(gt, preds)
+    # Matched once and cached: the accumulation reads it several times.
+    dets = match_detections(gt, preds).persist(StorageLevel.MEMORY_AND_DISK)
     models = preds.select("model").distinct()
     gcols = ["model", *slice_cols]
     gtx = gt

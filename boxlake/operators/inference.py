@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boxlake.session import boxlake_session, ship_package
+
 # Models whose class ids are mapped through the class-map table; other
 # models emit evaluation category ids minus one, in the range 0 to 9.
 CLASS_MAP_MODELS = ("one_stage_n640",)
@@ -124,6 +126,7 @@ def batch_detect(files: DataFrame, make_detector: Callable[[], Detector], model:
 
     schema = ("file_name string, model string, class_id int, x1 double, y1 double, x2 double, y2 double, "
               "confidence double")
+    ship_package(boxlake_session(files))
     out = files.select("path", "content").mapInPandas(run, schema)
     return out.withColumns({"batch_id": F.lit(0).cast("long"), "emitted_at": F.current_timestamp()})
 

@@ -9,6 +9,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from boxlake.operators.prepare import COCO_PATH, attach_scene_attributes, stored_files
+from boxlake.session import boxlake_session, ship_package
 
 
 def _relative(bbox, width, height):
@@ -84,6 +85,7 @@ def review_samples(images: DataFrame, annotations: DataFrame, predictions: DataF
     # The window sees only the n rows left by the limit.
     top = top.withColumn("rank", F.row_number().over(Window.orderBy(
         F.col("_n").desc(), F.col("_first").asc_nulls_last(), "image_id")).cast("int")).select("image_id", "rank")
+    ship_package(boxlake_session(images))
     names = F.broadcast(categories.select(F.col("id").alias("category_id"), "name"))
     name = F.coalesce(F.col("name"), F.lit("?"))
     gt = (annotations.where(F.col("split") == split).join(F.broadcast(top), "image_id").join(names, "category_id", "left")

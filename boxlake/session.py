@@ -51,3 +51,48 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, uniquely named folder below the shared checkpoint folder for one job run."""
     import uuid
     return f"{shared_checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def boxlake_session(df) -> SparkSession:
+    """The session a DataFrame belongs to."""
+    return df.sparkSession
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers that run its Arrow functions.
+
+    Functions handed to ``mapInPandas``/``applyInPandas`` are pickled by
+    reference to their module. In local mode the package folder is put on
+    the workers' ``PYTHONPATH``; on a cluster a zip of the package is written
+    to the shared folder once per application and added with ``addPyFile``
+    (unless the package is already installed on the executors).
+    """
+    import os
+
+    import boxlake
+
+    sc = spark.sparkContext
+    root = os.path.dirname(os.path.dirname(os.path.abspath(boxlake.__file__)))
+    if sc.master.startswith("local"):
+        parts = [p for p in sc.environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+        if root not in parts:
+            sc.environment["PYTHONPATH"] = os.pathsep.join([root, *parts])
+        return
+    if sc.getConf().get("spark.boxlake.shipped", "false") == "true" or getattr(sc, "_boxlake_zip", None):
+        return
+    import io
+    import zipfile
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        for folder, _, files in os.walk(os.path.join(root, "boxlake")):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, root))
+    target = f"{work_folder(spark, 'pkg')}/boxlake.zip"
+    jvm_path = sc._jvm.org.apache.hadoop.fs.Path(target)
+    out = jvm_path.getFileSystem(sc._jsc.hadoopConfiguration()).create(jvm_path)
+    out.write(bytearray(buf.getvalue()))
+    out.close()
+    sc.addPyFile(target)
+    sc._boxlake_zip = target

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxlake.operators.prepare import COCO_PATH, IMAGE_EXTENSIONS, stored_files
+from boxlake.session import boxlake_session, ship_package
 
 
 def scan_image_dir(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
@@ -78,6 +79,7 @@ def copy_selected_images(images: DataFrame, image_files: DataFrame, dest: str, s
         F.min_by(F.struct("content", "length"), F.col("path")).alias("f"))
     manifest = images.where(F.col("split") == split).select("file_name").join(
         files.select(F.col("fname").alias("file_name"), "f.content", "f.length"), "file_name", "left")
+    ship_package(boxlake_session(images))
     copied = manifest.mapInPandas(_copy_partition(dest), "file_name string, status string")
     counts = copied.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
     statuses = images.sparkSession.createDataFrame([("copied",), ("missing",)], "status string")
