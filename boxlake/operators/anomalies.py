@@ -15,6 +15,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -197,23 +198,26 @@ def fit_isolation_forest(boxes: DataFrame, n_trees: int = 100, max_samples: int
 
     pool = (boxes.select("category_name", *BOX_KEY, *FOREST_FEATURES)
             .join(F.broadcast(counts), "category_name")
-            .withColumn("_trees", F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda t: u(t) < keep_p))
-            .select("category_name", *BOX_KEY, *FOREST_FEATURES, "_n", F.explode("_trees").alias("tree")))
-    pool = pool.withColumn("_u", u(F.col("tree")))
+            .select("category_name", *BOX_KEY, *FOREST_FEATURES, "_n",
+                    F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree"))
+            .withColumn("_u", u(F.col("tree")))
+            .where(F.col("_u") < keep_p))
     sample = top_n(pool, ["category_name", "tree"], ["_u", *BOX_KEY], max_samples, salt_cols=BOX_KEY,
                    salts=4, rank_col="_r").drop("_r")
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        # All trees of one class: at most n_trees * max_samples rows reach this task.
         cls = pdf["category_name"].iloc[0]
-        tree = int(pdf["tree"].iloc[0])
-        x = pdf[FOREST_FEATURES].to_numpy(dtype=np.float64)
-        rng = np.random.default_rng([seed, tree, zlib.crc32(cls.encode("utf-8"))])
-        depth = int(math.ceil(math.log2(max(len(x), 2))))
-        t = _grow_tree(x, rng, depth)
-        return pd.DataFrame([{"category_name": cls, "tree": tree, "sample_size": len(x), **t}])
+        out = []
+        for tree, part in pdf.groupby("tree", sort=True):
+            x = part[FOREST_FEATURES].to_numpy(dtype=np.float64)
+            rng = np.random.default_rng([seed, int(tree), zlib.crc32(cls.encode("utf-8"))])
+            depth = int(math.ceil(math.log2(max(len(x), 2))))
+            out.append({"category_name": cls, "tree": int(tree), "sample_size": len(x), **_grow_tree(x, rng, depth)})
+        return pd.DataFrame(out)
 
     ship_package(boxlake_session(boxes))
-    return sample.groupBy("category_name", "tree").applyInPandas(fit, schema=_TREE_SCHEMA)
+    return sample.groupBy("category_name").applyInPandas(fit, schema=_TREE_SCHEMA)
 
 
 def forest_scores(boxes: DataFrame, n_trees: int = 100, max_samples: int = 256, seed: int = 42,
@@ -278,7 +282,8 @@ def statistical_outliers(boxes: DataFrame, k: int = 3, m: float = 1.5, contamina
     Ranked by descending forest score, then by box key; classes too small for
     a forest are ranked by box key alone.
     """
-    scores = forest_scores(boxes, seed=seed)
+    # Scores feed both the forest cut and the ranking; computed once and cached.
+    scores = forest_scores(boxes, seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
     iqr = iqr_outliers(boxes, m).select("category_name", *BOX_KEY)
     iso = isolation_outliers(boxes, contamination, seed, scores=scores).select("category_name", *BOX_KEY)
     flagged = iqr.unionByName(iso).distinct()

@@ -185,12 +185,13 @@ def density_histograms(boxes: DataFrame) -> DataFrame:
         "preset", "split", "category_name", "bin", "lo", "hi", "n", "density")
 
 
-def kernel_density(boxes: DataFrame, grid: int = 200, cut: float = 3.0) -> DataFrame:
+def kernel_density(boxes: DataFrame, grid: int = 200, cut: float = 3.0, reach: float = 12.0) -> DataFrame:
     """Gaussian KDE with Scott's bandwidth on a 200-point grid, for the four presets.
 
-    Each value adds to the grid points within 40 bandwidths of it (beyond that
-    the Gaussian term is exactly zero in doubles), and the sums are combined
-    map-side, so the shuffle carries at most groups x grid rows per task.
+    Each value adds to the grid points within ``reach`` bandwidths of it
+    (beyond 12 the Gaussian term is below 1e-31 of the peak, far under double
+    rounding of any sum it joins), and the sums are combined map-side, so the
+    shuffle carries at most groups x grid rows per task.
     """
     g = ["preset", "split", "category_name"]
     vals = preset_values(boxes)
@@ -200,7 +201,6 @@ def kernel_density(boxes: DataFrame, grid: int = 200, cut: float = 3.0) -> DataF
     stats = stats.withColumn("_b", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
     stats = stats.withColumns({"_x0": F.col("_min") - cut * F.col("_b"), "_x1": F.col("_max") + cut * F.col("_b")})
     stats = stats.withColumn("_dx", (F.col("_x1") - F.col("_x0")) / (grid - 1))
-    reach = 40.0
     j = vals.join(stats, g)
     k_lo = F.greatest(F.lit(0), F.ceil((F.col("v") - reach * F.col("_b") - F.col("_x0")) / F.col("_dx")))
     k_hi = F.least(F.lit(grid - 1), F.floor((F.col("v") + reach * F.col("_b") - F.col("_x0")) / F.col("_dx")))

@@ -20,6 +20,16 @@ def profile_boxes(spark: SparkSession, root: str) -> DataFrame:
     return P.flatten_boxes(read_table(spark, root, "frames"))
 
 
+def shared_boxes(spark: SparkSession, root: str) -> DataFrame:
+    """The box table persisted, for jobs that read it many times (each anomaly detector scans it).
+
+    Decoding the nested labels once is far cheaper than once per detector;
+    the cache spills to disk and is rebuilt from the labels if an executor
+    is lost.
+    """
+    return profile_boxes(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def read_frames(spark: SparkSession, root: str, splits=("train", "val")) -> DataFrame:
     return P.frame_records(read_table(spark, root, "frames"), splits)
 
@@ -145,16 +155,16 @@ def isolation_outliers(spark: SparkSession, root: str, contamination: float = 0.
 
 
 def statistical_outliers(spark: SparkSession, root: str, k: int = 3, seed: int = 42) -> DataFrame:
-    return A.statistical_outliers(profile_boxes(spark, root), k, seed=seed)
+    return A.statistical_outliers(shared_boxes(spark, root), k, seed=seed)
 
 
 def anomaly_report(spark: SparkSession, root: str, k: int = 3, seed: int = 42) -> DataFrame:
-    return A.anomaly_report(profile_boxes(spark, root), k, seed)
+    return A.anomaly_report(shared_boxes(spark, root), k, seed)
 
 
 def edge_case_manifest(spark: SparkSession, root: str, k: int = 3, seed: int = 42) -> DataFrame:
     """Render manifest of every flagged frame; the report's boxes are persisted for the two uses."""
-    boxes = profile_boxes(spark, root)
+    boxes = shared_boxes(spark, root)
     report = A.anomaly_report(boxes, k, seed)
     return A.edge_case_manifest(report, boxes, read_table(spark, root, "frames"),
                                 read_table(spark, root, "image_files"))
