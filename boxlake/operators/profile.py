@@ -140,6 +140,16 @@ def preset_values(boxes: DataFrame) -> DataFrame:
     return out
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating null = null as a match (group keys such as a null class are real groups)."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def equal_width_histogram(values: DataFrame, group_cols: Sequence[str], value_col: str = "v",
                           bins_col: str = "bins") -> DataFrame:
     """Equal-width density histogram per group over the group's own [min, max].
@@ -161,7 +171,7 @@ def equal_width_histogram(values: DataFrame, group_cols: Sequence[str], value_co
         return F.when(i >= F.col("_bins"), F.col("_hi")).otherwise(F.col("_lo") + i * F.col("_step"))
 
     v = F.col(value_col)
-    joined = values.select(*g, value_col).join(stats, g)
+    joined = join_null_safe(values.select(*g, value_col), stats, g)
     raw = F.floor((v - F.col("_lo")) * (F.col("_bins") / (F.col("_hi") - F.col("_lo"))))
     i0 = F.least(F.greatest(raw, F.lit(0)), F.col("_bins") - 1)
     placed = joined.withColumn("_i0", i0)
@@ -172,7 +182,8 @@ def equal_width_histogram(values: DataFrame, group_cols: Sequence[str], value_co
     counts = placed.groupBy(*g, "bin").agg(F.count(F.lit(1)).alias("n"))
     grid = stats.select(*g, "_lo", "_hi", "_step", "_bins", "_n",
                         F.explode(F.sequence(F.lit(0), F.col("_bins").cast("int") - 1)).alias("bin"))
-    out = grid.join(counts, [*g, "bin"], "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0).cast("long")))
+    out = join_null_safe(grid, counts, [*g, "bin"], "left").withColumn(
+        "n", F.coalesce(F.col("n"), F.lit(0).cast("long")))
     out = out.withColumns({"lo": edge(F.col("bin")), "hi": edge(F.col("bin") + 1)})
     return out.withColumn("density", F.col("n") / (F.col("_n") * (F.col("hi") - F.col("lo")))) \
               .drop("_lo", "_hi", "_step", "_bins", "_n")
@@ -185,13 +196,14 @@ def density_histograms(boxes: DataFrame) -> DataFrame:
         "preset", "split", "category_name", "bin", "lo", "hi", "n", "density")
 
 
-def kernel_density(boxes: DataFrame, grid: int = 200, cut: float = 3.0, reach: float = 12.0) -> DataFrame:
+def kernel_density(boxes: DataFrame, grid: int = 200, cut: float = 3.0, reach: float = 39.0) -> DataFrame:
     """Gaussian KDE with Scott's bandwidth on a 200-point grid, for the four presets.
 
-    Each value adds to the grid points within ``reach`` bandwidths of it
-    (beyond 12 the Gaussian term is below 1e-31 of the peak, far under double
-    rounding of any sum it joins), and the sums are combined map-side, so the
-    shuffle carries at most groups x grid rows per task.
+    Identical values are first collapsed to (value, count). Each distinct
+    value adds to the grid points within ``reach`` bandwidths of it: beyond
+    39 the Gaussian term underflows to exactly 0 in doubles, so the sums are
+    exact. Sums are combined map-side, so the shuffle carries at most
+    groups x grid rows per task.
     """
     g = ["preset", "split", "category_name"]
     vals = preset_values(boxes)
@@ -201,18 +213,19 @@ def kernel_density(boxes: DataFrame, grid: int = 200, cut: float = 3.0, reach: f
     stats = stats.withColumn("_b", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
     stats = stats.withColumns({"_x0": F.col("_min") - cut * F.col("_b"), "_x1": F.col("_max") + cut * F.col("_b")})
     stats = stats.withColumn("_dx", (F.col("_x1") - F.col("_x0")) / (grid - 1))
-    j = vals.join(stats, g)
+    distinct = vals.groupBy(*g, "v").agg(F.count(F.lit(1)).alias("_w"))
+    j = join_null_safe(distinct, stats, g)
     k_lo = F.greatest(F.lit(0), F.ceil((F.col("v") - reach * F.col("_b") - F.col("_x0")) / F.col("_dx")))
     k_hi = F.least(F.lit(grid - 1), F.floor((F.col("v") + reach * F.col("_b") - F.col("_x0")) / F.col("_dx")))
-    pts = j.select(*g, "v", "_b", "_n", "_x0", "_x1", "_dx",
+    pts = j.select(*g, "v", "_w", "_b", "_n", "_x0", "_x1", "_dx",
                    F.explode(F.sequence(k_lo.cast("int"), k_hi.cast("int"))).alias("point"))
     x = F.when(F.col("point") == grid - 1, F.col("_x1")).otherwise(F.col("_x0") + F.col("point") * F.col("_dx"))
     z = (x - F.col("v")) / F.col("_b")
-    contrib = F.exp(-(z * z) / 2)
+    contrib = F.col("_w") * F.exp(-(z * z) / 2)
     sums = pts.groupBy(*g, "point").agg(F.sum(contrib).alias("_sum"))
     full = stats.select(*g, "_n", "_b", "_x0", "_x1", "_dx",
                         F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("point"))
-    out = full.join(sums, [*g, "point"], "left")
+    out = join_null_safe(full, sums, [*g, "point"], "left")
     out = out.withColumn("x", x).withColumn(
         "density", F.coalesce(F.col("_sum"), F.lit(0.0)) / (F.col("_n") * F.col("_b") * math.sqrt(2 * math.pi)))
     return out.select(*g, F.col("point").cast("int"), "x", "density")
