@@ -159,3 +159,49 @@ def test_coco_metrics_match_bruteforce_on_tables(spark, data_root, sf):
     gt = M.gt_boxes(read_table(spark, root, "annotations"), images)
     p = M.pred_boxes(read_table(spark, root, "predictions"), images, positive=True)
     check_summary(spark, gt, p)
+
+
+def test_confusion_and_image_errors_match_bruteforce(spark, data_root):
+    from boxlake.plans import evaluation
+
+    root = os.path.join(data_root, "sf0.01")
+    images = read_table(spark, root, "images")
+    cats = {r.id: r.name for r in read_table(spark, root, "categories").collect()}
+    gt = M.gt_boxes(read_table(spark, root, "annotations"), images)
+    p = M.pred_boxes(read_table(spark, root, "predictions"), images)
+    gt_rows, dt_rows = as_rows(gt, p)
+    gt_in = [g for g in gt_rows if g["category_id"] in cats]
+    dt_in = [d for d in dt_rows if d["category_id"] in cats]
+    matches = B.greedy(gt_in, dt_in, 0.5, "file")
+    want = {}
+    gcat = {g["gt_pos"]: g["category_id"] for g in gt_in}
+    pcat = {(d["model"], d["pred_pos"]): d["category_id"] for d in dt_in}
+    models = sorted({d["model"] for d in dt_rows})
+    for m, pp, gp, _ in matches:
+        k = (m, cats[pcat[(m, pp)]], cats[gcat[gp]])
+        want[k] = want.get(k, 0) + 1
+    for m in models:
+        hit_p = {pp for mm, pp, _, _ in matches if mm == m}
+        hit_g = {gp for mm, _, gp, _ in matches if mm == m}
+        for d in dt_in:
+            if d["model"] == m and d["pred_pos"] not in hit_p:
+                k = (m, cats[d["category_id"]], "background")
+                want[k] = want.get(k, 0) + 1
+        for g in gt_in:
+            if g["gt_pos"] not in hit_g:
+                k = (m, "background", cats[g["category_id"]])
+                want[k] = want.get(k, 0) + 1
+    got = {(r.model, r.predicted, r.actual): r.n for r in evaluation.confusion_matrix(spark, root).collect()}
+    assert {k: v for k, v in got.items() if v} == want
+    assert len(got) == len(models) * (len(cats) + 1) ** 2
+
+    kept = [d for d in dt_rows if d["score"] >= 0.25]
+    tp = {}
+    for m, pp, gp, _ in B.greedy(gt_rows, kept):
+        img = next(d["image_id"] for d in kept if d["model"] == m and d["pred_pos"] == pp)
+        tp[(m, img)] = tp.get((m, img), 0) + 1
+    for r in evaluation.image_error_counts(spark, root).collect():
+        n_gt = sum(1 for g in gt_rows if g["image_id"] == r.image_id)
+        n_pred = sum(1 for d in kept if d["model"] == r.model and d["image_id"] == r.image_id)
+        assert (r.n_gt, r.n_pred, r.tp) == (n_gt, n_pred, tp.get((r.model, r.image_id), 0))
+        assert r.tp + r.fn == r.n_gt and r.tp + r.fp == r.n_pred
