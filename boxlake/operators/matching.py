@@ -103,8 +103,16 @@ def _visit_order(order: str) -> list[Column]:
     raise ValueError(f"unknown visiting order: {order}")
 
 
+def candidate_pairs(gt: DataFrame, preds: DataFrame, min_iou: float, hot_rows: int = 200_000) -> DataFrame:
+    """(prediction, GT) pairs of one image with IoU >= ``min_iou``, with both classes and the score."""
+    pairs = salted_image_join(preds, gt, hot_rows).withColumn("iou", iou_expr())
+    return pairs.where(F.col("iou") >= min_iou).select(
+        "model", "image_id", "gt_pos", "pred_pos", "iou", "score", "pred_category", "gt_category")
+
+
 def greedy_match(gt: DataFrame, preds: DataFrame, iou: float = 0.5, order: str = "score",
-                 classwise: bool = False, hot_rows: int = 200_000) -> DataFrame:
+                 classwise: bool = False, hot_rows: int = 200_000,
+                 candidates: DataFrame | None = None) -> DataFrame:
     """One-to-one greedy matching per model and image; returns the matched pairs.
 
     Predictions are visited in ``order`` ('score': descending score then
@@ -118,18 +126,30 @@ def greedy_match(gt: DataFrame, preds: DataFrame, iou: float = 0.5, order: str =
     such visits before g is taken, so only the first G candidates of each GT
     (in visiting order) can ever take it; later pairs are dropped. The fold
     input per image is then at most G*G pairs, however many predictions the
-    image holds.
+    image holds. ``candidates`` may pass pairs precomputed at a lower IoU
+    (see ``candidate_pairs``) when matching at several levels.
     """
-    g_counts = gt.groupBy("image_id").agg(F.count(F.lit(1)).alias("_g"))
-    pairs = salted_image_join(preds, gt, hot_rows).withColumn("iou", iou_expr())
+    pairs = (candidates if candidates is not None else candidate_pairs(gt, preds, iou, hot_rows))
     pairs = pairs.where(F.col("iou") >= iou)
     if classwise:
         pairs = pairs.where(F.col("pred_category") == F.col("gt_category"))
-    pairs = pairs.select("model", "image_id", "gt_pos", "pred_pos", "iou", *_visit_order(order))
+    return greedy_fold(pairs, gt, order)
+
+
+def greedy_fold(pairs: DataFrame, gt: DataFrame, order: str = "score", keys: tuple[str, ...] = ()) -> DataFrame:
+    """Greedy matching over qualifying candidate pairs, per (model, image, *keys).
+
+    ``pairs`` hold (model, image_id, gt_pos, pred_pos, iou, score) rows that
+    may be taken, already filtered by IoU and class rules; ``keys`` lets
+    several matchings (e.g. one per IoU level) run in one pass.
+    """
+    keys = list(keys)
+    g_counts = gt.groupBy("image_id").agg(F.count(F.lit(1)).alias("_g"))
+    pairs = pairs.select("model", "image_id", *keys, "gt_pos", "pred_pos", "iou", *_visit_order(order))
     pairs = pairs.join(g_counts, "image_id")
-    pairs = top_n(pairs, ["model", "image_id", "gt_pos"], ["_o1", "_o2"], "_g",
+    pairs = top_n(pairs, ["model", "image_id", *keys, "gt_pos"], ["_o1", "_o2"], "_g",
                   salt_cols=["model", "pred_pos"], rank_col="_cr")
-    cand = pairs.groupBy("model", "image_id").agg(F.array_sort(F.collect_list(F.struct(
+    cand = pairs.groupBy("model", "image_id", *keys).agg(F.array_sort(F.collect_list(F.struct(
         F.col("_o1"), F.col("_o2"), (-F.col("iou")).alias("_niou"), F.col("gt_pos"), F.col("pred_pos"),
         F.col("iou")))).alias("cands"))
     init = F.struct(F.array().cast("array<bigint>").alias("taken"), F.lit(None).cast("bigint").alias("last"),
@@ -143,8 +163,8 @@ def greedy_match(gt: DataFrame, preds: DataFrame, iou: float = 0.5, order: str =
                                                             c["iou"].alias("iou"))).alias("out"))
         return F.when(skip, acc).otherwise(took)
 
-    folded = cand.select("model", "image_id", F.aggregate("cands", init, step)["out"].alias("m"))
-    return folded.select("model", "image_id", F.inline("m"))
+    folded = cand.select("model", "image_id", *keys, F.aggregate("cands", init, step)["out"].alias("m"))
+    return folded.select("model", "image_id", *keys, F.inline("m"))
 
 
 def model_list(preds: DataFrame) -> DataFrame:

@@ -9,12 +9,13 @@ the bounded greedy fold of ``matching.greedy_match``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxlake.functions.grids import IOU_LEVELS
 from boxlake.functions.ordering import running_sums
-from boxlake.operators.matching import greedy_match, model_list
+from boxlake.operators.matching import candidate_pairs, greedy_fold, greedy_match, model_list
 
 MODES = {"classwise": True, "cross_class": False}
 NONE_LABEL = "(none)"
@@ -116,28 +117,34 @@ def outcome_map(gt: DataFrame, preds: DataFrame, levels=IOU_LEVELS, modes=tuple(
     the level's mAP and the mean over levels the result.
     """
     models = model_list(preds)
-    parts = []
-    for mode in modes:
-        for li, level in enumerate(levels):
-            m = greedy_match(gt, preds, level, "score", MODES[mode]).join(
-                gt.select("gt_pos", "gt_category"), "gt_pos")
-            p = preds.select("model", "pred_pos", "score", "pred_category").join(
-                m.select("model", "pred_pos", "gt_category"), ["model", "pred_pos"], "left")
-            parts.append(p.select("model", F.lit(mode).alias("mode"), F.lit(li).alias("level"),
-                                  F.col("pred_category").alias("category_id"), "score", "pred_pos",
-                                  F.coalesce(F.col("gt_category") == F.col("pred_category"), F.lit(False))
-                                  .cast("long").alias("tp")))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+    spark = gt.sparkSession
+    level_df = spark.createDataFrame(list(enumerate(float(v) for v in levels)), "level int, level_iou double")
+    mode_df = spark.createDataFrame([(m, MODES[m]) for m in modes], "mode string, classwise boolean")
+    # Every (mode, level) matching runs in one pass: a pair enters each level it qualifies for.
+    cands = candidate_pairs(gt, preds, min(levels)).crossJoin(F.broadcast(level_df)).crossJoin(F.broadcast(mode_df))
+    cands = cands.where((F.col("iou") >= F.col("level_iou"))
+                        & (~F.col("classwise") | (F.col("pred_category") == F.col("gt_category"))))
+    m = greedy_fold(cands, gt, "score", keys=("mode", "level")).join(gt.select("gt_pos", "gt_category"), "gt_pos")
+    p = (preds.select("model", "pred_pos", "score", "pred_category")
+         .crossJoin(F.broadcast(level_df.select("level"))).crossJoin(F.broadcast(mode_df.select("mode")))
+         .join(m.select("model", "mode", "level", "pred_pos", "gt_category"), ["model", "mode", "level", "pred_pos"],
+               "left"))
+    rows = p.select("model", "mode", "level", F.col("pred_category").alias("category_id"), "score", "pred_pos",
+                    F.coalesce(F.col("gt_category") == F.col("pred_category"), F.lit(False)).cast("long").alias("tp"))
     g = ["model", "mode", "level", "category_id"]
     rows = rows.withColumn("_neg", -F.col("score")).withColumn("one", F.lit(1).cast("long"))
+    # All levels' tags are cached once: the running sums read them more than once.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     rows = running_sums(rows, g, ["_neg", "pred_pos"], ["tp", "one"], prefix="b_").where(F.col("tp") == 1)
     npos = gt.groupBy(F.col("gt_category").alias("category_id")).agg(F.count(F.lit(1)).alias("npos"))
     rows = rows.join(npos, "category_id")
     rows = rows.withColumns({"prec": (F.col("b_tp") + 1) / (F.col("b_one") + 1).cast("double"),
                              "rec": (F.col("b_tp") + 1) / F.col("npos").cast("double")})
-    rows = rows.withColumn("point", F.least(F.lit(100), F.floor(F.col("rec") * 100 + 1e-9)).cast("int"))
+    i0 = F.least(F.lit(100), F.floor(F.col("rec") * 100)).cast("int")
+    rows = rows.withColumn("_i0", i0).withColumn(
+        "point", F.when(F.col("_i0") * 0.01 > F.col("rec"), F.col("_i0") - 1)
+        .when((F.col("_i0") < 100) & ((F.col("_i0") + 1) * 0.01 <= F.col("rec")), F.col("_i0") + 1)
+        .otherwise(F.col("_i0")))
     best = rows.groupBy(*g, "point").agg(F.max("prec").alias("_p"))
     grid = (npos.crossJoin(F.broadcast(models))
             .crossJoin(F.broadcast(gt.sparkSession.createDataFrame([(m,) for m in modes], "mode string")))
