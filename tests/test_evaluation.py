@@ -205,3 +205,53 @@ def test_confusion_and_image_errors_match_bruteforce(spark, data_root):
         n_pred = sum(1 for d in kept if d["model"] == r.model and d["image_id"] == r.image_id)
         assert (r.n_gt, r.n_pred, r.tp) == (n_gt, n_pred, tp.get((r.model, r.image_id), 0))
         assert r.tp + r.fn == r.n_gt and r.tp + r.fp == r.n_pred
+
+
+def test_slice_metrics_match_bruteforce(spark, data_root):
+    from boxlake.plans import evaluation
+
+    root = os.path.join(data_root, "sf0.01")
+    images = read_table(spark, root, "images")
+    gt = M.gt_boxes(read_table(spark, root, "annotations"), images)
+    p = M.pred_boxes(read_table(spark, root, "predictions"), images, positive=True)
+    gt_rows, dt_rows = as_rows(gt, p)
+    slices = evaluation.image_slices(spark, root).toPandas()
+    got = {(r.model, r.attribute, r.value): r for r in evaluation.metrics_by_slice(spark, root).collect()}
+    assert set(got) == {(m, a, v) for m in {d["model"] for d in dt_rows}
+                        for a, v in slices[["attribute", "value"]].drop_duplicates().itertuples(index=False)}
+    for (attr, value), part in slices.groupby(["attribute", "value"]):
+        ids = set(part["image_id"])
+        for model in sorted({d["model"] for d in dt_rows}):
+            want = B.summarize(B.evaluate([g for g in gt_rows if g["image_id"] in ids],
+                                          [d for d in dt_rows if d["model"] == model and d["image_id"] in ids]))
+            r = got[(model, attr, value)]
+            assert close(r.ap, want["ap"]) and close(r.ap50, want["ap50"]), (model, attr, value)
+            assert r.n_images == len(ids)
+
+
+def test_training_subset_laws(spark, data_root):
+    from boxlake.plans import preparation
+
+    root = os.path.join(data_root, "sf0.01")
+    images = read_table(spark, root, "images").toPandas()
+    ann = read_table(spark, root, "annotations").toPandas()
+    sub = preparation.create_training_subset(spark, root).toPandas()
+    train_ids = set(images[images.split == "train"].id)
+    tr = ann[(ann.split == "train") & ann.image_id.isin(train_ids)]
+    drawn = set(sub[sub.split == "train"].id)
+    quotas = 0
+    for cat, part in tr.groupby("category_id"):
+        pool = set(part.image_id)
+        quota = max(1, int(len(pool) * 0.1))
+        quotas += quota
+        assert len(pool & drawn) >= quota
+    assert drawn <= set(tr.image_id)
+    assert len(drawn) <= quotas
+    others = images[images.split != "train"]
+    assert len(sub[sub.split != "train"]) == len(others)
+    again = preparation.create_training_subset(spark, root).toPandas()
+    assert sorted(map(tuple, sub[["split", "id"]].values)) == sorted(map(tuple, again[["split", "id"]].values))
+    drift = preparation.subset_drift(spark, root).toPandas()
+    assert drift.share_subset.sum() <= 100 + 1e-9
+    pooled = set(tr.category_id)
+    assert (drift[drift.category_id.isin(pooled)].share_subset > 0).all()
