@@ -108,8 +108,7 @@ def resolve_asset_paths(images: DataFrame, image_files: DataFrame,
 
 def frame_versions(frames: DataFrame) -> DataFrame:
     """One version row per frame record: key, position, scene values (null when absent) and box count."""
-    labels = F.col("labels")
-    n_boxes = F.when(labels.isNull(), 0).otherwise(F.size(F.filter(labels, lambda l: l["box2d"].isNotNull())))
+    n_boxes = F.coalesce(F.size(F.filter(F.col("labels.box2d"), lambda b: b.isNotNull())), F.lit(0))
     return frames.select(
         "split", "name", "frame_pos",
         *[F.try_element_at(F.col("attributes"), F.lit(k)).alias(k) for k in SCENE_KEYS],
@@ -159,8 +158,9 @@ def converted_labels(frames: DataFrame, image_files: DataFrame, categories: Data
     files = stored_files(image_files, FRAME_PATH, "frames").select(
         F.col("folder").alias("split"), F.col("fname").alias("name")).distinct().withColumn("_has_file", F.lit(True))
     fr = frames.join(files, ["split", "name"], "left")
+    slim = F.arrays_zip(F.col("labels.category").alias("category"), F.col("labels.box2d").alias("box2d"))
     labels = fr.select("split", "frame_pos", "name", F.coalesce("_has_file", F.lit(False)).alias("has_file"),
-                       F.posexplode("labels").alias("label_pos", "l")).where(F.col("l.box2d").isNotNull())
+                       F.posexplode(slim).alias("label_pos", "l")).where(F.col("l.box2d").isNotNull())
     cats = F.broadcast(evaluation_categories(categories))
     labels = labels.join(cats, F.col("l.category") == F.col("_cname"), "left")
     b = F.col("l.box2d")

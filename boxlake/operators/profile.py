@@ -33,15 +33,15 @@ def frame_records(frames: DataFrame, splits: Sequence[str] | None = None) -> Dat
         missing = sorted(set(splits) - present)
         if missing:
             raise ValueError(f"no frame records for split(s): {', '.join(missing)}")
-    labels = F.col("labels")
+    # Field arrays keep the scan to the boxes and polygons (label attributes are not read).
+    boxes = F.col("labels.box2d")
+    polys = F.col("labels.poly2d")
     return frames.select(
         "split", "frame_pos", "name",
         *[scene_value(F.col("attributes"), k).alias(k) for k in SCENE_KEYS],
-        F.when(labels.isNull(), 0).otherwise(F.size(labels)).cast("int").alias("n_labels"),
-        F.when(labels.isNull(), 0).otherwise(
-            F.size(F.filter(labels, lambda l: l["box2d"].isNotNull()))).cast("int").alias("n_boxes"),
-        F.when(labels.isNull(), 0).otherwise(
-            F.size(F.filter(labels, lambda l: l["poly2d"].isNotNull()))).cast("int").alias("n_polygons"),
+        F.coalesce(F.size(boxes), F.lit(0)).cast("int").alias("n_labels"),
+        F.coalesce(F.size(F.filter(boxes, lambda b: b.isNotNull())), F.lit(0)).cast("int").alias("n_boxes"),
+        F.coalesce(F.size(F.filter(polys, lambda p: p.isNotNull())), F.lit(0)).cast("int").alias("n_polygons"),
     )
 
 
@@ -51,8 +51,10 @@ def flatten_boxes(frames: DataFrame, width: float = FRAME_WIDTH, height: float =
     ``label_pos`` is the label's position in the frame's list, polygon labels
     included, so (split, frame_pos, label_pos) identifies a box.
     """
-    exploded = frames.select("split", "frame_pos", "name",
-                             F.posexplode("labels").alias("label_pos", "label"))
+    # Only id, category and box of each label are read; polygons and attributes are pruned.
+    slim = F.arrays_zip(F.col("labels.id").alias("id"), F.col("labels.category").alias("category"),
+                        F.col("labels.box2d").alias("box2d"))
+    exploded = frames.select("split", "frame_pos", "name", F.posexplode(slim).alias("label_pos", "label"))
     boxes = exploded.where(F.col("label.box2d").isNotNull())
     b = F.col("label.box2d")
     w = F.greatest(b["x2"] - b["x1"], F.lit(0.0))

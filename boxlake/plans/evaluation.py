@@ -69,19 +69,18 @@ def hard_images(spark: SparkSession, root: str, min_fn: int = 10) -> DataFrame:
     return D.hard_images(image_error_counts(spark, root), _t(spark, root, "images"), SPLIT, min_fn)
 
 
-def gt_vs_pred_counts(spark: SparkSession, root: str) -> DataFrame:
-    return D.gt_vs_pred_counts(M.gt_boxes(_t(spark, root, "annotations").withColumn(
-        "bbox", F.coalesce("bbox", F.array())), _t(spark, root, "images"), SPLIT),
-        _preds(spark, root, need_score=False).unionByName(_pred_rows_without_box(spark, root)),
-        _t(spark, root, "categories"))
+def _valid_ids(spark, root) -> DataFrame:
+    return _t(spark, root, "images").where(F.col("split") == SPLIT).select(F.col("id").alias("image_id")).distinct()
 
 
-def _pred_rows_without_box(spark, root) -> DataFrame:
-    ids = _t(spark, root, "images").where(F.col("split") == SPLIT).select(F.col("id").alias("image_id")).distinct()
-    p = _t(spark, root, "predictions").where(F.col("bbox").isNull()).join(ids, "image_id", "left_semi")
-    nul = F.lit(None).cast("double")
-    return p.select("model", "image_id", "pred_pos", F.col("category_id").alias("pred_category"),
-                    nul.alias("px"), nul.alias("py"), nul.alias("pw"), nul.alias("ph"), "score")
+def gt_vs_pred_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Every GT record and prediction row of valid images counts, whatever its box or score."""
+    ids = _valid_ids(spark, root)
+    gt = (_t(spark, root, "annotations").where(F.col("split") == SPLIT).join(ids, "image_id", "left_semi")
+          .select(F.col("category_id").alias("gt_category")))
+    preds = (_t(spark, root, "predictions").join(ids, "image_id", "left_semi")
+             .select("model", F.col("category_id").alias("pred_category")))
+    return D.gt_vs_pred_counts(gt, preds, _t(spark, root, "categories"))
 
 
 def size_distribution(spark: SparkSession, root: str) -> DataFrame:
