@@ -101,3 +101,36 @@ SELECT t.rank, p.image_id, 'pred', p.pred_pos, p.bbox, 'P:' || coalesce(c.name,
 FROM predictions p JOIN top t USING (image_id) LEFT JOIN categories c ON c.id = p.category_id
 WHERE p.model = 'transformer_m640' AND p.score >= 0.3
 """
+
+REVIEW_DOCUMENTS = """
+WITH latest AS (
+    SELECT name, arg_max(attributes, (CASE split WHEN 'train' THEN 1 WHEN 'val' THEN 2 ELSE 3 END, frame_pos))
+           AS attributes
+    FROM frames GROUP BY name
+), img AS (SELECT id, file_name, width, height FROM images WHERE split = 'valid'),
+g AS (
+    SELECT a.image_id, list({'label': coalesce(c.name, 'unknown'),
+                             'bounding_box': [a.bbox[1] / i.width, a.bbox[2] / i.height, a.bbox[3] / i.width,
+                                              a.bbox[4] / i.height],
+                             'bbox_area': round_even((a.bbox[3] / i.width) * (a.bbox[4] / i.height), 6)}
+                            ORDER BY a.gt_pos) AS ground_truth
+    FROM annotations a JOIN img i ON i.id = a.image_id LEFT JOIN categories c ON c.id = a.category_id
+    WHERE a.split = 'valid' AND a.bbox IS NOT NULL GROUP BY a.image_id
+), p AS (
+    SELECT p.image_id, list({'label': coalesce(c.name, 'unknown'),
+                             'bounding_box': [p.bbox[1] / i.width, p.bbox[2] / i.height, p.bbox[3] / i.width,
+                                              p.bbox[4] / i.height],
+                             'confidence': p.score,
+                             'bbox_area': round_even((p.bbox[3] / i.width) * (p.bbox[4] / i.height), 6)}
+                            ORDER BY p.pred_pos) AS predictions
+    FROM predictions p JOIN img i ON i.id = p.image_id LEFT JOIN categories c ON c.id = p.category_id
+    WHERE p.model = 'transformer_m640' AND p.bbox IS NOT NULL GROUP BY p.image_id
+)
+SELECT i.id, i.file_name,
+       CASE WHEN l.name IS NULL THEN NULL ELSE coalesce(l.attributes['weather'], 'unknown') END AS weather,
+       CASE WHEN l.name IS NULL THEN NULL ELSE coalesce(l.attributes['scene'], 'unknown') END AS scene,
+       CASE WHEN l.name IS NULL THEN NULL ELSE coalesce(l.attributes['timeofday'], 'unknown') END AS timeofday,
+       coalesce(g.ground_truth, []) AS ground_truth, coalesce(p.predictions, []) AS predictions
+FROM img i LEFT JOIN latest l ON l.name = i.file_name LEFT JOIN g ON g.image_id = i.id
+LEFT JOIN p ON p.image_id = i.id
+"""

@@ -42,6 +42,7 @@ CASES = {
     "normalize_detector_output": (scoring.normalize_detector_output, evaluation_sql.NORMALISED_DETECTIONS),
     "prediction_summary": (scoring.prediction_summary, evaluation_sql.SCORING_RUN_SUMMARY),
     "review_samples": (scoring.review_samples, evaluation_sql.REVIEW_SAMPLE_CAPTIONS),
+    "enrich_review_samples": (scoring.enrich_review_samples, evaluation_sql.REVIEW_DOCUMENTS),
 }
 
 
@@ -53,3 +54,19 @@ def test_query_matches_reference_sql(spark, data_root, folder, name):
         root = os.path.join(os.path.dirname(data_root), folder)
     query, sql = CASES[name]
     rows_equal(query(spark, root), duck(root), sql)
+
+
+def test_merge_is_idempotent(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from boxlake.session import work_folder
+    from boxlake.sources.tables import read_table
+
+    root = os.path.join(data_root, "sf0.01")
+    frames = read_table(spark, root, "frames")
+    target = work_folder(spark, "merge-test")
+    first = preparation.upsert_frames(spark, frames.where(F.col("split") == "train"), target)
+    second = preparation.upsert_frames(spark, frames.where(F.col("split") == "val"), target)
+    again = preparation.upsert_frames(spark, frames, target)
+    assert second.exceptAll(again).count() == 0 and again.exceptAll(second).count() == 0
+    assert first.count() < second.count()
