@@ -129,17 +129,14 @@ PRESETS = [
 
 
 def preset_values(boxes: DataFrame) -> DataFrame:
-    """Long table (preset, split, category_name, v) of the four profiling presets."""
-    parts = []
-    for name, value, by_class, bins in PRESETS:
-        parts.append(boxes.select(
-            F.lit(name).alias("preset"), "split",
-            (F.col("category_name") if by_class else F.lit(None).cast("string")).alias("category_name"),
-            F.lit(bins).alias("bins"), value().alias("v")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Long table (preset, split, category_name, bins, v) of the four profiling presets, in one scan."""
+    presets = F.array(*[
+        F.struct(F.lit(name).alias("preset"),
+                 (F.col("category_name") if by_class else F.lit(None).cast("string")).alias("category_name"),
+                 F.lit(bins).alias("bins"), value().alias("v"))
+        for name, value, by_class, bins in PRESETS])
+    return boxes.select("split", F.explode(presets).alias("p")).select(
+        "p.preset", "split", "p.category_name", "p.bins", "p.v")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
