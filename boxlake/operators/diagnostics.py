@@ -159,7 +159,8 @@ def metrics_by_size(summary: DataFrame) -> DataFrame:
         for s in ("small", "medium", "large")])).alias("s")).select("model", "s.*")
 
 
-def pr_curves(acc: DataFrame, per_class: DataFrame) -> DataFrame:
+def pr_curves(acc: DataFrame) -> DataFrame:
+    """101-point curve per model and class at IoU .5, all areas, 100 detections, with its mean (AP50)."""
     curve = acc.where((F.col("iou_index") == 0) & (F.col("area_range") == "all") & (F.col("max_dets") == 100)
                       & F.col("precision").isNotNull())
     curve = curve.withColumn("ap50", F.avg("precision").over(Window.partitionBy("model", "category_id")))

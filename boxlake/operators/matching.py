@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 
 from boxlake.functions.ordering import top_n
 
-GT_COLS = ["image_id", "gt_pos", "gt_category", "gx", "gy", "gw", "gh", "gt_area", "iscrowd"]
-PRED_COLS = ["model", "image_id", "pred_pos", "pred_category", "px", "py", "pw", "ph", "score"]
-
-
 def gt_boxes(annotations: DataFrame, images: DataFrame, split: str = "valid") -> DataFrame:
     """Ground truth of one split on existing images, with a box; area is w*h when not stored."""
     ids = images.where(F.col("split") == split).select(F.col("id").alias("image_id")).distinct()

@@ -115,8 +115,7 @@ def metrics_by_size(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pr_curves(spark: SparkSession, root: str) -> DataFrame:
-    acc = _accumulation(spark, root)
-    return D.pr_curves(acc, None)
+    return D.pr_curves(_accumulation(spark, root))
 
 
 def precision_accumulation(spark: SparkSession, root: str) -> DataFrame:
