@@ -182,3 +182,39 @@ def per_class_ap_by_slice(spark: SparkSession, root: str) -> DataFrame:
     out = per_class.where(F.col("ap50").isNotNull()).join(n_gt, ["value", "category_id"])
     return out.select("model", F.col("value").alias("timeofday"), F.col("category_id").cast("int"),
                       "n_images", "n_gt", "ap50")
+
+
+def run_evaluation(spark: SparkSession, root: str, out: str, min_score: float | None = None,
+                   run: dict[str, str] | None = None) -> dict[str, str]:
+    """Evaluate every model on the valid split and write all metric tables under ``out``.
+
+    The precision table is computed once and cached, and every COCO-derived
+    table (metrics, per-class AP, sizes, PR curves, failures, worst classes)
+    is read from it; confusion, F1 sweep and slices are written beside them,
+    each row carrying the run metadata (split, score cut and caller's fields).
+    """
+    from pyspark import StorageLevel
+
+    from boxlake.sources.files import write_metrics
+
+    acc = _accumulation(spark, root, min_score).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        per_class = coco.per_class_metrics(acc, ["model"])
+        summary = coco.summary_metrics(per_class, ["model"])
+        pcap = D.per_class_ap(per_class, _t(spark, root, "categories"))
+        failures = D.failure_table(pcap, size_distribution(spark, root), _gt_all(spark, root))
+        tables = {
+            "metrics": summary,
+            "per_class_ap": pcap,
+            "metrics_by_size": D.metrics_by_size(summary),
+            "pr_curves": D.pr_curves(acc),
+            "failure_table": failures,
+            "worst_classes": D.worst_classes(failures),
+            "confusion_matrix": confusion_matrix(spark, root),
+            "f1_sweep": f1_sweep(spark, root),
+            "metrics_by_slice": metrics_by_slice(spark, root),
+        }
+        meta = {"split": SPLIT, "min_score": "none" if min_score is None else str(min_score), **(run or {})}
+        return write_metrics(tables, out, meta)
+    finally:
+        acc.unpersist()
