@@ -32,6 +32,18 @@ def image_ids(images: DataFrame, split: str = "test") -> DataFrame:
     return images.where(F.col("split") == split).groupBy("file_name").agg(F.min("id").alias("image_id"))
 
 
+def image_ids_by_name(files: DataFrame) -> DataFrame:
+    """file_name -> image id when there is no image table: the 0-based rank of the name.
+
+    Names are numbered by distributed row numbers in name order, so a large
+    listing is not numbered in one task.
+    """
+    from boxlake.functions.ordering import row_numbers
+    names = files.select("file_name").distinct().withColumn("_all", F.lit(0))
+    return row_numbers(names, ["_all"], ["file_name"], out="_rank").select(
+        "file_name", (F.col("_rank") - 1).alias("image_id"))
+
+
 def map_classes(dets: DataFrame, class_map: DataFrame, class_map_models=CLASS_MAP_MODELS,
                 offset_range=OFFSET_CLASS_RANGE) -> DataFrame:
     """Add ``category_id``: via the class map for mapped models, ``class_id + 1`` otherwise; null if unmapped."""

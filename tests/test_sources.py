@@ -63,3 +63,21 @@ def test_evaluation_run_writes_every_table(spark, data_root):
     assert {"metrics", "per_class_ap", "pr_curves", "confusion_matrix", "f1_sweep", "failure_table"} <= set(paths)
     metrics = spark.read.json(paths["metrics"])
     assert metrics.count() == 24 and {"run_split", "run_name"} <= set(metrics.columns)
+
+
+def test_profile_run_writes_every_table(spark, data_root):
+    from boxlake.plans import profiling
+
+    out = tempfile.mkdtemp(prefix="profile-")
+    paths = profiling.run_profile(spark, os.path.join(data_root, "sf0.01"), out)
+    assert {"boxes", "dataset_summary", "anomaly_report", "edge_case_manifest", "flagged_images_per_class"} <= set(paths)
+    counts = spark.read.parquet(paths["flagged_images_per_class"])
+    assert counts.count() > 0
+
+
+def test_ids_by_name_rank(spark):
+    from boxlake.operators.inference import image_ids_by_name
+
+    files = spark.createDataFrame([("b.jpg",), ("a.jpg",), ("c.png",), ("a.jpg",)], "file_name string")
+    got = sorted((r.file_name, r.image_id) for r in image_ids_by_name(files).collect())
+    assert got == [("a.jpg", 0), ("b.jpg", 1), ("c.png", 2)]
