@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -157,7 +158,8 @@ def image_slices(spark: SparkSession, root: str, attributes=SLICE_ATTRIBUTES, mi
 
 
 def _slice_eval(spark, root, attributes):
-    slices = image_slices(spark, root, attributes)
+    # One row per image and slice (three per image): cached, it feeds the matching join and the sizes.
+    slices = image_slices(spark, root, attributes).persist(StorageLevel.MEMORY_AND_DISK)
     acc, gcols = coco.evaluate(_gt(spark, root), _preds(spark, root, positive=True),
                                slices.select("image_id", "attribute", "value"), ["attribute", "value"])
     return coco.per_class_metrics(acc, gcols), slices
@@ -193,8 +195,6 @@ def run_evaluation(spark: SparkSession, root: str, out: str, min_score: float |
     is read from it; confusion, F1 sweep and slices are written beside them,
     each row carrying the run metadata (split, score cut and caller's fields).
     """
-    from pyspark import StorageLevel
-
     from boxlake.sources.files import write_metrics
 
     acc = _accumulation(spark, root, min_score).persist(StorageLevel.MEMORY_AND_DISK)

@@ -40,22 +40,29 @@ def upsert_frames(spark: SparkSession, batch: DataFrame, target: str) -> DataFra
 
     Each merge writes a new numbered snapshot next to the previous ones and
     returns the table as read back from it; re-applying a batch yields an
-    identical snapshot.
+    identical snapshot. Only committed snapshots are read, so a merge that
+    failed part-way is ignored by the next one.
     """
     from pyspark.sql.utils import AnalysisException
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(target)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    versions = []
+    versions, taken = [], []
     if fs.exists(jvm_path):
-        versions = sorted(int(st.getPath().getName()[2:]) for st in fs.listStatus(jvm_path)
-                          if st.getPath().getName().startswith("v="))
+        for st in fs.listStatus(jvm_path):
+            name = st.getPath().getName()
+            if name.startswith("v="):
+                taken.append(int(name[2:]))
+                # Only committed snapshots count; a run that died mid-write leaves no marker.
+                if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                    versions.append(int(name[2:]))
+        versions.sort()
     current = None
     if versions:
         try:
             current = spark.read.parquet(f"{target}/v={versions[-1]}")
         except AnalysisException:
             current = None
-    nxt = (versions[-1] + 1) if versions else 1
+    nxt = max(taken) + 1 if taken else 1
     PP.merge_latest(current, batch).write.mode("overwrite").parquet(f"{target}/v={nxt}")
     return spark.read.parquet(f"{target}/v={nxt}")
 
