@@ -339,3 +339,19 @@ def sample_per_class(boxes: DataFrame, n: int = 5000, seed: int = 42) -> DataFra
         (F.col("bbox_y") + F.col("bbox_h") / 2).alias("center_y"),
         "bbox_w", "bbox_h", log_area.alias("log_area"),
         F.least(F.greatest(3 * log_area, F.lit(2.0)), F.lit(30.0)).alias("marker"))
+
+
+def scene_distribution(records: DataFrame) -> DataFrame:
+    """Frames and boxes per split, scene attribute and value, with the value's share of the split's frames.
+
+    ``records`` is the output of ``frame_records``. It shows which weather,
+    scene and time-of-day slices hold enough frames to be evaluated on
+    their own.
+    """
+    long = records.select("split", "n_boxes", F.explode(F.array(*[
+        F.struct(F.lit(k).alias("attribute"), F.col(k).alias("value")) for k in SCENE_KEYS])).alias("a"))
+    per = long.groupBy("split", "a.attribute", "a.value").agg(
+        F.count(F.lit(1)).alias("n_frames"), F.sum("n_boxes").cast("long").alias("n_boxes"))
+    totals = records.groupBy("split").agg(F.count(F.lit(1)).alias("_t"))
+    return per.join(totals, "split").select(
+        "split", "attribute", "value", "n_frames", "n_boxes", (100.0 * F.col("n_frames") / F.col("_t")).alias("pct"))

@@ -168,3 +168,8 @@ def edge_case_manifest(spark: SparkSession, root: str, k: int = 3, seed: int = 4
     report = A.anomaly_report(boxes, k, seed)
     return A.edge_case_manifest(report, boxes, read_table(spark, root, "frames"),
                                 read_table(spark, root, "image_files"))
+
+
+def scene_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Frames and boxes per split and scene attribute value, to judge which slices are large enough."""
+    return P.scene_distribution(P.frame_records(read_table(spark, root, "frames")))

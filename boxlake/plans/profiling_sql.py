@@ -160,3 +160,19 @@ SELECT x.category_name AS class_a, y.category_name AS class_b, coalesce(p.n, 0)
 FROM names x CROSS JOIN names y
 LEFT JOIN pairs p ON p.class_a = x.category_name AND p.class_b = y.category_name
 """
+
+SCENE_VALUE_COUNTS = """
+WITH r AS (
+    SELECT split, coalesce(len(list_filter(labels, lambda x: x.box2d IS NOT NULL)), 0) AS n_boxes,
+           coalesce(attributes['weather'], 'unknown') AS weather, coalesce(attributes['scene'], 'unknown') AS scene,
+           coalesce(attributes['timeofday'], 'unknown') AS timeofday
+    FROM frames
+), l AS (
+    SELECT split, 'weather' AS attribute, weather AS value, n_boxes FROM r
+    UNION ALL SELECT split, 'scene', scene, n_boxes FROM r
+    UNION ALL SELECT split, 'timeofday', timeofday, n_boxes FROM r
+), t AS (SELECT split, count(*) AS total FROM frames GROUP BY split)
+SELECT l.split, attribute, value, count(*) AS n_frames, CAST(sum(n_boxes) AS BIGINT) AS n_boxes,
+       100.0 * count(*) / max(t.total) AS pct
+FROM l JOIN t USING (split) GROUP BY l.split, attribute, value
+"""

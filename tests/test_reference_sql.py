@@ -23,6 +23,7 @@ CASES = {
     "iqr_outliers": (profiling.iqr_outliers, profiling_sql.IQR_FENCE_OUTLIERS),
     "position_outliers": (profiling.position_outliers, profiling_sql.POSITION_FENCE_OUTLIERS),
     "class_cooccurrence": (profiling.class_cooccurrence, profiling_sql.CLASS_PAIR_IMAGE_COUNTS),
+    "scene_distribution": (profiling.scene_distribution, profiling_sql.SCENE_VALUE_COUNTS),
     "coco_split_inventory": (preparation.coco_split_inventory, preparation_sql.SPLIT_INVENTORY),
     "size_buckets": (preparation.size_buckets, preparation_sql.ANNOTATION_SIZE_LABELS),
     "attach_scene_attributes": (preparation.attach_scene_attributes, preparation_sql.VALID_IMAGE_SCENES),
