@@ -83,10 +83,10 @@ def _group_sizes(df: DataFrame, group_cols: Sequence[str]) -> tuple[int, int]:
 
 
 def _bucketed(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[_ColLike],
-              num_partitions: int | None, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+              num_partitions: int | None, max_group_rows: int | None = None) -> DataFrame:
     """``df`` with a ``_bucket`` column: 0 when every group fits one task, else key-range buckets."""
     largest, total = _group_sizes(df, group_cols)
-    if largest <= max_group_rows:
+    if largest <= (MAX_GROUP_ROWS if max_group_rows is None else max_group_rows):
         return df.withColumn("_bucket", F.lit(0))
     n = _partitions(df, num_partitions)
     bucket = key_buckets(df, [*group_cols, *order_cols], n, total=total)
