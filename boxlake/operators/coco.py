@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 
 from boxlake.functions.grids import AREA_BOUNDS, AREA_NAMES, EPS, IOU_LEVELS, MAX_DETS
 from boxlake.functions.ordering import running_sums
+from boxlake.operators.matching import iou_expr
 from boxlake.session import boxlake_session, ship_package
 
 N_IOU = len(IOU_LEVELS)
@@ -121,16 +122,24 @@ DET_SCHEMA = ("model string, image_id bigint, category_id int, rank int, pred_po
 def match_detections(gt: DataFrame, preds: DataFrame, max_det: int = 100) -> DataFrame:
     """Per-prediction outcome masks of COCO matching at every IoU level and area range.
 
-    Only (image, class) groups holding both GT and predictions go through the
-    Arrow matcher; predictions of groups without GT are unmatched everywhere
-    and get empty masks directly. Groups reach Python as flat numeric arrays.
+    Only (image, class) groups where some pair reaches the lowest IoU level
+    go through the Arrow matcher; every other prediction is unmatched at
+    every level and gets empty masks directly. Groups reach Python as flat
+    numeric arrays.
     """
     ranked = ranked_detections(preds, max_det)
+    # Groups where some prediction reaches the lowest IoU level with a GT of its class (crowd
+    # regions measured against the prediction's area); only these can match anything.
+    lowest = float(min(IOU_LEVELS))
+    pairs = ranked.join(gt, (ranked["image_id"] == gt["image_id"]) & (ranked["pred_category"] == gt["gt_category"]))
+    active = pairs.where(iou_expr(F.col("iscrowd") == 1) >= lowest).select(
+        "model", ranked["image_id"], F.col("pred_category").alias("category_id")).distinct()
     dets = ranked.groupBy("model", "image_id", F.col("pred_category").alias("category_id")).agg(
         F.sort_array(F.collect_list(F.struct("rank", "pred_pos", "px", "py", "pw", "ph", "score"))).alias("d"))
     gts = gt.groupBy("image_id", F.col("gt_category").alias("category_id")).agg(
         F.sort_array(F.collect_list(F.struct("gt_pos", "gx", "gy", "gw", "gh", "gt_area", "iscrowd"))).alias("g"))
-    groups = dets.join(gts, ["image_id", "category_id"])
+    groups = dets.join(gts, ["image_id", "category_id"]).join(active, ["model", "image_id", "category_id"],
+                                                              "left_semi")
     def field(arr: str, name: str):
         return F.transform(arr, lambda x: x[name])
 
@@ -140,8 +149,8 @@ def match_detections(gt: DataFrame, preds: DataFrame, max_det: int = 100) -> Dat
          (("gx", "gx"), ("gy", "gy"), ("gw", "gw"), ("gh", "gh"), ("gt_area", "garea"), ("iscrowd", "gcrowd"))])
     ship_package(boxlake_session(preds))
     matched = groups.mapInPandas(_match_batches, DET_SCHEMA)
-    has_gt = gt.select("image_id", F.col("gt_category").alias("pred_category")).distinct()
-    lonely = ranked.join(has_gt, ["image_id", "pred_category"], "left_anti").select(
+    lonely = ranked.join(active.withColumnRenamed("category_id", "pred_category"),
+                         ["model", "image_id", "pred_category"], "left_anti").select(
         "model", "image_id", F.col("pred_category").alias("category_id"), F.col("rank").cast("int"), "pred_pos",
         "score", (F.col("pw") * F.col("ph")).alias("parea"), F.lit(0).cast("long").alias("tp_bits"),
         F.lit(0).cast("long").alias("ig_bits"))
