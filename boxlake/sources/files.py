@@ -73,12 +73,12 @@ def copy_selected_images(images: DataFrame, image_files: DataFrame, dest: str, s
     ``.../coco/{split}/{file_name}``. Executors write the found files; a file
     already present with the same length is not written again.
     """
-    files = stored_files(image_files.select("path", "length", "content"), COCO_PATH, "coco") \
-        .where(F.col("folder") == split)
-    files = files.join(image_files.select("path", "length", "content"), "path").groupBy("fname").agg(
-        F.min_by(F.struct("content", "length"), F.col("path")).alias("f"))
-    manifest = images.where(F.col("split") == split).select("file_name").join(
-        files.select(F.col("fname").alias("file_name"), "f.content", "f.length"), "file_name", "left")
+    # Paths are chosen on metadata alone; the bytes are joined once, by path, at the end.
+    found = (stored_files(image_files.select("path"), COCO_PATH, "coco").where(F.col("folder") == split)
+             .groupBy(F.col("fname").alias("file_name")).agg(F.min("path").alias("path")))
+    manifest = images.where(F.col("split") == split).select("file_name").join(found, "file_name", "left")
+    manifest = manifest.join(image_files.select("path", "length", "content"), "path", "left").select(
+        "file_name", "content", "length")
     ship_package(boxlake_session(images))
     copied = manifest.mapInPandas(_copy_partition(dest), "file_name string, status string")
     counts = copied.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
