@@ -152,7 +152,7 @@ def test_f1_sweep_equals_rematching_at_each_threshold(spark):
             assert sweep[(model, i)].tp + sweep[(model, i)].fn == len(gt_rows)
 
 
-@pytest.mark.parametrize("sf", ["sf0.01"])
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_coco_metrics_match_bruteforce_on_tables(spark, data_root, sf):
     root = os.path.join(data_root, sf)
     images = read_table(spark, root, "images")
