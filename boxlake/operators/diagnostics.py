@@ -46,8 +46,9 @@ def confusion_matrix(gt: DataFrame, preds: DataFrame, categories: DataFrame, iou
         F.count(F.lit(1)).alias("n"))
     axis = categories.select(F.col("name").alias("v")).union(
         categories.sparkSession.createDataFrame([(BACKGROUND,)], "v string"))
-    grid = (models.crossJoin(axis.withColumnRenamed("v", "predicted"))
-            .crossJoin(axis.withColumnRenamed("v", "actual")))
+    # The grid is models x (classes + 1)^2 rows; both axes are broadcast.
+    grid = (models.crossJoin(F.broadcast(axis.withColumnRenamed("v", "predicted")))
+            .crossJoin(F.broadcast(axis.withColumnRenamed("v", "actual"))))
     return grid.join(counts, ["model", "predicted", "actual"], "left").select(
         "model", "predicted", "actual", F.coalesce("n", F.lit(0).cast("long")).alias("n"))
 
