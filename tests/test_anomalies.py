@@ -64,3 +64,33 @@ def test_report_has_all_flag_types(spark):
     totals = report.groupBy("category_name").agg(F.max("total_annotations").alias("t")).toPandas()
     counts = boxes.groupBy("category_name").count().toPandas()
     assert totals.merge(counts, on="category_name").eval("t == count").all()
+
+
+def test_laws_on_tables(spark, data_root):
+    import os
+
+    from boxlake.plans import profiling
+
+    root = os.path.join(data_root, "sf0.01")
+    boxes = profiling.shared_boxes(spark, root)
+    sizes = boxes.groupBy("category_name").count().toPandas().set_index("category_name")["count"]
+    scores = A.forest_scores(boxes).toPandas()
+    assert ((scores.score > 0) & (scores.score < 1)).all()
+    flagged = A.isolation_outliers(boxes).toPandas()
+    for cls, n in sizes.items():
+        k = int((flagged.category_name == cls).sum())
+        if n < 10:
+            assert k == 0
+            continue
+        cls_scores = scores[scores.category_name == cls].score.to_numpy()
+        assert k == int((cls_scores > np.quantile(cls_scores, 0.95)).sum())
+        assert k <= n - 1 - int(np.floor(0.95 * (n - 1)))
+        if n >= 100:
+            assert k >= 0.03 * n
+    stats = profiling.statistical_outliers(spark, root).toPandas()
+    iqr = A.iqr_outliers(boxes).select("category_name", "split", "frame_pos", "label_pos")
+    iso = A.isolation_outliers(boxes).select("category_name", "split", "frame_pos", "label_pos")
+    either = {tuple(r) for r in iqr.union(iso).collect()}
+    for cls, part in stats.groupby("category_name"):
+        assert all((cls, r.split, r.frame_pos, r.label_pos) in either for r in part.itertuples())
+        assert len(part) == min(9, sum(1 for e in either if e[0] == cls))
