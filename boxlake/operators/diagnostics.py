@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +30,8 @@ def confusion_matrix(gt: DataFrame, preds: DataFrame, categories: DataFrame, iou
     gt = gt.join(ids.withColumnRenamed("id", "gt_category"), "gt_category", "left_semi")
     preds = preds.join(ids.withColumnRenamed("id", "pred_category"), "pred_category", "left_semi")
     models = model_list(preds)
-    m = greedy_match(gt, preds, iou, order)
+    # At most one row per GT box; cached because three outputs read it.
+    m = greedy_match(gt, preds, iou, order).persist(StorageLevel.MEMORY_AND_DISK)
     names = F.broadcast(categories.select("id", "name"))
     pn = names.select(F.col("id").alias("pred_category"), F.col("name").alias("predicted"))
     gn = names.select(F.col("id").alias("gt_category"), F.col("name").alias("actual"))

@@ -12,6 +12,7 @@ bounded by the square of the image's ground-truth count (see
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -174,7 +175,8 @@ def greedy_outcomes(gt: DataFrame, preds: DataFrame, iou: float = 0.5, order: st
     Missed GT are listed per model: the GT table is crossed with the (tiny)
     list of models before the anti-join.
     """
-    m = greedy_match(gt, preds, iou, order, classwise)
+    # At most one row per GT box; cached because three outputs read it.
+    m = greedy_match(gt, preds, iou, order, classwise).persist(StorageLevel.MEMORY_AND_DISK)
     matches = m.select("model", "image_id", "gt_pos", "pred_pos", "iou", F.lit("match").alias("outcome"))
     unmatched = preds.select("model", "image_id", "pred_pos").join(
         m.select("model", "pred_pos"), ["model", "pred_pos"], "left_anti").select(

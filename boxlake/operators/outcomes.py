@@ -26,7 +26,7 @@ def tag_outcomes(gt: DataFrame, preds: DataFrame, iou: float = 0.5, modes=tuple(
     models = model_list(preds)
     parts = []
     for mode in modes:
-        m = greedy_match(gt, preds, iou, "score", MODES[mode])
+        m = greedy_match(gt, preds, iou, "score", MODES[mode]).persist(StorageLevel.MEMORY_AND_DISK)
         m = (m.join(preds.select("model", "pred_pos", "pred_category"), ["model", "pred_pos"])
              .join(gt.select("gt_pos", "gt_category"), "gt_pos"))
         same = F.col("pred_category") == F.col("gt_category")
