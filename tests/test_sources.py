@@ -81,3 +81,37 @@ def test_ids_by_name_rank(spark):
     files = spark.createDataFrame([("b.jpg",), ("a.jpg",), ("c.png",), ("a.jpg",)], "file_name string")
     got = sorted((r.file_name, r.image_id) for r in image_ids_by_name(files).collect())
     assert got == [("a.jpg", 0), ("b.jpg", 1), ("c.png", 2)]
+
+
+def test_batch_detect_with_stub_detector(spark):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from boxlake.operators.inference import batch_detect, header_detector, normalize_detections
+    from boxlake.sources.tables import CLASS_MAP, IMAGES
+
+    # Made-up files: two valid image headers, one empty file, one file that makes the stub fail.
+    files = spark.createDataFrame([
+        ("/s/coco/test/a.jpg", b"\xff\xd8\xff\xe0rest"), ("/s/coco/test/b.png", b"\x89PNG\r\n\x1a\nrest"),
+        ("/s/coco/test/c.jpg", b""), ("/s/coco/test/bad.jpg", b"boom")], "path string, content binary")
+    images = spark.createDataFrame([(0, "a.jpg", 1280, 720, "test", None), (1, "b.png", 1280, 720, "test", None),
+                                    (2, "c.jpg", 1280, 720, "test", None)], IMAGES)
+    class_map = spark.createDataFrame([], CLASS_MAP)
+
+    def make_stub():
+        base = header_detector()
+
+        def detect(content):
+            if content == b"boom":
+                raise ValueError("unreadable")
+            return [*base(content), (3, 10.123, 20.0, 40.0, 60.0, 0.2)]
+        return detect
+
+    raw = batch_detect(files, make_stub, "transformer_m640")
+    got = sorted((r.file_name, r.class_id) for r in raw.collect())
+    assert got == [("a.jpg", 3), ("a.jpg", 9), ("b.png", 3), ("b.png", 9), ("c.jpg", 3)]
+    res = normalize_detections(raw, images, class_map).orderBy("image_id").collect()
+    assert [(r.image_id, r.category_id, list(r.bbox), r.score) for r in res] == [
+        (0, 10, [0.0, 0.0, 1280.0, 720.0], 1.0), (1, 10, [0.0, 0.0, 1280.0, 720.0], 1.0)]
+    with pytest.raises(Exception):
+        batch_detect(files, make_stub, "m", on_error="raise").agg(F.count(F.lit(1))).collect()
