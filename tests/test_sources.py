@@ -115,3 +115,18 @@ def test_batch_detect_with_stub_detector(spark):
         (0, 10, [0.0, 0.0, 1280.0, 720.0], 1.0), (1, 10, [0.0, 0.0, 1280.0, 720.0], 1.0)]
     with pytest.raises(Exception):
         batch_detect(files, make_stub, "m", on_error="raise").agg(F.count(F.lit(1))).collect()
+
+
+def test_approx_coverage_within_five_percent(spark, data_root):
+    from boxlake.plans import preparation
+
+    for folder in ("sf0.01", "odd"):
+        root = os.path.join(data_root, folder)
+        exact = {(r.split, r.category_id): r for r in preparation.class_image_coverage(spark, root).collect()}
+        approx = {(r.split, r.category_id): r for r in preparation.approx_class_image_coverage(spark, root).collect()}
+        assert set(exact) == set(approx)
+        for k, e in exact.items():
+            a = approx[k]
+            assert abs(a.n_images_est - e.n_images) <= 0.05 * e.n_images
+            assert abs(a.pct_est - e.pct) <= 0.05 * e.pct
+            assert a.name == e.name
