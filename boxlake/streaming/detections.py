@@ -6,15 +6,16 @@ where it left off. Sinks are written by ``foreachBatch`` into one folder per
 micro-batch id, overwritten if the batch is replayed after a failure, which
 makes every write idempotent: a restart neither loses nor repeats rows.
 
-* ``start_class_counts`` keeps hourly counts per model and class. Exact
-  repeats are dropped and rows up to the watermark delay late still land in
-  their own hour; each micro-batch writes the windows it updated, and the
-  table's current value of a window is its row from the latest batch.
-* ``start_detection_ingest`` turns raw rows into COCO result rows. Exact
-  repeats are dropped across the whole stream (state in the state store,
-  keyed by the full row), image ids and classes are resolved by joins with
-  the static image and class-map tables, and rows with an unknown file or an
-  unmapped class are also written to a quarantine table with the reason.
+* Both jobs drop exact repeats across the whole stream without keeping
+  rows in memory: every micro-batch checks its rows against a table of the
+  rows already seen, partitioned by hour, and reads only the hours it
+  touches. A row is accepted however late it arrives.
+* ``start_class_counts`` writes, per micro-batch, the counts of its new rows
+  per model, hour and class; the table's value is the sum over batches.
+* ``start_detection_ingest`` resolves image ids and classes of the new rows
+  by joins with the static image and class-map tables, appends usable rows
+  to the results and rows with an unknown file or an unmapped class to a
+  quarantine table with the reason.
 """
 
 from __future__ import annotations
@@ -35,52 +36,80 @@ def read_detection_stream(spark: SparkSession, source: str, files_per_batch: int
             .parquet(source))
 
 
-def _batch_writer(root: str, parts):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for name, select in parts:
-                select(batch).write.mode("overwrite").parquet(f"{root}/{name}/batch={batch_id}")
-        finally:
-            batch.unpersist()
-    return write
-
-
-def start_class_counts(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                       late: str = "7 hours", min_conf: float = 0.25, available_now: bool = True) -> StreamingQuery:
-    """Start the hourly count job; ``late`` must cover the lateness of rows (six hours here)."""
-    rows = read_detection_stream(spark, source).withWatermark("emitted_at", late)
-    rows = rows.dropDuplicates(I.RAW_COLS)
-    counts = rows.groupBy("model", F.window("emitted_at", "1 hour").alias("w"), "class_id").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("confidence") >= min_conf).alias("n_confident"))
-    counts = counts.select("model", F.col("w.start").alias("window_start"), "class_id", "n", "n_confident")
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
-        .foreachBatch(_batch_writer(sink, [("updates", lambda b: b)]))
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
+def _write_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch's rows under ``batch=<id>``, replacing that batch's earlier attempt."""
+    (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*by, "batch").parquet(path))
+
+
+def new_distinct_rows(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
+    """Rows of this micro-batch that no earlier micro-batch delivered, however late they arrive.
+
+    Seen rows are kept in a table partitioned by the hour of ``emitted_at``
+    and by batch id, so a batch reads only the hours it touches and only
+    batches before it; a replayed batch rewrites its own partitions. The
+    new rows are written there before they are returned.
+    """
+    spark = batch.sparkSession
+    rows = batch.select(*I.RAW_COLS).dropDuplicates().withColumn(
+        "hour", F.window("emitted_at", "1 hour").start).persist()
+    hours = [r[0] for r in rows.select("hour").distinct().collect()]
+    new = rows
+    if hours and _exists(spark, seen_path):
+        seen = (spark.read.parquet(seen_path).where(F.col("hour").isin(hours) & (F.col("batch") < batch_id))
+                .select(*I.RAW_COLS))
+        new = rows.join(seen, I.RAW_COLS, "left_anti")
+    _write_batch(new, seen_path, batch_id, ("hour",))
+    rows.unpersist()
+    return spark.read.parquet(seen_path).where(F.col("batch") == batch_id).select(*I.RAW_COLS, "hour")
+
+
+def start_class_counts(spark: SparkSession, source: str, sink: str, checkpoint: str, min_conf: float = 0.25,
+                       available_now: bool = True) -> StreamingQuery:
+    """Start the hourly count job: each micro-batch adds the counts of its new distinct rows."""
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        new = new_distinct_rows(batch, f"{sink}/seen", batch_id)
+        deltas = new.groupBy("model", F.col("hour").alias("window_start"), "class_id").agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(F.col("confidence") >= min_conf).alias("n_confident"))
+        _write_batch(deltas, f"{sink}/deltas", batch_id)
+
+    writer = read_detection_stream(spark, source).writeStream.option("checkpointLocation", checkpoint) \
+        .foreachBatch(on_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def class_counts_table(spark: SparkSession, sink: str) -> DataFrame:
-    """Current hourly counts: for each window, the row written by the latest micro-batch."""
-    updates = spark.read.parquet(f"{sink}/updates")
-    latest = updates.groupBy(*COUNT_KEYS).agg(F.max_by(F.struct("n", "n_confident"), F.col("batch")).alias("v"))
-    return latest.select(*COUNT_KEYS, "v.n", "v.n_confident")
+    """Current hourly counts: the sum of every micro-batch's counts of new rows."""
+    deltas = spark.read.parquet(f"{sink}/deltas")
+    return deltas.groupBy(*COUNT_KEYS).agg(F.sum("n").cast("long").alias("n"),
+                                           F.sum("n_confident").cast("long").alias("n_confident"))
 
 
 def start_detection_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str, images: DataFrame,
                            class_map: DataFrame, split: str = "test", min_conf: float = 0.25,
                            available_now: bool = True) -> StreamingQuery:
     """Start the ingest job writing accepted rows to ``sink/results`` and rejects to ``sink/quarantine``."""
-    rows = read_detection_stream(spark, source).dropDuplicates(I.RAW_COLS)
-    resolved = I.map_classes(rows.join(I.image_ids(images, split), "file_name", "left"), class_map)
-    reason = (F.when(F.col("image_id").isNull(), F.lit("unknown_file"))
-              .when(F.col("category_id").isNull(), F.lit("unmapped_class")))
-    resolved = resolved.withColumn("reason", reason)
-    accepted = ((F.col("image_id").isNotNull()) & (F.col("confidence") >= min_conf))
-    parts = [("results", lambda b: b.where(accepted).drop("reason")),
-             ("quarantine", lambda b: b.where(F.col("reason").isNotNull()))]
-    writer = resolved.writeStream.outputMode("append").option("checkpointLocation", checkpoint) \
-        .foreachBatch(_batch_writer(sink, parts))
+    ids = I.image_ids(images, split)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        new = new_distinct_rows(batch, f"{sink}/seen", batch_id).drop("hour")
+        resolved = I.map_classes(new.join(ids, "file_name", "left"), class_map)
+        reason = (F.when(F.col("image_id").isNull(), F.lit("unknown_file"))
+                  .when(F.col("category_id").isNull(), F.lit("unmapped_class")))
+        resolved = resolved.withColumn("reason", reason).persist()
+        accepted = F.col("image_id").isNotNull() & (F.col("confidence") >= min_conf)
+        _write_batch(resolved.where(accepted).drop("reason"), f"{sink}/results", batch_id)
+        _write_batch(resolved.where(F.col("reason").isNotNull()), f"{sink}/quarantine", batch_id)
+        resolved.unpersist()
+
+    writer = read_detection_stream(spark, source).writeStream.option("checkpointLocation", checkpoint) \
+        .foreachBatch(on_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
