@@ -161,10 +161,11 @@ def test_coco_metrics_match_bruteforce_on_tables(spark, data_root, sf):
     check_summary(spark, gt, p)
 
 
-def test_confusion_and_image_errors_match_bruteforce(spark, data_root):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_confusion_and_image_errors_match_bruteforce(spark, data_root, folder):
     from boxlake.plans import evaluation
 
-    root = os.path.join(data_root, "sf0.01")
+    root = os.path.join(data_root, folder)
     images = read_table(spark, root, "images")
     cats = {r.id: r.name for r in read_table(spark, root, "categories").collect()}
     gt = M.gt_boxes(read_table(spark, root, "annotations"), images)
