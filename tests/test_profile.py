@@ -10,9 +10,14 @@ import pytest
 from boxlake.plans import profiling
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def boxes(spark, data_root):
-    return profiling.profile_boxes(spark, os.path.join(data_root, "sf0.01")).toPandas()
+def boxes(spark, folder):
+    return profiling.profile_boxes(spark, folder).toPandas()
 
 
 def preset_frames(b):
@@ -25,8 +30,8 @@ def preset_frames(b):
     }
 
 
-def test_histograms_match_numpy(spark, data_root, boxes):
-    got = profiling.density_histograms(spark, os.path.join(data_root, "sf0.01")).toPandas()
+def test_histograms_match_numpy(spark, folder, boxes):
+    got = profiling.density_histograms(spark, folder).toPandas()
     for preset, (df, by, bins) in preset_frames(boxes).items():
         for key, part in df.groupby(by):
             key = key if isinstance(key, tuple) else (key,)
@@ -44,8 +49,8 @@ def test_histograms_match_numpy(spark, data_root, boxes):
             assert np.allclose(sel["lo"], edges[:-1], rtol=1e-12) and np.allclose(sel["hi"], edges[1:], rtol=1e-12)
 
 
-def test_kernel_density_matches_numpy(spark, data_root, boxes):
-    got = profiling.kernel_density(spark, os.path.join(data_root, "sf0.01")).toPandas()
+def test_kernel_density_matches_numpy(spark, folder, boxes):
+    got = profiling.kernel_density(spark, folder).toPandas()
     checked = 0
     for preset, (df, by, _) in preset_frames(boxes).items():
         for key, part in df.groupby(by):
@@ -67,8 +72,8 @@ def test_kernel_density_matches_numpy(spark, data_root, boxes):
     assert checked > 10
 
 
-def test_instances_per_image_matches_numpy(spark, data_root, boxes):
-    got = profiling.instances_per_image(spark, os.path.join(data_root, "sf0.01")).toPandas()
+def test_instances_per_image_matches_numpy(spark, folder, boxes):
+    got = profiling.instances_per_image(spark, folder).toPandas()
     k = boxes.groupby(["category_name", "split", "image_id"]).size().rename("k").reset_index()
     for (cls, split), part in k.groupby(["category_name", "split"]):
         v = part["k"].to_numpy().astype(float)
@@ -80,8 +85,8 @@ def test_instances_per_image_matches_numpy(spark, data_root, boxes):
         assert (sel["max_count"] == v.max()).all()
 
 
-def test_approx_quartiles_within_rank_error(spark, data_root, boxes):
-    got = profiling.approx_area_quartiles(spark, os.path.join(data_root, "sf0.01")).toPandas()
+def test_approx_quartiles_within_rank_error(spark, folder, boxes):
+    got = profiling.approx_area_quartiles(spark, folder).toPandas()
     b = boxes.assign(v=np.log10(np.maximum(boxes["area"], 1.0)))
     for row in got.itertuples():
         v = np.sort(b[(b.category_name == row.category_name) & (b.split == row.split)]["v"].to_numpy())
@@ -92,13 +97,13 @@ def test_approx_quartiles_within_rank_error(spark, data_root, boxes):
         assert row.q1 <= row.median <= row.q3
 
 
-def test_sample_per_class_sizes(spark, data_root, boxes):
-    got = profiling.sample_per_class(spark, os.path.join(data_root, "sf0.01"), n=50).toPandas()
+def test_sample_per_class_sizes(spark, folder, boxes):
+    got = profiling.sample_per_class(spark, folder, n=50).toPandas()
     sizes = boxes.groupby("category_name").size()
     counts = got.groupby("category_name").size()
     for cls, n in sizes.items():
         assert counts.get(cls, 0) == min(50, n)
-    again = profiling.sample_per_class(spark, os.path.join(data_root, "sf0.01"), n=50).toPandas()
+    again = profiling.sample_per_class(spark, folder, n=50).toPandas()
     key = ["split", "frame_pos", "label_pos"]
     assert sorted(map(tuple, got[key].values)) == sorted(map(tuple, again[key].values))
     assert pd.Series(got["marker"]).between(2, 30).all()
