@@ -13,13 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxlake.llm.similar_sets import may_hold, value_filter
 from boxlake.llm.stages import arrow_stage, documents_table, small_side, written
 from boxlake.llm.words import Words, lists, words_of
 
 WINDOW = 10
 GRAM = 5
-#: Bits of the benchmark filter sent to every task, whatever the benchmark's size.
-FILTER_BITS = 1 << 24
 #: Benchmark fingerprints up to this many rows (about 200 bytes each) are broadcast; more are shuffled.
 BROADCAST_PRINTS = 200_000
 
@@ -70,8 +69,7 @@ def _prints(window: int, gram: int, lengths: list[int], item_side: bool, passes=
             parts.append((at, hashes, np.full(len(at), n, np.int32)))
         at, hashes, short = (np.concatenate(x) for x in zip(*parts, strict=True))
         if passes is not None:
-            slot = (hashes % np.uint64(FILTER_BITS)).astype(np.int64)
-            live = (passes[slot >> 6] >> (slot & 63).astype(np.uint64)) & np.uint64(1) == 1
+            live = may_hold(passes, hashes)
             at, hashes, short = at[live], hashes[live], short[live]
         order = np.argsort(at, kind="stable")
         at, hashes, short = at[order], hashes[order], short[order]
@@ -146,12 +144,7 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
         fingerprints(texts, window, gram, lengths, True).select(F.col("id").alias("item"), F.inline("marks"))
         .select("item", "gram", F.col("short").alias("item_short"), F.col("near").alias("item_near")).distinct(),
         "benchmark-prints")
-    slot = F.pmod(F.col("gram"), F.lit(FILTER_BITS))
-    bits = prints.groupBy(F.shiftright(slot, 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(gram, {FILTER_BITS}) % 64 as int))")).alias("bits")).toPandas()
-    passes = np.zeros(FILTER_BITS >> 6, np.uint64)
-    passes[bits["word"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
-
+    passes = value_filter(prints, "gram")
     own = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     marked = written(fingerprints(own, window, gram, lengths, False, passes)
                      .withColumn("row", F.monotonically_increasing_id()), "document-prints")
