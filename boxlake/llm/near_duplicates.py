@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxlake.llm.similar_sets import (SKETCH_LONGS, groups, may_hold, shared_buckets, similar_links, value_filter)
+from boxlake.llm.similar_sets import groups, may_hold, shared_buckets, similar_links, value_filter
 from boxlake.llm.stages import arrow_stage, documents_table, written
 from boxlake.llm.words import Words, lists, mix, words_of
 
@@ -107,14 +107,11 @@ def _sign(batches):
         for words in words_of(batch.column("text")):
             n = words.high - words.low
             signatures = bag_signatures(*weighted_shingles(words), n)
-            bits = np.packbits((mix(signatures.view(np.uint64)) & np.uint64(1)).astype(np.uint8), axis=1)
-            sketch = pa.array(bits.view(np.int64).ravel())
             keys = _content_keys(words)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").slice(words.low, n), pa.array(keys, pa.binary()), pa.array(_heads(keys).view(np.int64)),
-                 lists(np.arange(n + 1) * BANDS, pa.array(band_hashes(signatures).view(np.int64).ravel())),
-                 lists(np.arange(n + 1) * SKETCH_LONGS, sketch)],
-                ["id", "content", "head", "buckets", "sketch"])
+                 lists(np.arange(n + 1) * BANDS, pa.array(band_hashes(signatures).view(np.int64).ravel()))],
+                ["id", "content", "head", "buckets"])
 
 
 def _bags(passes: np.ndarray):
@@ -152,17 +149,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     own = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = own.schema["id"].dataType.simpleString()
     signed = written(arrow_stage(own, _sign, f"id {kind}, content binary, head bigint, "
-                     "buckets array<bigint>, sketch array<bigint>")
+                     "buckets array<bigint>")
                      .withColumn("row", F.monotonically_increasing_id()), "signatures")
     contents = written(signed.where("content is not null").groupBy("content", "head").agg(F.min("row").alias("node")),
                        "contents")
     nodes = signed.join(contents.select(F.col("node").alias("row")), "row").select(
-        F.col("row").alias("node"), "buckets", "sketch")
-    members = written(shared_buckets(nodes.select("node", "buckets")), "buckets")
+        F.col("row").alias("node"), "buckets")
+    members = written(shared_buckets(nodes), "buckets")
     wanted = written(contents.join(members.select("node").distinct(), "node"), "candidates")
     found = arrow_stage(own.select("text"), _bags(value_filter(wanted, "head")), "content binary, bag binary")
     bags = written(found.dropDuplicates(["content"]).join(wanted, "content").select("node", "bag"), "bags")
-    links = similar_links(members, nodes.select("node", "sketch"), bags, least)
+    links = similar_links(members, bags, least)
     return (signed.select("id", "content", "row").join(contents.drop("head"), "content", "left")
             .withColumn("node", F.coalesce("node", "row")).join(groups(links), "node", "left")
             .select("id", F.coalesce("root", "node").alias("group")))

@@ -1,9 +1,9 @@
 """Links between similar sets that share a hash bucket, and the groups that links form.
 
 Nodes are whole numbers. A bucket may hold any share of all nodes, so its
-members are not paired with each other. All are compared with one pivot; by
-the triangle inequality of the Jaccard distance, and by a small sketch, almost
-all other pairs that could matter are then ruled out before they are made.
+members are not paired with each other. All are compared with one pivot.
+Bounds on the similarity of the other pairs then rule out almost all of them
+before they are made, and lose none that is similar.
 """
 
 from __future__ import annotations
@@ -17,8 +17,6 @@ from boxlake.llm.stages import arrow_stage, written
 
 #: Bits of a filter sent to every task, whatever the number of values in it.
 FILTER_BITS = 1 << 24
-#: Sketch bits of a node, in longs.
-SKETCH_LONGS = 4
 
 
 def value_filter(values: DataFrame, column: str) -> np.ndarray:
@@ -54,39 +52,70 @@ def similarities(pairs: DataFrame, bags: DataFrame) -> DataFrame:
 
 
 def shared_buckets(nodes: DataFrame) -> DataFrame:
-    """``bucket, node, pivot`` for each bucket of two or more nodes; the pivot is the bucket's smallest node.
+    """``bucket, node, pivot`` for each bucket of two or more nodes.
 
-    ``nodes`` has columns ``node`` and ``buckets`` (array of bigint).
+    ``nodes`` has columns ``node`` and ``buckets`` (array of bigint). A bucket's
+    pivot is the node that meets the most others over all its buckets: of a text
+    and its many edited copies, the text itself.
     """
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    pivots = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-    return entries.join(pivots.where("pivot < last").drop("last"), "bucket")
+    sizes = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = written(entries.join(sizes, "bucket"), "shared-buckets")
+    central = met.groupBy("node").agg(F.sum("n").alias("meets"))
+    pivots = met.join(central, "node").groupBy("bucket").agg(
+        F.max(F.struct("meets", (-F.col("node")).alias("node"))).alias("top"))
+    return met.join(pivots, "bucket").select("bucket", "node", (-F.col("top.node")).alias("pivot"))
 
 
-def similar_links(members: DataFrame, sketches: DataFrame, bags: DataFrame, least: float) -> DataFrame:
+def _elements(batches):
+    for batch in batches:
+        bags = [np.frombuffer(b, np.int64) for b in batch.column("bag").to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(batch.column("node").to_numpy(), [len(b) for b in bags])),
+             pa.array(np.concatenate(bags) if bags else np.zeros(0, np.int64))], ["node", "element"])
+
+
+def shareable(nodes: DataFrame, bags: DataFrame) -> DataFrame:
+    """``node, size, common``: the size of each node's bag, and how much of it any other of the nodes also has."""
+    own = bags.join(nodes, "node")
+    alone = (arrow_stage(own.select("node", "bag"), _elements, "node bigint, element bigint").groupBy("element")
+             .agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("n")).where("n = 1")
+             .groupBy("node").agg(F.count(F.lit(1)).alias("alone")))
+    return own.select("node", F.expr("octet_length(bag) div 8").alias("size")).join(alone, "node", "left").select(
+        "node", "size", F.expr("size - coalesce(alone, 0)").alias("common"))
+
+
+def similar_links(members: DataFrame, bags: DataFrame, least: float) -> DataFrame:
     """Pairs (a, b) with similarity ``least`` or more that connect all nodes which such pairs connect within buckets.
 
-    Members similar to their pivot are linked through it. Any other member is
-    compared with the rest of its bucket, except where the pair's distances to
-    the pivot differ too much for the pair to be similar, or where over 50 of
-    256 sketch bits differ; a similar pair has about 26 differing bits, so one
-    in a million is missed.
+    Members similar to their pivot are linked through it, which already joins
+    most of them into groups. Then members of different groups are compared,
+    except where that can't succeed: the pair's distances to the pivot differ by
+    more than a similar pair's distance (the triangle inequality), or too much of
+    one bag is found in no other bag. A pair is made in the first bucket it shares.
     """
     judged = written(similarities(members.where("node != pivot").select(F.col("node").alias("a"),
                                                                        F.col("pivot").alias("b")).distinct(), bags),
                      "pivot-pairs")
-    near = written(members.where("node != pivot")
-                   .join(judged.select(F.col("a").alias("node"), F.col("b").alias("pivot"), "similarity"),
-                         ["node", "pivot"]).join(sketches, "node").select("bucket", "node", "similarity", "sketch"),
-                   "bucket-members")
-    apart = near.where(F.col("similarity") < least)
-    differing = " + ".join(f"bit_count(x.sketch[{i}] ^ y.sketch[{i}])" for i in range(SKETCH_LONGS))
-    rest = (apart.alias("x").join(near.alias("y"), F.expr(
-        f"x.bucket = y.bucket and x.node != y.node and (y.similarity >= {least} or x.node < y.node) "
-        f"and abs(x.similarity - y.similarity) <= {1 - least} + 1e-9 and {differing} <= 50"))
-        .select(F.expr("least(x.node, y.node)").alias("a"), F.expr("greatest(x.node, y.node)").alias("b")).distinct())
-    return (judged.where(F.col("similarity") >= least).select("a", "b")
-            .unionByName(similarities(rest, bags).where(F.col("similarity") >= least).select("a", "b")))
+    linked = judged.where(F.col("similarity") >= least).select("a", "b")
+    near = written(
+        members.where("node != pivot")
+        .join(judged.select(F.col("a").alias("node"), F.col("b").alias("pivot"), "similarity"), ["node", "pivot"])
+        .join(groups(linked), "node", "left")
+        .select("bucket", "node", "similarity", F.coalesce("root", "node").alias("root")), "bucket-members")
+    mixed = near.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    near = near.join(mixed.select("bucket"), "bucket")
+    own = near.groupBy("node").agg(F.collect_set("bucket").alias("own"))
+    near = written(near.join(shareable(own.select("node"), bags), "node").join(own, "node")
+                   .where(F.expr(f"common >= {least} * size")), "open-members")
+    shared = "least(x.common, y.common)"
+    rest = (near.where(F.col("similarity") < least).alias("x").join(near.alias("y"), F.expr(
+        f"x.bucket = y.bucket and x.root != y.root and (y.similarity >= {least} or x.node < y.node) "
+        f"and abs(x.similarity - y.similarity) <= {1 - least} + 1e-9 "
+        f"and {shared} >= {least} * (x.size + y.size - {shared}) "
+        "and x.bucket = array_min(array_intersect(x.own, y.own))"))
+        .select(F.expr("least(x.node, y.node)").alias("a"), F.expr("greatest(x.node, y.node)").alias("b")))
+    return linked.unionByName(similarities(rest, bags).where(F.col("similarity") >= least).select("a", "b"))
 
 
 def groups(links: DataFrame) -> DataFrame:
