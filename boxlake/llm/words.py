@@ -98,6 +98,14 @@ class Words:
         return mix(h + np.uint64(k)), np.arange(n) + k <= self.last()
 
 
+def long_grams(words: Words, k: int) -> np.ndarray:
+    """Hashes of the k words from each word on, for any k at the same cost; the last k - 1 are of no use."""
+    n = len(words.hashes)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(words.hashes * _power_table(_BASE, n), out=sums[1:])
+    return mix((sums[np.minimum(np.arange(n) + k, n)] - sums[:n]) * _power_table(_INVERSE, n))
+
+
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes and 64-bit offsets of a string column; null counts as an empty text."""
     column = column.cast(pa.large_string()).fill_null("")
