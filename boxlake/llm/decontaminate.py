@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from boxlake.llm.similar_sets import may_hold, value_filter
 from boxlake.llm.stages import arrow_stage, documents_table, small_side, written
-from boxlake.llm.words import Words, lists, words_of
+from boxlake.llm.words import Words, lists, run_minima, words_of
 
 WINDOW = 10
 GRAM = 5
@@ -26,17 +26,7 @@ BROADCAST_PRINTS = 200_000
 def kept_grams(words: Words, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the winnowed k-grams: every minimum of each run of window - gram + 1 of them."""
     hashes, _ = words.grams(gram)
-    n, run = len(hashes), window - gram + 1
-    if n < window:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    whole = (np.arange(n) + window <= words.last())[: n - run + 1]
-    least = hashes[: n - run + 1].copy()
-    for j in range(1, run):
-        np.minimum(least, hashes[j:n - run + 1 + j], out=least)
-    keep = np.zeros(n, bool)
-    for j in range(run):
-        keep[j:n - run + 1 + j] |= whole & (hashes[j:n - run + 1 + j] == least)
-    at = np.flatnonzero(keep)
+    at = run_minima(words, hashes, window, window - gram + 1)
     return at, hashes[at]
 
 

@@ -106,6 +106,25 @@ def long_grams(words: Words, k: int) -> np.ndarray:
     return mix((sums[np.minimum(np.arange(n) + k, n)] - sums[:n]) * _power_table(_INVERSE, n))
 
 
+def run_minima(words: Words, hashes: np.ndarray, span: int, run: int) -> np.ndarray:
+    """Words whose hash is the smallest of some ``run`` consecutive ones, where those cover ``span`` words of one text.
+
+    Equal stretches of ``span`` words thus have a chosen word at the same place.
+    """
+    n = len(hashes)
+    if n < span:
+        return np.zeros(0, np.int64)
+    count = n - run + 1
+    whole = (np.arange(count) + span) <= words.last()[:count]
+    least = hashes[:count].copy()
+    for j in range(1, run):
+        np.minimum(least, hashes[j:count + j], out=least)
+    keep = np.zeros(n, bool)
+    for j in range(run):
+        keep[j:count + j] |= whole & (hashes[j:count + j] == least)
+    return np.flatnonzero(keep)
+
+
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes and 64-bit offsets of a string column; null counts as an empty text."""
     column = column.cast(pa.large_string()).fill_null("")
