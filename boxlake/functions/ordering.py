@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _ColLike = str | Column
 
@@ -37,38 +38,39 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def key_buckets(df: DataFrame, keys: Sequence[_ColLike], num_buckets: int,
-                samples_per_bucket: int = 20, seed: int = 17, total: int | None = None) -> Column:
-    """A bucket id in [0, num_buckets) that grows with the row's sort key.
+def with_key_buckets(df: DataFrame, keys: Sequence[_ColLike], num_buckets: int,
+                     samples_per_bucket: int = 20, seed: int = 17, total: int | None = None) -> DataFrame:
+    """Add ``_bucket``, a number in [0, num_buckets) that grows with the row's sort key.
 
     Bucket bounds are taken from a sorted sample of about
     ``samples_per_bucket * num_buckets`` keys (the only data brought to the
     driver), so every bucket holds a contiguous key range of similar size and
-    a hot group is split over many buckets. The id is a pure function of the
+    a hot group is split over many buckets. The bounds travel as one broadcast
+    array, in which each row finds its bucket by binary search, so the plan is
+    the same for any number of buckets. The number is a pure function of the
     key, so every branch of a plan computes the same bucket for a row.
     """
     cols = _cols(keys)
-    keyed = df.select(*[c.alias(f"_k{i}") for i, c in enumerate(cols)])
-    total = keyed.count() if total is None else total
-    if total == 0 or num_buckets <= 1:
-        return F.lit(0)
-    frac = min(1.0, samples_per_bucket * num_buckets / total)
     names = [f"_k{i}" for i in range(len(cols))]
-    sample = keyed.sample(False, frac, seed).orderBy(*names).collect()
-    if not sample:
-        return F.lit(0)
-    types = [f.dataType for f in keyed.schema.fields]
+    keyed = df.select(*[c.alias(n) for c, n in zip(cols, names)])
+    total = keyed.count() if total is None else total
+    sample = []
+    if total and num_buckets > 1:
+        sample = keyed.sample(False, min(1.0, samples_per_bucket * num_buckets / total), seed).orderBy(*names).collect()
     bounds = []
-    for i in range(1, num_buckets):
+    for i in range(1, num_buckets) if sample else ():
         b = tuple(sample[min(len(sample) - 1, (i * len(sample)) // num_buckets)])
         if not bounds or b != bounds[-1]:
             bounds.append(b)
+    if not bounds:
+        return df.withColumn("_bucket", F.lit(0))
+    table = df.sparkSession.createDataFrame(
+        [(bounds,)], T.StructType([T.StructField("_bounds", T.ArrayType(keyed.schema))]))
     row = F.struct(*[c.alias(n) for c, n in zip(cols, names)])
-    bucket = F.lit(0)
-    for b in bounds:
-        lit = F.struct(*[F.lit(v).cast(t).alias(n) for v, t, n in zip(b, types, names)])
-        bucket = bucket + F.coalesce((row > lit).cast("int"), F.lit(0))
-    return bucket
+    steps = F.array(*[F.lit(1 << i) for i in range(len(bounds).bit_length() - 1, -1, -1)])
+    bucket = F.aggregate(steps, F.lit(0), lambda below, step: F.when(
+        (below + step <= len(bounds)) & (row > F.get("_bounds", below + step - 1)), below + step).otherwise(below))
+    return df.crossJoin(F.broadcast(table)).withColumn("_bucket", bucket).drop("_bounds")
 
 
 # Largest group that a single task may order by itself (rows); bigger groups are split.
@@ -89,8 +91,7 @@ def _bucketed(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[_Co
     if largest <= (MAX_GROUP_ROWS if max_group_rows is None else max_group_rows):
         return df.withColumn("_bucket", F.lit(0))
     n = _partitions(df, num_partitions)
-    bucket = key_buckets(df, [*group_cols, *order_cols], n, total=total)
-    return df.withColumn("_bucket", bucket).repartition(n, "_bucket")
+    return with_key_buckets(df, [*group_cols, *order_cols], n, total=total).repartition(n, "_bucket")
 
 
 def _bucket_offsets(per_bucket: DataFrame, group_cols: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
@@ -103,7 +104,7 @@ def row_numbers(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[_
                 out: str = "row", num_partitions: int | None = None) -> DataFrame:
     """Add ``out``: the 1-based row number of each row within its group, in order.
 
-    Rows are split into key-range buckets (see ``key_buckets``), numbered
+    Rows are split into key-range buckets (see ``with_key_buckets``), numbered
     within (group, bucket) by a window, and shifted by the row counts of the
     group's earlier buckets, a table of at most groups x buckets rows.
     ``order_cols`` should make rows unique within a group.
@@ -207,7 +208,7 @@ def running_sums(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[
 
     The sum is exclusive (the row itself is not counted) and ``order_cols``
     must order rows totally within a group. Rows are split into key-range
-    buckets (see ``key_buckets``), so a group of any size is spread over many
+    buckets (see ``with_key_buckets``), so a group of any size is spread over many
     tasks; each bucket's running sums come from a window, and the totals of
     the group's earlier buckets (a table of at most groups x buckets rows)
     are added on.

@@ -97,11 +97,16 @@ def normalize_detections(raw: DataFrame, images: DataFrame, class_map: DataFrame
     return to_coco_results(dets)
 
 
-def prediction_summary(results: DataFrame, listed: DataFrame, folder: str = "/coco/test/") -> DataFrame:
-    """Detections written, image files listed in the scored folder, and detections per file, per model."""
+def prediction_summary(results: DataFrame, listed: DataFrame, models: DataFrame, folder: str = "/coco/test/"
+                       ) -> DataFrame:
+    """Detections written, image files listed in the scored folder, and detections per file, per model.
+
+    ``models`` has a column ``model``; one none of whose detections were written counts 0.
+    """
     n_files = listed.where(F.col("path").contains(folder)).agg(F.count(F.lit(1)).alias("n_files"))
     n_det = results.groupBy("model").agg(F.count(F.lit(1)).alias("n_detections"))
-    out = n_det.crossJoin(F.broadcast(n_files))
+    out = (models.select("model").distinct().join(n_det, "model", "left")
+           .withColumn("n_detections", F.coalesce("n_detections", F.lit(0))).crossJoin(F.broadcast(n_files)))
     return out.select("model", "n_detections", "n_files",
                       (F.col("n_detections") / F.greatest(F.col("n_files"), F.lit(1))).alias("per_file"))
 

@@ -30,7 +30,8 @@ def shared_boxes(spark: SparkSession, root: str) -> DataFrame:
     return profile_boxes(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def read_frames(spark: SparkSession, root: str, splits=("train", "val")) -> DataFrame:
+def read_frames(spark: SparkSession, root: str, splits=None) -> DataFrame:
+    """Frame records of every split, or of the requested ones, each of which must have records."""
     return P.frame_records(read_table(spark, root, "frames"), splits)
 
 

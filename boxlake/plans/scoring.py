@@ -27,7 +27,8 @@ def normalize_detector_output(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prediction_summary(spark: SparkSession, root: str) -> DataFrame:
-    return I.prediction_summary(normalize_detector_output(spark, root), FS.list_images(_t(spark, root, "image_files")))
+    return I.prediction_summary(normalize_detector_output(spark, root), FS.list_images(_t(spark, root, "image_files")),
+                                _t(spark, root, "detections"))
 
 
 def score_image_folder(spark: SparkSession, root: str, folder: str = "/coco/test/", model: str = "header_check",
@@ -104,4 +105,5 @@ def run_scoring(spark: SparkSession, root: str, out: str | None = None) -> DataF
     out = out or work_folder(spark, "results")
     results = normalize_detector_output(spark, root)
     FS.write_predictions(results, out)
-    return I.prediction_summary(spark.read.json(out), FS.list_images(_t(spark, root, "image_files")))
+    return I.prediction_summary(spark.read.json(out), FS.list_images(_t(spark, root, "image_files")),
+                                _t(spark, root, "detections"))

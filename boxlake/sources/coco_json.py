@@ -25,8 +25,8 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from boxlake.sources.tables import ANNOTATIONS, CATEGORIES, FRAMES, IMAGES
 
 # COCO file names tried in order in each split folder before any other JSON file.
-COCO_FILE_NAMES = ["_annotations.coco.json", "annotations.json", "instances.json", "labels.json",
-                   "coco.json", "_annotations.json"]
+COCO_FILE_NAMES = ["_annotations.coco.json", "instances_train.json", "instances_val.json", "instances_test.json",
+                   "instances_default.json", "annotations.json"]
 COCO_SPLITS = ["train", "valid", "val", "test"]
 
 

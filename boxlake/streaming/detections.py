@@ -50,14 +50,14 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] =
 def new_distinct_rows(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
     """Rows of this micro-batch that no earlier micro-batch delivered, however late they arrive.
 
-    Seen rows are kept in a table partitioned by the hour of ``emitted_at``
+    Seen rows are kept in a table partitioned by the hour of ``emitted_at`` (hours since 1970 in UTC)
     and by batch id, so a batch reads only the hours it touches and only
     batches before it; a replayed batch rewrites its own partitions. The
     new rows are written there before they are returned.
     """
     spark = batch.sparkSession
     rows = batch.select(*I.RAW_COLS).dropDuplicates().withColumn(
-        "hour", F.window("emitted_at", "1 hour").start).persist()
+        "hour", F.floor(F.unix_seconds("emitted_at") / 3600)).persist()
     hours = [r[0] for r in rows.select("hour").distinct().collect()]
     new = rows
     if hours and _exists(spark, seen_path):
@@ -74,7 +74,7 @@ def start_class_counts(spark: SparkSession, source: str, sink: str, checkpoint:
     """Start the hourly count job: each micro-batch adds the counts of its new distinct rows."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         new = new_distinct_rows(batch, f"{sink}/seen", batch_id)
-        deltas = new.groupBy("model", F.col("hour").alias("window_start"), "class_id").agg(
+        deltas = new.groupBy("model", F.timestamp_seconds(F.col("hour") * 3600).alias("window_start"), "class_id").agg(
             F.count(F.lit(1)).alias("n"), F.count_if(F.col("confidence") >= min_conf).alias("n_confident"))
         _write_batch(deltas, f"{sink}/deltas", batch_id)
 

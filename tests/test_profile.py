@@ -87,7 +87,8 @@ def test_instances_per_image_matches_numpy(spark, folder, boxes):
 
 def test_approx_quartiles_within_rank_error(spark, folder, boxes):
     got = profiling.approx_area_quartiles(spark, folder).toPandas()
-    b = boxes.assign(v=np.log10(np.maximum(boxes["area"], 1.0)))
+    b = profiling.profile_boxes(spark, folder).selectExpr(
+        "split", "category_name", "log10(greatest(area, 1.0D)) as v").toPandas()
     for row in got.itertuples():
         v = np.sort(b[(b.category_name == row.category_name) & (b.split == row.split)]["v"].to_numpy())
         assert row.n == len(v)
