@@ -119,7 +119,8 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
                   ) -> DataFrame:
     """One row per document row: its id, word count, matching items and the word runs shared with them.
 
-    A run is ``window`` or more words found in the same order in an item; an
+    A run is ``window`` or more words found in the same order in an item, and
+    runs may overlap (see ``covered``); an
     item with fewer words counts where it stands as a whole. Words are compared
     without ASCII case or punctuation. Null and empty texts have no words and
     match nothing; repeated document rows each get their row, repeated items
