@@ -22,7 +22,7 @@ from boxlake.llm.stages import arrow_stage, documents_table
 from boxlake.llm.words import Words, characters, lists, words_of
 
 #: Labelled documents used for fitting, half of each label, none longer than this many characters.
-TRAINING_ROWS = 3_000
+TRAINING_ROWS = 1_200
 TRAINING_CHARS = 20_000
 #: Besides the whole word, its first bytes are looked up in the lexicon, so that inflected words count too.
 BEGINNINGS = (4, 5, 6, 7, 8)
@@ -142,7 +142,7 @@ def toxic_features(found: np.ndarray, opens: np.ndarray, toxic: np.ndarray) -> n
     return np.unique(np.concatenate(kept))
 
 
-def fit_tagger(sample: pd.DataFrame, steps: int = 60, rate: float = 0.3) -> Tagger:
+def fit_tagger(sample: pd.DataFrame, steps: int = 30, rate: float = 0.4) -> Tagger:
     """Fit the field to texts with 0/1 document labels by gradient ascent on the tags' likelihood.
 
     Tags for training come from the labels: a word with a lexicon feature in a
@@ -152,7 +152,7 @@ def fit_tagger(sample: pd.DataFrame, steps: int = 60, rate: float = 0.3) -> Tagg
     labels = sample["label"].to_numpy(float)
     share = (labels.sum() + 0.5) / (len(labels) + 1)
     tagger = Tagger(np.zeros(0, np.uint64), np.full(1, -6.0), np.zeros((2, 2)), 0.0, float(np.log(share / (1 - share))))
-    parts = list(words_of(pa.array(sample["text"], pa.large_string())))
+    parts = [w for w in words_of(pa.array(sample["text"], pa.large_string())) if w.high > w.low]
     if not parts or labels.min() == labels.max() or not sum(len(w.hashes) for w in parts):
         return tagger
     found = np.concatenate([word_features(w) for w in parts], axis=1)
@@ -162,27 +162,37 @@ def fit_tagger(sample: pd.DataFrame, steps: int = 60, rate: float = 0.3) -> Tagg
     opens[(np.cumsum(counts) - counts)[counts > 0]] = True
     tagger.lexicon = toxic_features(found, opens, toxic)
     tagger.weights = np.append(np.zeros(len(tagger.lexicon)), -4.0)
-    features, size = np.concatenate([tagger.features(w) for w in parts], axis=1), len(tagger.weights)
-    tags = (toxic & (features < size - 1).any(0)).astype(int)
+    del found
+    size, ends = len(tagger.weights), np.cumsum([len(w.hashes) for w in parts])
 
-    def per_feature(values):
+    def per_feature(features, values):
         sums = sum(np.bincount(row, values, size) for row in features)
         sums[-1] = values.sum()
         return sums
 
-    wanted_words = per_feature(tags)
-    pairs = ~opens[1:]
-    wanted_moves = np.bincount(2 * tags[:-1][pairs] + tags[1:][pairs], minlength=4).reshape(2, 2)
-    seen = per_feature(np.ones(len(tags))) + 1.0
+    # One slice of texts at a time, so that the working arrays stay small.
+    pieces = []
+    wanted_words, seen, wanted_moves = np.zeros(size), np.ones(size), np.zeros((2, 2))
+    for words, end in zip(parts, ends, strict=True):
+        here = slice(end - len(words.hashes), end)
+        features = tagger.features(words).astype(np.int32)
+        tags = (toxic[here] & (features < size - 1).any(0)).astype(int)
+        pairs = ~opens[here][1:]
+        wanted_words += per_feature(features, tags)
+        seen += per_feature(features, np.ones(len(tags)))
+        wanted_moves += np.bincount(2 * tags[:-1][pairs] + tags[1:][pairs], minlength=4).reshape(2, 2)
+        pieces.append((features, opens[here], pairs))
     squares = [np.full(size, 1e-8), np.full((2, 2), 1e-8)]
     for _ in range(steps):
-        chain, ahead, behind = tagger.forward_backward(features, opens)
-        both = ahead * behind
-        expected = per_feature(both[:, 1] / both.sum(1))
-        edge = ahead[:-1, :, None] * chain[1:] * behind[1:, None, :]
-        moves = (edge / edge.sum((1, 2))[:, None, None])[pairs].sum(0)
+        expected, moves = np.zeros(size), np.zeros((2, 2))
+        for features, first, pairs in pieces:
+            chain, ahead, behind = tagger.forward_backward(features, first)
+            both = ahead * behind
+            expected += per_feature(features, both[:, 1] / both.sum(1))
+            edge = ahead[:-1, :, None] * chain[1:] * behind[1:, None, :]
+            moves += (edge / edge.sum((1, 2))[:, None, None])[pairs].sum(0)
         slopes = [(wanted_words - expected) / seen - 1e-4 * tagger.weights,
-                  (wanted_moves - moves) / len(tags) - 1e-4 * tagger.transitions]
+                  (wanted_moves - moves) / len(toxic) - 1e-4 * tagger.transitions]
         for values, square, slope in zip((tagger.weights, tagger.transitions), squares, slopes, strict=True):
             square += slope ** 2
             values += rate * slope / np.sqrt(square) * 2
