@@ -22,7 +22,7 @@ from boxlake.llm.stages import arrow_stage, documents_table
 from boxlake.llm.words import Words, characters, lists, words_of
 
 #: Labelled documents used for fitting, half of each label, none longer than this many characters.
-TRAINING_ROWS = 1_200
+TRAINING_ROWS = 2_000
 TRAINING_CHARS = 20_000
 #: Besides the whole word, its first bytes are looked up in the lexicon, so that inflected words count too.
 BEGINNINGS = (4, 5, 6, 7, 8)
@@ -142,7 +142,7 @@ def toxic_features(found: np.ndarray, opens: np.ndarray, toxic: np.ndarray) -> n
     return np.unique(np.concatenate(kept))
 
 
-def fit_tagger(sample: pd.DataFrame, steps: int = 30, rate: float = 0.4) -> Tagger:
+def fit_tagger(sample: pd.DataFrame, steps: int = 60, rate: float = 0.3) -> Tagger:
     """Fit the field to texts with 0/1 document labels by gradient ascent on the tags' likelihood.
 
     Tags for training come from the labels: a word with a lexicon feature in a
