@@ -19,13 +19,21 @@ def fold(column: str | F.Column, folds: int) -> F.Column:
 
 
 def training_sample(rows: DataFrame, labels: DataFrame, bound: int, per_label: bool = False) -> pd.DataFrame:
-    """At most ``bound`` labelled rows, in a fixed pseudo-random order of their ids.
+    """The first ``bound`` labelled rows in a fixed pseudo-random order of their ids.
 
-    ``rows`` has a column ``id``. With ``per_label``, each label gets half of the bound.
+    ``rows`` has a column ``id``. With ``per_label``, each label gets half of the
+    bound. Only labels from the start of that order are joined; if too few of
+    them have rows, more are taken. So what reaches the driver stays near the
+    bound, however many partitions and labels there are.
     """
-    joined = rows.join(labels, "id")
+    if per_label:
+        return pd.concat([training_sample(rows, labels.where(F.col("label") == x), bound // 2) for x in (0, 1)],
+                         ignore_index=True)
     order = F.xxhash64(F.lit(17), "id")
-    if not per_label:
-        return joined.orderBy(order, "id").limit(bound).toPandas()
-    parts = [joined.where(F.col("label") == x).orderBy(order, "id").limit(bound // 2).toPandas() for x in (0, 1)]
-    return pd.concat(parts, ignore_index=True)
+    share = 4 * bound / max(labels.count(), 1)
+    while True:
+        early = labels if share >= 1 else labels.where(order < int(share * 2 ** 64) - 2 ** 63)
+        sample = rows.join(early, "id").orderBy(order, "id").limit(bound).toPandas()
+        if share >= 1 or len(sample) == bound:
+            return sample
+        share *= 4
