@@ -65,7 +65,7 @@ def _when_near(text: F.Column, clue: F.Column, pattern: str) -> F.Column:
 
 def fixed_forms(text: F.Column) -> F.Column:
     """Emails, IP addresses, card numbers and phone numbers of a text, by begin and then kind."""
-    part = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+    part = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
     tests = {
         "email": (F.contains(text, F.lit("@")), EMAIL, lambda v: F.lit(True)),
         "ip": (F.rlike(text, F.lit(r"[0-9]\.[0-9]")), IP, lambda v: F.rlike(v, F.lit(rf"^{part}(?:\.{part}){{3}}$"))),

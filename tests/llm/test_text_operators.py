@@ -112,6 +112,13 @@ def test_personal_data(spark, docs, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_ip_parts_may_be_zero(spark):
+    wanted = ["0.0.0.0", "10.0.0.1", "127.0.0.1", "1.2.3.00", "001.2.3.0255"]
+    text = " and ".join([*wanted, "10.0.0.256", "0.0.0.00999"])
+    found = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [text[s["begin"]:s["end"]] for s in found["personal_data"] if s["kind"] == "ip"] == wanted
+
+
 def test_secrets(spark, docs, empty):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()
