@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxlake.llm.near_duplicates import near_duplicate_groups
 from boxlake.llm.stages import documents_table, written
 from boxlake.session import ship_package
 
@@ -50,13 +51,15 @@ def best_fit(lengths: list[int], sources: list[int], clusters: list[int], capaci
 
 
 def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-         cluster: F.Column | None = None, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES) -> DataFrame:
+         cluster: F.Column | None = None, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES,
+         length: F.Column | None = None) -> DataFrame:
     """Place every character of every document in a sequence of ``capacity`` characters.
 
     One row per piece: ``id, piece, begin, length`` (characters of the text),
     ``sequence`` and ``at`` (position there). Texts longer than a sequence are
     cut into full pieces and a rest. ``cluster`` names a document's group of
-    duplicates; by default equal texts form one. A null source or cluster
+    duplicates; by default equal texts form one. With it and ``length``, the
+    texts' characters, no text is needed. A null source or cluster
     conflicts with nothing. Null and empty texts give one piece of length 0 at
     the start of a sequence shared with others. Repeated rows are packed like
     any others, each in a sequence of its own. Pieces are dealt at random into
@@ -68,7 +71,7 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source
                       F.col(source_col).isNull().alias("no_source"),
                       (F.xxhash64(text_col) if cluster is None else F.xxhash64(cluster)).alias("cluster"),
                       (F.col(text_col) if cluster is None else cluster).isNull().alias("no_cluster"),
-                      F.coalesce(F.length(text_col), F.lit(0)).cast("long").alias("n"))
+                      F.coalesce(F.length(text_col) if length is None else length, F.lit(0)).cast("long").alias("n"))
     sized = written(own.withColumn("row", F.monotonically_increasing_id()), "document-lengths")
     pieces = sized.withColumn("piece", F.explode(F.expr(f"sequence(0L, greatest(0L, (n - 1) div {capacity}))")))
     total = sized.agg(F.sum(F.expr(f"1 + greatest(0L, (n - 1) div {capacity})"))).first()[0] or 0
@@ -93,6 +96,22 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source
         place, f"id {kind}, piece bigint, begin bigint, length bigint, sequence string, at bigint")
 
 
+def pack_apart(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+               capacity: int = CAPACITY) -> DataFrame:
+    """Like ``pack``, but near duplicates also form a cluster, so none share a sequence.
+
+    What packing needs of a row goes through the grouping in place of its id, so
+    repeated ids stay apart. Texts without words are near no other; equal ones form a cluster.
+    """
+    text = F.col(text_col)
+    wordless = F.when(~F.rlike(text, F.lit(r"[^\x00-/:-@\[-`{-\x7f]")), F.xxhash64(text))
+    about = F.struct(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.length(text).alias("n"),
+                     text.isNull().alias("no_text"), wordless.alias("wordless"))
+    grouped = near_duplicate_groups(docs.select(about.alias("about"), text.alias("text")), "about", "text").select("id.*", "group")
+    cluster = F.when(~F.col("no_text"), F.coalesce("wordless", "group"))
+    return pack(grouped, "id", source_col="source", cluster=cluster, capacity=capacity, length=F.col("n"))
+
+
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Which training sequence holds each piece of each document."""
-    return pack(documents_table(spark, root)).withColumnRenamed("id", "doc_id")
+    return pack_apart(documents_table(spark, root)).withColumnRenamed("id", "doc_id")

@@ -99,6 +99,17 @@ def test_packing_places_every_character_once(docs, empty):
     assert packing.best_fit([6, 5, 4, 3], [0, 1, 0, 2], [-1] * 4, 10) == [(0, 0), (1, 0), (1, 5), (0, 6)]
 
 
+def test_near_duplicates_are_packed_apart(spark):
+    """Near copies from different sources, two of them with one id, and equal texts without words."""
+    texts = [COPIED, EDITED, COPIED.replace("k", "K"), "?!", "?!", prose(50), None]
+    rows = spark.createDataFrame([(min(i, 1), t, f"s{i}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    packed = packing.pack_apart(rows).toPandas()
+    assert len(packed) == len(texts) and packed["length"].sum() == sum(len(t or "") for t in texts)
+    copies = packed[packed["length"].isin([len(COPIED), len(EDITED)])]
+    assert len(copies) == copies["sequence"].nunique() == 3
+    assert packed[packed["length"] == 2]["sequence"].nunique() == 2
+
+
 def test_personal_data(spark, docs, empty):
     text = "a@b.c_d@e.f 1.2.3.4.5.6.7.8 999.1.1.1 or 4111 1111 1111 1111 +49 (0) 123-456-789 call 555-123-4567"
     found = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string"))
