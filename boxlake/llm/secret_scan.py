@@ -35,10 +35,12 @@ CANDIDATE = np.isin(np.arange(256), np.frombuffer(
 LEAST_LENGTH = 20
 #: Random letters and digits give about 1.5 characters a token; words and identifiers 2.5 and more.
 MOST_PER_TOKEN = 2.0
-#: Not secrets: digests of the usual lengths (MD5 to SHA-512), UUIDs, numbers, and strings without a digit.
+#: What stands between separators.
+PART = re.compile(r"[A-Za-z0-9]+")
+#: Not secrets: digests of the usual lengths (MD5 to SHA-512), UUIDs, numbers, and short groups of letters without a digit.
 KNOWN = re.compile(
     r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
-    r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9+/_=-]+|[^0-9]+)", re.I)
+    r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9+/_=-]+|(?![^0-9]*[a-z]{8})[^0-9]+)", re.I)
 #: How the vocabulary's tokenizer splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -58,8 +60,9 @@ def find_secrets(docs: DataFrame, ranks: bytes, text_col: str = "text", spans_co
     ``assign``: a value of 8 or more characters given to a password, secret,
     token or API key; ``access``: cloud access key ids; ``hex``: 32 or more hex
     digits; ``random``: other strings with at most ``most_per_token`` characters
-    a token that are no known digest or identifier. ``ranks`` is the content of
-    a tiktoken rank file. Null and empty texts have no secrets. Other columns
+    a token that are no known digest or identifier. Where ordinary words are
+    joined to such a string by separators, only the string itself is listed.
+    ``ranks`` is the content of a tiktoken rank file. Null and empty texts have no secrets. Other columns
     pass through; one named like the new column is replaced.
     """
     rest = docs.drop(spans_col)
@@ -72,8 +75,22 @@ def find_secrets(docs: DataFrame, ranks: bytes, text_col: str = "text", spans_co
         if "AKIA" in text:
             yield from ((m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= 16)
 
-    def random_string(value: str) -> bool:
-        return not KNOWN.fullmatch(value) and len(value) <= most_per_token * len(tokenizer(ranks).encode_ordinary(value))
+    def falls_apart(value: str) -> bool:
+        return len(value) <= most_per_token * len(tokenizer(ranks).encode_ordinary(value))
+
+    def random_strings(value: str, free):
+        """The whole string if it is random, or else its random stretches between ordinary words."""
+        if free(0, len(value)) and not KNOWN.fullmatch(value) and falls_apart(value):
+            yield 0, len(value)
+            return
+        begin = end = 0
+        for part in [*PART.finditer(value), None]:
+            if part and free(*part.span()) and falls_apart(part[0]):
+                begin, end = begin if end else part.start(), part.end()
+                continue
+            if end - begin >= LEAST_LENGTH and not KNOWN.fullmatch(value, begin, end) and falls_apart(value[begin:end]):
+                yield begin, end
+            begin = end = 0
 
     def run(batches):
         for batch in batches:
@@ -86,9 +103,9 @@ def find_secrets(docs: DataFrame, ranks: bytes, text_col: str = "text", spans_co
                     value = words.data[words.start[i]:words.end[i]].tobytes().decode()
                     begin = int(chars[words.start[i]] - chars[words.offsets[text]])
                     own = [(begin + m.start(), 2, begin + m.end()) for m in HEX.finditer(value)]
-                    covered = own or any(a < begin + len(value) and b > begin for a, _, b in found[text])
-                    found[text] += own or ([] if covered or not random_string(value)
-                                           else [(begin, 3, begin + len(value))])
+                    taken = own + [(a, k, b) for a, k, b in found[text] if a < begin + len(value) and b > begin]
+                    found[text] += own + [(begin + a, 3, begin + b) for a, b in random_strings(
+                        value, lambda a, b: not any(x < begin + b and y > begin + a for x, _, y in taken))]
                 flat = [s for one in found for s in sorted(one)]
                 spans = pa.StructArray.from_arrays(
                     [pa.array([KINDS[k] for _, k, _ in flat], pa.string()), pa.array([a for a, _, _ in flat], pa.int64()),

@@ -142,6 +142,19 @@ def test_secrets(spark, docs, empty):
     assert secret_scan.find_secrets(empty, ranks).count() == 0
 
 
+def test_keys_joined_to_words(spark):
+    """Random keys, made up here, behind a path of ordinary words and without a digit."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = file.read()
+    keys = ["q7Zx9KpL2vW8nR4tYb6MfG3h", "qZxKpLvWnRtYbMfGhJcDsXwQ"]
+    texts = [before + key for key in keys for before in ("", "/download/documents/reports/", "com/account/settings/invitation/")]
+    texts += ["internationalization_of_words", "/download/documents/reports/", "a-b-c-d-e-f-g-h-i-j-k-l"]
+    rows = secret_scan.find_secrets(spark.createDataFrame([(t,) for t in texts], "text string"), ranks).collect()
+    found = [[r["text"][s["begin"]:s["end"]] for s in r["secrets"]] for r in rows]
+    assert all(len(f) == 1 and f[0].endswith(k) for f, k in zip(found, [k for k in keys for _ in range(3)]))
+    assert found[6:] == [[], [], []]
+
+
 def test_licenses(spark, docs, empty):
     texts = spark.createDataFrame([("Released under the MIT License. CC BY-NC",), ("GNU General Public License v3",)], "text string")
     found = [[(d["label"], d["begin"]) for d in r["licenses"]] for r in license_scan.scan_licenses(texts).collect()]
