@@ -97,8 +97,10 @@ RULES = ([(label, words.split()[-1], words, 100) for words, label in PHRASES]
          + [(label, keyword, around.format(f"(?:{name})"), priority)
             for around, priority in STATEMENTS for label, keyword, name in NAMES]
          + OTHERS)
-#: Texts without any of these, or "cc" and "by" as words in a row, are not looked at further.
-CLUES = ["licen", "lizenz", "copyright", "permission", "redistribut", "domain", "reserved", "under "]
+#: Every rule's match has one of these, or "cc" and "by" as words in a row; other texts are not looked at further.
+#: None spans two words, so it doesn't matter what stands between words.
+CLUES = ["licen", "lizenz", "copyright", "permission", "redistribut", "domain", "reserved", "under", "subject", "governed",
+         "covered"]
 BREAKS = r"[\x00-/:-@\[-`{-\x7f]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 FOUND = "array<struct<begin: bigint, end: bigint, label: string, priority: int>>"

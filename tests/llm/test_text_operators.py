@@ -162,6 +162,14 @@ def test_licenses(spark, docs, empty):
     assert license_scan.scan_licenses(docs).count() == docs.count() and license_scan.scan_licenses(empty).count() == 0
 
 
+def test_license_statements_stand_alone(spark):
+    """A statement is found without any other word that speaks of licenses, however its words are set apart."""
+    texts = [f"This work is {how} the{gap}GPL{gap}version 3" for gap in (" ", "\n", "\t* ")
+             for how in (f"governed{gap}by", f"subject{gap}to", f"covered{gap}by", f"released{gap}under")]
+    found = license_scan.scan_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert [[d["label"] for d in r["licenses"]] for r in found] == [["gpl-3"]] * len(texts)
+
+
 def test_statistics_match_plain_counts(docs):
     for row, text in zip(quality_rules.document_statistics(docs).collect(), docs.select("text").collect(), strict=True):
         words = re.findall(r"[^ \t-\r]+", text[0] or "")
