@@ -77,6 +77,19 @@ def test_repeated_passages(docs, empty):
     assert repeated_passages.repeated_passages(empty).count() == 0
 
 
+def test_passages_have_true_ends_and_may_be_edited(spark):
+    """Copies of exactly 50 words, and of 60 with one changed in the middle; one shared sentence joins nothing."""
+    exact, edited, sentence = prose(50), prose(60).split(), prose(25)
+    changed = " ".join([*edited[:30], "changed", *edited[31:]])
+    texts = [f"{prose(70)} before{i} {t} after{i} {prose(70)}"
+             for i, t in enumerate((exact, exact, " ".join(edited), changed, sentence, sentence))]
+    rows = repeated_passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {r["id"]: [(p["end"] - p["begin"], p["keep"]) for p in r["passages"]] for r in rows}
+    assert found == {0: [(50, True)], 1: [(50, False)], 2: [(60, True)], 3: [(60, False)], 4: [], 5: []}
+    group = {r["id"]: r["group"] for r in rows}
+    assert group[0] == group[1] and group[2] == group[3] and len(set(group.values())) == 4
+
+
 def test_contamination(spark, docs, empty):
     items = spark.createDataFrame([(1, ITEM), (1, ITEM), (2, "one"), (3, None), (None, ITEM), (4, "")],
                                   "item_id long, text string")
