@@ -11,6 +11,8 @@ from boxlake.operators import coco
 from boxlake.operators import diagnostics as D
 from boxlake.operators import matching as M
 from boxlake.operators.prepare import attach_scene_attributes
+from boxlake.session import work_folder
+from boxlake.sources.coco_json import read_coco_results, write_coco_results
 from boxlake.sources.tables import read_table
 
 SPLIT = "valid"
@@ -42,6 +44,27 @@ def read_predictions(spark: SparkSession, root: str) -> DataFrame:
                       F.coalesce("n_rejected", F.lit(0).cast("long")).alias("n_rejected"))
 
 
+def export_coco_results(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write each model's usable predictions as one JSON array under ``out``, and return them as read back.
+
+    Usable are those that the COCO evaluation accepts: with a score and a box of
+    some size, on a valid image. ``{out}/report`` holds the numbers written and rejected per model.
+    """
+    out = out or work_folder(spark, "coco-results")
+    preds = _t(spark, root, "predictions")
+    images = _t(spark, root, "images").where(F.col("split") == SPLIT).select(F.col("id").alias("image_id")).distinct()
+    usable = preds.where(F.col("score").isNotNull() & (F.get("bbox", 2) > 0) & (F.get("bbox", 3) > 0)).join(
+        images, "image_id", "left_semi")
+    report = (preds.groupBy("model").agg(F.count(F.lit(1)).alias("n"))
+              .join(usable.groupBy("model").agg(F.count(F.lit(1)).alias("n_written")), "model", "left").na.fill(0)
+              .select("model", "n_written", (F.col("n") - F.col("n_written")).alias("n_rejected")))
+    counts = report.collect()  # one row per model
+    models = [r["model"] for r in counts]
+    write_coco_results(usable, out, models, ["pred_pos"])
+    spark.createDataFrame(counts, report.schema).write.mode("overwrite").json(f"{out}/report")
+    return read_coco_results(spark, out, models)
+
+
 def pairwise_iou(spark: SparkSession, root: str) -> DataFrame:
     return M.pairwise_iou(_gt(spark, root), _preds(spark, root, need_score=False))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from boxlake.operators import prepare as PP
 from boxlake.session import work_folder
 from boxlake.sources import files as FS
+from boxlake.sources.coco_json import read_coco_records, write_coco_documents
 from boxlake.sources.tables import read_table
 
 
@@ -81,17 +82,33 @@ def convert_frames_to_coco(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_conversion(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Convert every split's frame labels to a COCO dataset under ``out`` and return the audit."""
+    """Convert every split's frame labels to a COCO dataset under ``out`` and return the audit.
+
+    The dataset is written as Parquet tables and as one COCO document per split in ``{out}/documents``.
+    """
     t = _reader(spark, root)
     frames, files, cats = t("frames"), t("image_files"), t("categories")
     images = PP.converted_images(frames, files)
     ann = PP.convert_frames_to_coco(frames, files, cats).withColumn(
         "segmentation", F.array().cast("array<array<double>>"))
-    FS.write_coco(images, ann, PP.evaluation_categories(cats).select(
-        F.col("category_id").alias("id"), F.col("_cname").alias("name")), out)
+    classes = PP.evaluation_categories(cats).select(F.col("category_id").alias("id"), F.col("_cname").alias("name"))
+    FS.write_coco(images, ann, classes, out)
+    write_coco_documents(images, ann.withColumn("gt_pos", F.col("id")), classes, f"{out}/documents")
     return PP.conversion_audit(frames, files, cats)
 
 
+def export_coco_documents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write each split as one COCO document under ``out``, and return the records read back from them.
+
+    ``{out}/report`` holds the numbers of records written and left out per split.
+    """
+    out = out or work_folder(spark, "coco-documents")
+    t = _reader(spark, root)
+    report = write_coco_documents(t("images"), t("annotations"), t("categories"), out)
+    report.write.mode("overwrite").json(f"{out}/report")
+    return read_coco_records(spark, out, [r["split"] for r in report.collect()])
+
+
 def conversion_audit(spark: SparkSession, root: str) -> DataFrame:
     t = _reader(spark, root)
     return PP.conversion_audit(t("frames"), t("image_files"), t("categories"))

@@ -12,9 +12,12 @@ from boxlake.operators import outcomes as O
 from boxlake.operators import review as R
 from boxlake.session import work_folder
 from boxlake.sources import files as FS
+from boxlake.sources.coco_json import read_coco_results, write_coco_results
 from boxlake.sources.tables import read_table
 
 REVIEW_MODEL = "transformer_m640"
+#: Order of results in a written file: by image, the best first.
+RESULT_ORDER = ["image_id", "rank", "category_id", "bbox"]
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -44,7 +47,7 @@ def score_image_folder(spark: SparkSession, root: str, folder: str = "/coco/test
     split = folder.strip("/").split("/")[-1]
     results = I.normalize_detections(raw, _t(spark, root, "images"), _t(spark, root, "class_map"), split=split)
     if out:
-        FS.write_predictions(results, out)
+        write_coco_results(results.withColumn("rank", -F.col("score")), out, [model], RESULT_ORDER)
     return results
 
 
@@ -101,9 +104,10 @@ def review_samples(spark: SparkSession, root: str, model: str = REVIEW_MODEL, n:
 
 
 def run_scoring(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write each model's normalised results and return the run summary."""
+    """Write each model's normalised results as one JSON array, and return the run summary of what was written."""
     out = out or work_folder(spark, "results")
-    results = normalize_detector_output(spark, root)
-    FS.write_predictions(results, out)
-    return I.prediction_summary(spark.read.json(out), FS.list_images(_t(spark, root, "image_files")),
+    models = [r["model"] for r in _t(spark, root, "detections").select("model").distinct().collect()]
+    write_coco_results(normalize_detector_output(spark, root).withColumn("rank", -F.col("score")), out, models,
+                       RESULT_ORDER)
+    return I.prediction_summary(read_coco_results(spark, out, models), FS.list_images(_t(spark, root, "image_files")),
                                 _t(spark, root, "detections"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from boxlake.operators.prepare import COCO_PATH, IMAGE_EXTENSIONS, stored_files
 from boxlake.session import boxlake_session, ship_package
+from boxlake.sources.json_documents import full_path, open_store
 
 
 def scan_image_dir(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
@@ -40,13 +41,8 @@ def list_images(files: DataFrame, extensions=IMAGE_EXTENSIONS) -> DataFrame:
 
 def _copy_partition(dest: str):
     def run(batches):
-        from pyarrow import fs as pafs
-        if dest.startswith("file:"):
-            filesystem, root = pafs.LocalFileSystem(), "/" + dest[len("file:"):].lstrip("/")
-        elif "://" in dest:
-            filesystem, root = pafs.FileSystem.from_uri(dest)
-        else:
-            filesystem, root = pafs.LocalFileSystem(), dest
+        from pyarrow.fs import FileType
+        filesystem, root = open_store(dest)
         filesystem.create_dir(root, recursive=True)
         for pdf in batches:
             status = []
@@ -56,7 +52,7 @@ def _copy_partition(dest: str):
                     continue
                 target = f"{root.rstrip('/')}/{name}"
                 info = filesystem.get_file_info(target)
-                if info.type == pafs.FileType.File and info.size == length:
+                if info.type == FileType.File and info.size == length:
                     status.append("copied")
                     continue
                 with filesystem.open_output_stream(target) as out:
@@ -80,7 +76,7 @@ def copy_selected_images(images: DataFrame, image_files: DataFrame, dest: str, s
     manifest = manifest.join(image_files.select("path", "length", "content"), "path", "left").select(
         "file_name", "content", "length")
     ship_package(boxlake_session(images))
-    copied = manifest.mapInPandas(_copy_partition(dest), "file_name string, status string")
+    copied = manifest.mapInPandas(_copy_partition(full_path(images.sparkSession, dest)), "file_name string, status string")
     counts = copied.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
     statuses = images.sparkSession.createDataFrame([("copied",), ("missing",)], "status string")
     return statuses.join(counts, "status", "left").select("status", F.coalesce("n", F.lit(0).cast("long")).alias("n"))
@@ -98,32 +94,6 @@ def write_coco(images: DataFrame, annotations: DataFrame, categories: DataFrame,
     return out
 
 
-def write_coco_json(images: DataFrame, annotations: DataFrame, categories: DataFrame, root: str) -> str:
-    """Write each split as COCO JSON Lines records tagged by kind, for interchange with COCO tools.
-
-    Each split folder holds the images, annotations and categories records
-    (one JSON object per line with a ``kind`` field), written in parallel.
-    """
-    cats = categories.select(F.lit("category").alias("kind"), F.to_json(F.struct("*")).alias("record"))
-    img = images.select("split", F.lit("image").alias("kind"), F.to_json(F.struct(
-        "id", "file_name", "width", "height")).alias("record"))
-    ann = annotations.select("split", F.lit("annotation").alias("kind"), F.to_json(F.struct(
-        *[c for c in annotations.columns if c != "split"])).alias("record"))
-    splits = images.select("split").union(annotations.select("split")).distinct()
-    rows = img.unionByName(ann).unionByName(splits.crossJoin(F.broadcast(cats)))
-    rows.select("split", F.to_json(F.struct("kind", F.col("record"))).alias("value")) \
-        .write.mode("overwrite").partitionBy("split").text(root)
-    return root
-
-
-def write_predictions(preds: DataFrame, path: str) -> str:
-    """Write COCO result records (image_id, category_id, bbox, score) as JSON Lines per model."""
-    cols = ["image_id", "category_id", "bbox", "score"]
-    by = ["model"] if "model" in preds.columns else []
-    preds.select(*by, *cols).write.mode("overwrite").partitionBy(*by).json(path)
-    return path
-
-
 def write_metrics(tables: dict[str, DataFrame], root: str, run: dict[str, str] | None = None) -> dict[str, str]:
     """Write metric tables as JSON with run metadata columns (model name, score cut, time...)."""
     out = {}
