@@ -10,6 +10,7 @@ from boxlake.functions.ordering import row_numbers
 from boxlake.operators import coco
 from boxlake.operators import diagnostics as D
 from boxlake.operators import matching as M
+from boxlake.operators import misses
 from boxlake.operators.prepare import attach_scene_attributes
 from boxlake.session import work_folder
 from boxlake.sources.coco_json import read_coco_results, write_coco_results
@@ -93,6 +94,16 @@ def hard_images(spark: SparkSession, root: str, min_fn: int = 10) -> DataFrame:
     return D.hard_images(image_error_counts(spark, root), _t(spark, root, "images"), SPLIT, min_fn)
 
 
+def diagnose_misses(spark: SparkSession, root: str, min_score: float = 0.25, out: str | None = None) -> DataFrame:
+    """The likely cause of every object each model misses; with ``out``, counts by class, size and scene go there."""
+    scenes = attach_scene_attributes(_t(spark, root, "images"), _t(spark, root, "frames"), SPLIT)
+    found = misses.diagnose_misses(_gt(spark, root), _preds(spark, root), _preds(spark, root, positive=True),
+                                   M.model_list(_t(spark, root, "predictions")), scenes, min_score)
+    if out:
+        misses.miss_counts(found).write.mode("overwrite").json(out)
+    return found
+
+
 def _valid_ids(spark, root) -> DataFrame:
     return _t(spark, root, "images").where(F.col("split") == SPLIT).select(F.col("id").alias("image_id")).distinct()
 

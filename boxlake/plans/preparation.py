@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import json
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxlake.operators import label_files as LF
+from boxlake.operators import leakage, repair
 from boxlake.operators import prepare as PP
 from boxlake.session import work_folder
 from boxlake.sources import files as FS
@@ -109,6 +114,56 @@ def export_coco_documents(spark: SparkSession, root: str, out: str | None = None
     return read_coco_records(spark, out, [r["split"] for r in report.collect()])
 
 
+def repair_coco_dataset(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Clip boxes and drop records that can't be trained on; one row per record with its reason, null where kept.
+
+    With ``out``, the clean dataset is written there, rejected records unchanged
+    to ``{out}/quarantine`` and their numbers per split and reason to ``{out}/report``.
+    """
+    t = _reader(spark, root)
+    judged = repair.judge_annotations(t("annotations"), t("images"))
+    if out:
+        judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
+        FS.write_coco(t("images"), repair.repaired(judged), t("categories"), out)
+        judged.where(F.col("reason").isNotNull()).drop("clipped").write.mode("overwrite").parquet(f"{out}/quarantine")
+        judged.groupBy("split", F.coalesce("reason", F.lit("kept")).alias("reason")).agg(
+            F.count(F.lit(1)).alias("n")).write.mode("overwrite").json(f"{out}/report")
+    box = F.when(F.col("reason").isNull(), F.col("clipped"))
+    return judged.select("split", "gt_pos", "reason", box.alias("bbox"), (F.get(box, 2) * F.get(box, 3)).alias("area"))
+
+
+def convert_frames_to_label_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Frame labels as relative boxes of the one-stage detector's classes, one row per box.
+
+    With ``out``, each frame's boxes are written to ``{out}/labels/{split}/{frame}.txt``,
+    the classes and folders to ``{out}/dataset.yaml`` and the numbers dropped to ``{out}/report``.
+    """
+    t = _reader(spark, root)
+    frames = LF.latest_frames(t("frames"), t("image_files"))
+    labels = LF.relative_labels(frames, t("class_map"))
+    if out:
+        texts = LF.label_texts(frames, labels)
+        FS.write_texts(texts.select(F.concat(F.lit("labels/"), "split", F.lit("/"), "file", F.lit(".txt")).alias("file"),
+                                    "text"), out)
+        names = t("class_map").groupBy("model_class_id").agg(F.min("model_class_name")).orderBy("model_class_id").collect()
+        splits = [r[0] for r in t("frames").select("split").distinct().orderBy("split").collect()]
+        lines = [*[f"{s}: images/{s}" for s in splits], "names:", *[f"  {i}: {json.dumps(name)}" for i, name in names]]
+        FS.write_texts(spark.createDataFrame([("dataset.yaml", "\n".join(lines) + "\n")], "file string, text string"), out)
+        LF.conversion_report(frames, labels).write.mode("overwrite").json(f"{out}/report")
+    return labels.where(F.col("outcome") == "kept").select("split", "name", "label_pos", "class_id", "cx", "cy", "w", "h")
+
+
+def audit_split_leakage(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Evaluation images found in each training set, by name or content; with ``out``, the images are written there."""
+    t = _reader(spark, root)
+    sets = leakage.image_sets(t("frames"), t("images"))
+    leaked = leakage.leaked_images(sets, leakage.content_prints(t("image_files")))
+    if out:
+        leaked.write.mode("overwrite").parquet(out)
+        leaked = spark.read.parquet(out)
+    return leakage.leakage_counts(sets, leaked)
+
+
 def conversion_audit(spark: SparkSession, root: str) -> DataFrame:
     t = _reader(spark, root)
     return PP.conversion_audit(t("frames"), t("image_files"), t("categories"))

@@ -165,3 +165,57 @@ m AS (SELECT CASE WHEN f.file_name IS NULL THEN 'missing' ELSE 'copied' END AS s
 SELECT s.status, count(m.status) AS n FROM (SELECT unnest(['copied', 'missing']) AS status) s
 LEFT JOIN m USING (status) GROUP BY s.status
 """
+
+ANNOTATION_REPAIRS = """
+WITH a AS (
+    SELECT an.*, im.width, row_number() OVER (PARTITION BY an.split, an.id, image_id, category_id, bbox, area, iscrowd,
+                                              segmentation ORDER BY gt_pos) AS turn,
+           greatest(bbox[1], 0) AS x, greatest(bbox[2], 0) AS y,
+           least(bbox[1] + bbox[3], im.width) - greatest(bbox[1], 0) AS w,
+           least(bbox[2] + bbox[4], im.height) - greatest(bbox[2], 0) AS h
+    FROM annotations an LEFT JOIN images im ON im.split = an.split AND im.id = an.image_id),
+r AS (SELECT *, CASE WHEN width IS NULL THEN 'orphan' WHEN bbox IS NULL THEN 'no_box'
+                     WHEN category_id NOT BETWEEN 1 AND 10 THEN 'unknown_class'
+                     WHEN NOT (w > 0 AND h > 0) THEN 'empty_box' WHEN turn > 1 THEN 'repeat' END AS reason FROM a)
+SELECT split, gt_pos, reason, CASE WHEN reason IS NULL THEN [x, y, w, h] END AS bbox,
+       CASE WHEN reason IS NULL THEN w * h END AS area
+FROM r
+"""
+
+RELATIVE_LABELS = """
+WITH stored AS (SELECT DISTINCT regexp_extract(path, '/frames/images/([^/]+)/([^/]+)$', 1) AS split,
+                       regexp_extract(path, '/frames/images/([^/]+)/([^/]+)$', 2) AS name FROM image_files),
+f AS (SELECT DISTINCT ON (split, name) split, name, labels FROM frames SEMI JOIN stored USING (split, name)
+      ORDER BY split, name, frame_pos DESC),
+l AS (SELECT split, name, unnest(labels) AS l, generate_subscripts(labels, 1) - 1 AS label_pos FROM f),
+c AS (SELECT split, name, label_pos, CASE WHEN l.category <> 'traffic light' THEN l.category
+             WHEN l.attributes.trafficLightColor IN ('green', 'red', 'yellow') THEN 'tl_' || l.attributes.trafficLightColor
+             ELSE 'tl_none' END AS class_name,
+             greatest(0, least(1280, l.box2d.x1)) AS x1, greatest(0, least(1280, l.box2d.x2)) AS x2,
+             greatest(0, least(720, l.box2d.y1)) AS y1, greatest(0, least(720, l.box2d.y2)) AS y2
+      FROM l WHERE l.box2d IS NOT NULL AND l.category IS NOT NULL),
+m AS (SELECT model_class_name AS class_name, min(model_class_id) AS class_id FROM class_map GROUP BY ALL)
+SELECT split, name, CAST(label_pos AS INTEGER) AS label_pos, class_id, (x1 + x2) / 2 / 1280 AS cx, (y1 + y2) / 2 / 720 AS cy,
+       (x2 - x1) / 1280 AS w, (y2 - y1) / 720 AS h
+FROM c JOIN m USING (class_name) WHERE x2 > x1 AND y2 > y1
+"""
+
+LEAKED_IMAGE_COUNTS = """
+WITH sets AS (SELECT DISTINCT 'frames/' || split AS s, name FROM frames
+              UNION SELECT 'coco/' || split, file_name FROM images),
+files AS (SELECT s, name, content FROM image_files JOIN sets
+          ON path LIKE '%/' || CASE WHEN s LIKE 'frames/%' THEN 'frames/images/' || s[8:] ELSE s END || '/' || name
+          WHERE octet_length(content) > 0 AND regexp_extract(path, '[^/]+$') = name),
+pairs AS (SELECT t.train_set, e.eval_set FROM (SELECT unnest(['frames/train', 'coco/train']) AS train_set) t,
+          (SELECT unnest(['frames/val', 'coco/valid', 'coco/test']) AS eval_set) e),
+named AS (SELECT DISTINCT train_set, eval_set, e.name FROM pairs JOIN sets e ON e.s = eval_set
+          JOIN sets t ON t.s = train_set AND t.name = e.name),
+alike AS (SELECT DISTINCT train_set, eval_set, e.name FROM pairs JOIN files e ON e.s = eval_set
+          JOIN files t ON t.s = train_set AND t.content = e.content),
+n AS (SELECT train_set, eval_set, (SELECT count(*) FROM sets WHERE s = eval_set) AS n_images,
+             (SELECT count(*) FROM named x WHERE (x.train_set, x.eval_set) = (p.train_set, p.eval_set)) AS same_name,
+             (SELECT count(*) FROM alike x WHERE (x.train_set, x.eval_set) = (p.train_set, p.eval_set)) AS same_content,
+             (SELECT count(*) FROM (FROM named UNION FROM alike) x
+              WHERE (x.train_set, x.eval_set) = (p.train_set, p.eval_set)) AS leaked FROM pairs p)
+SELECT *, CASE WHEN n_images > 0 THEN leaked / n_images ELSE 0.0 END AS share FROM n
+"""

@@ -82,6 +82,42 @@ def copy_selected_images(images: DataFrame, image_files: DataFrame, dest: str, s
     return statuses.join(counts, "status", "left").select("status", F.coalesce("n", F.lit(0).cast("long")).alias("n"))
 
 
+def _write_texts(root: str):
+    def run(batches):
+        store, base = open_store(root)
+        made = set()
+        for pdf in batches:
+            changed = []
+            for name, text in zip(pdf["file"], pdf["text"], strict=True):
+                data, target = text.encode(), f"{base.rstrip('/')}/{name}"
+                folder = target.rsplit("/", 1)[0]
+                if folder not in made:
+                    store.create_dir(folder, recursive=True)
+                    made.add(folder)
+                info = store.get_file_info(target)
+                same = info.is_file and info.size == len(data)
+                if same:
+                    with store.open_input_stream(target) as old:
+                        same = old.read() == data
+                if not same:
+                    with store.open_output_stream(target) as out:
+                        out.write(data)
+                changed.append(not same)
+            yield pd.DataFrame({"changed": changed})
+    return run
+
+
+def write_texts(texts: DataFrame, root: str) -> int:
+    """Write each row's ``text`` to ``{root}/{file}`` and return how many files changed.
+
+    Tasks write their own files, however many there are. A file that already
+    holds its text is left alone, so that a repeated or restarted run is harmless.
+    """
+    ship_package(texts.sparkSession)
+    done = texts.select("file", "text").mapInPandas(_write_texts(full_path(texts.sparkSession, root)), "changed boolean")
+    return done.agg(F.count_if("changed")).first()[0]
+
+
 def write_coco(images: DataFrame, annotations: DataFrame, categories: DataFrame, root: str) -> dict[str, str]:
     """Write a COCO dataset as Parquet tables partitioned by split (categories shared)."""
     out = {}

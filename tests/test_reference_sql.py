@@ -34,6 +34,9 @@ CASES = {
     "list_images": (preparation.list_images, preparation_sql.IMAGE_FILE_LISTING),
     "convert_frames_to_coco": (preparation.convert_frames_to_coco, preparation_sql.CONVERTED_ANNOTATIONS),
     "conversion_audit": (preparation.conversion_audit, preparation_sql.CONVERSION_COUNTS),
+    "repair_coco_dataset": (preparation.repair_coco_dataset, preparation_sql.ANNOTATION_REPAIRS),
+    "convert_frames_to_label_files": (preparation.convert_frames_to_label_files, preparation_sql.RELATIVE_LABELS),
+    "audit_split_leakage": (preparation.audit_split_leakage, preparation_sql.LEAKED_IMAGE_COUNTS),
     "upsert_frame_labels": (preparation.upsert_frame_labels, preparation_sql.LATEST_FRAME_VERSIONS),
     "copy_selected_images": (preparation.copy_selected_images, preparation_sql.COPY_STATUS_COUNTS),
     "read_predictions": (evaluation.read_predictions, evaluation_sql.VALID_PREDICTIONS_NUMBERED),
