@@ -1,10 +1,10 @@
 """Pairing predictions with ground truth: IoU pairs, greedy one-to-one matching and outcomes.
 
-Boxes only ever pair within one image, so every comparison is an equi-join
-on the image id. Images are heavily skewed (one image can hold a large share
-of all predictions), so the join salts hot images: their predictions are
-spread over several salt values and their (few) ground-truth boxes are
-replicated to each. Greedy matching is sequential within an image; it runs
+Boxes only ever pair within one image and where they touch, so every comparison
+is an equi-join on the image id and a cell of a grid over the image. Images are
+heavily skewed (one image can hold a large share of all predictions), so the join
+salts hot images: their predictions are spread over several salt values and their
+(few) ground-truth boxes are replicated to each. Greedy matching is sequential within an image; it runs
 as a fold inside the JVM over a per-image candidate list whose size is
 bounded by the square of the image's ground-truth count (see
 ``greedy_match``), never by its prediction count.
@@ -66,29 +66,53 @@ def iou_expr(crowd: Column | None = None) -> Column:
     return F.when(union > 0, inter / union).otherwise(F.lit(0.0))
 
 
-def salted_image_join(preds: DataFrame, gt: DataFrame, hot_rows: int = 200_000, max_salts: int = 1024) -> DataFrame:
-    """Inner join of predictions and GT on image_id, splitting images with many predictions.
+# Cells of the grid that boxes are indexed by: width, height, columns and rows. Edge cells also hold what lies beyond.
+CELLS = (320, 360, 4, 2)
 
-    An image with more than ``hot_rows`` predictions gets ``ceil(n / hot_rows)``
-    salt values: its predictions are spread over them by a hash of their key
-    and its GT rows are replicated once per salt. The hot-image table holds at
-    most (rows / hot_rows) entries, so it is broadcast; other images join as usual.
+
+def _cell_range(at: Column, size: Column, cell: int, most: int) -> tuple[Column, Column]:
+    """First and last cell of a span along one axis."""
+    first, last = (F.greatest(F.lit(0.0), F.least(F.lit(most - 1.0), F.floor(v / cell).cast("double"))).cast("int")
+                   for v in (at, at + size))
+    return first, last
+
+
+def _in_cells(boxes: DataFrame, prefix: str) -> DataFrame:
+    """One row per grid cell that a box touches, with its first column and row; empty boxes overlap nothing and go."""
+    x, y, w, h = (F.col(f"{prefix}{c}") for c in "xywh")
+    width, height, columns, rows = CELLS
+    left, right = _cell_range(x, w, width, columns)
+    top, bottom = _cell_range(y, h, height, rows)
+    cells = F.flatten(F.transform(F.sequence(top, bottom), lambda r: F.transform(
+        F.sequence(left, right), lambda c: r * columns + c)))
+    return boxes.where((w > 0) & (h > 0)).select("*", left.alias(f"_{prefix}left"), top.alias(f"_{prefix}top"),
+                                                 F.explode(cells).alias("_cell"))
+
+
+def overlapping_pairs(preds: DataFrame, gt: DataFrame, hot_rows: int = 200_000, max_salts: int = 1024) -> DataFrame:
+    """Pairs of a prediction and a GT box of one image that touch, found through a grid over the image.
+
+    Only boxes in a shared cell meet, and a pair is made in the first cell that
+    both touch. In an image with more than ``hot_rows`` predictions, these are
+    spread over ``ceil(n / hot_rows)`` salt values by a hash of their key, and
+    its GT rows are repeated for each. The table of such images has at most
+    (rows / hot_rows) entries, so it is broadcast.
     """
-    counts = preds.groupBy("image_id").agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.where(F.col("_n") > hot_rows).select(
-        "image_id", F.least(F.lit(max_salts), F.ceil(F.col("_n") / F.lit(hot_rows))).cast("int").alias("_salts"))
-    hot = F.broadcast(hot)
-    p = preds.join(hot, "image_id", "left").withColumn(
-        "_salt", F.when(F.col("_salts").isNull(), F.lit(0))
-        .otherwise(F.pmod(F.xxhash64("model", "pred_pos"), F.col("_salts"))).cast("int")).drop("_salts")
-    g = gt.join(hot, "image_id", "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))).drop("_salts")
-    return p.join(g, ["image_id", "_salt"]).drop("_salt")
+    hot = F.broadcast(preds.groupBy("image_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows).select(
+        "image_id", F.least(F.lit(max_salts), F.ceil(F.col("_n") / hot_rows)).cast("int").alias("_salts")))
+    salts = F.coalesce(F.col("_salts"), F.lit(1))
+    p = _in_cells(preds.join(hot, "image_id", "left").withColumn(
+        "_salt", F.when(salts > 1, F.pmod(F.xxhash64("model", "pred_pos"), salts)).otherwise(0).cast("int")), "p").drop("_salts")
+    g = _in_cells(gt.join(hot, "image_id", "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))), "g").drop("_salts")
+    first = F.greatest("_ptop", "_gtop") * CELLS[2] + F.greatest("_pleft", "_gleft")
+    return p.join(g, ["image_id", "_cell", "_salt"]).where(F.col("_cell") == first).drop(
+        "_cell", "_salt", "_pleft", "_ptop", "_gleft", "_gtop")
 
 
 def pairwise_iou(gt: DataFrame, preds: DataFrame, hot_rows: int = 200_000) -> DataFrame:
     """Every (model, GT, prediction) pair of one image with IoU > 0, class ignored."""
-    pairs = salted_image_join(preds, gt, hot_rows).withColumn("iou", iou_expr())
+    pairs = overlapping_pairs(preds, gt, hot_rows).withColumn("iou", iou_expr())
     return pairs.where(F.col("iou") > 0).select("model", "image_id", "gt_pos", "pred_pos", "iou")
 
 
@@ -102,7 +126,7 @@ def _visit_order(order: str) -> list[Column]:
 
 def candidate_pairs(gt: DataFrame, preds: DataFrame, min_iou: float, hot_rows: int = 200_000) -> DataFrame:
     """(prediction, GT) pairs of one image with IoU >= ``min_iou``, with both classes and the score."""
-    pairs = salted_image_join(preds, gt, hot_rows).withColumn("iou", iou_expr())
+    pairs = overlapping_pairs(preds, gt, hot_rows).withColumn("iou", iou_expr())
     return pairs.where(F.col("iou") >= min_iou).select(
         "model", "image_id", "gt_pos", "pred_pos", "iou", "score", "pred_category", "gt_category")
 
