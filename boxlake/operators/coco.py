@@ -161,11 +161,6 @@ def _area_flags(area_col: str) -> list:
     return [((F.col(area_col) >= lo) & (F.col(area_col) <= hi)) for lo, hi in AREA_BOUNDS]
 
 
-def _bit(k):
-    """The mask 2^k of bit k (k below 63), as a long column."""
-    return F.pow(F.lit(2.0), k).cast("long")
-
-
 def gt_counts(gt: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Non-ignored GT per (group, class, area range): neither crowd nor out of the range."""
     flags = _area_flags("gt_area")
@@ -176,19 +171,22 @@ def gt_counts(gt: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
         F.count_if("a.counted").alias("npig"))
 
 
-def accumulate(dets: DataFrame, npig: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+def accumulate(dets: DataFrame, npig: DataFrame, group_cols: Sequence[str], areas: Sequence[int] = range(N_AREA),
+               caps: Sequence[int] = MAX_DETS, levels: Sequence[int] = range(N_IOU)) -> DataFrame:
     """Interpolated precision and final recall per (group, class, IoU level, area, cap, point).
 
     ``dets`` come from ``match_detections`` (plus any slice columns in
     ``group_cols``); ``npig`` from ``gt_counts`` with the same group columns
     (crossed with the models). Rows exist for every (group, class) with GT;
-    precision and recall are null where the range holds no counted GT.
+    precision and recall are null where the range holds no counted GT. Only the
+    area ranges, detection caps and IoU levels asked for are accumulated.
     """
+    npig = npig.where(F.col("area_index").isin(list(areas)))
     g = [*group_cols, "category_id"]
     inrange = _area_flags("parea")
     ind = {}
-    for a in range(N_AREA):
-        for c in MAX_DETS:
+    for a in areas:
+        for c in caps:
             ind[f"in_{a}_{c}"] = (inrange[a] & (F.col("rank") <= c)).cast("long")
     d = dets.withColumns(ind).withColumn("_neg_score", -F.col("score"))
     order = ["_neg_score", "image_id", "rank"]
@@ -196,27 +194,27 @@ def accumulate(dets: DataFrame, npig: DataFrame, group_cols: Sequence[str]) -> D
     # In-range predictions before each row (needed only at matched rows).
     d = running_sums(d, g, order, list(ind), prefix="b_").where(matched_any)
     # One row per matched prediction and (area, level) at which it is matched.
-    k = F.explode(F.filter(F.sequence(F.lit(0), F.lit(N_AREA * N_IOU - 1)), lambda k: F.col("tp_bits").bitwiseOR(
-        F.col("ig_bits")).bitwiseAND(_bit(k)) != 0)).alias("k")
+    bits = F.array(*[F.lit(a * N_IOU + i) for a in areas for i in levels])
+    k = F.explode(F.filter(bits, lambda k: F.getbit(F.col("tp_bits").bitwiseOR(F.col("ig_bits")), k) == 1)).alias("k")
     m = d.select(*g, *order, "parea", "tp_bits", *[f"b_{n}" for n in ind], k)
     m = m.withColumns({"iou_index": (F.col("k") % N_IOU).cast("int"), "area_index": (F.col("k") / N_IOU).cast("int")})
-    is_tp = F.col("tp_bits").bitwiseAND(_bit(F.col("k"))) != 0
+    is_tp = F.getbit("tp_bits", F.col("k")) == 1
     in_a = F.element_at(F.array(*[f.cast("long") for f in inrange]), F.col("area_index") + 1) == 1
     cols = {}
-    for c in MAX_DETS:
+    for c in caps:
         cols[f"tp_{c}"] = (is_tp & (F.col("rank") <= c)).cast("long")
         cols[f"mi_{c}"] = (in_a & (F.col("rank") <= c)).cast("long")
-        cols[f"a_{c}"] = F.element_at(F.array(*[F.col(f"b_in_{a}_{c}") for a in range(N_AREA)]),
+        cols[f"a_{c}"] = F.element_at(F.array(*[F.col(f"b_in_{a}_{c}") if a in areas else F.lit(None) for a in range(N_AREA)]),
                                       F.col("area_index") + 1)
     # Only matched predictions remain (bounded by the GT count); cache them for the second pass.
     m = m.withColumns(cols).persist(StorageLevel.MEMORY_AND_DISK)
     m = running_sums(m, [*g, "iou_index", "area_index"], order,
-                     [f"tp_{c}" for c in MAX_DETS] + [f"mi_{c}" for c in MAX_DETS], prefix="b_")
+                     [f"tp_{c}" for c in caps] + [f"mi_{c}" for c in caps], prefix="b_")
     # True positives per cap: precision and recall at the step they create.
     tp_rows = m.select(*g, "iou_index", "area_index", F.explode(F.array(*[
         F.struct(F.lit(c).alias("max_dets"), F.col(f"tp_{c}").alias("is_tp"),
                  (F.col(f"b_tp_{c}") + 1).alias("tp"), (F.col(f"a_{c}") - F.col(f"b_mi_{c}")).alias("fp"))
-        for c in MAX_DETS])).alias("s")).where(F.col("s.is_tp") == 1)
+        for c in caps])).alias("s")).where(F.col("s.is_tp") == 1)
     tp_rows = tp_rows.select(*g, "iou_index", "area_index", "s.max_dets", "s.tp", "s.fp")
     tp_rows = tp_rows.join(npig, [*g, "area_index"])
     tp_rows = tp_rows.withColumns({
@@ -234,8 +232,8 @@ def accumulate(dets: DataFrame, npig: DataFrame, group_cols: Sequence[str]) -> D
     has_gt = npig.groupBy(*g).agg(F.max("npig").alias("_any"))
     grid = npig.join(has_gt.select(*g), g).select(
         *g, "area_index", "npig",
-        F.explode(F.sequence(F.lit(0), F.lit(N_IOU - 1))).alias("iou_index"))
-    grid = grid.select("*", F.explode(F.array(*[F.lit(c) for c in MAX_DETS])).alias("max_dets"))
+        F.explode(F.array(*[F.lit(i) for i in levels])).alias("iou_index"))
+    grid = grid.select("*", F.explode(F.array(*[F.lit(c) for c in caps])).alias("max_dets"))
     grid = grid.select("*", F.explode(F.sequence(F.lit(0), F.lit(N_POINTS - 1))).alias("point"))
     out = grid.join(best, [*keys, "point"], "left").join(final, keys, "left")
     w = Window.partitionBy(*keys).orderBy(F.col("point").desc()).rowsBetween(Window.unboundedPreceding, 0)
@@ -282,22 +280,24 @@ def summary_metrics(per_class: DataFrame, group_cols: Sequence[str]) -> DataFram
 
 
 def evaluate(gt: DataFrame, preds: DataFrame, slices: DataFrame | None = None,
-             slice_cols: Sequence[str] = ()) -> tuple[DataFrame, list[str]]:
+             slice_cols: Sequence[str] = (), models: DataFrame | None = None, areas: Sequence[int] = range(N_AREA),
+             caps: Sequence[int] = MAX_DETS, levels: Sequence[int] = range(N_IOU)) -> tuple[DataFrame, list[str]]:
     """Precision table of the COCO evaluation, optionally per slice of images.
 
     ``slices`` maps image_id to slice columns (one row per image and slice);
-    every image of a slice counts, with or without boxes.
+    every image of a slice counts, with or without boxes. ``models`` lists the
+    models that get a result, with or without predictions (default: those of ``preds``).
     """
     # Matched once and cached: the accumulation reads it several times.
     dets = match_detections(gt, preds).persist(StorageLevel.MEMORY_AND_DISK)
-    models = preds.select("model").distinct()
+    models = models if models is not None else preds.select("model").distinct()
     gcols = ["model", *slice_cols]
     gtx = gt
     if slices is not None:
         dets = dets.join(slices, "image_id")
         gtx = gt.join(slices, "image_id")
     npig = gt_counts(gtx, slice_cols).crossJoin(F.broadcast(models))
-    return accumulate(dets, npig, gcols), gcols
+    return accumulate(dets, npig, gcols, areas, caps, levels), gcols
 
 
 def outcome_rows(dets: DataFrame) -> DataFrame:
@@ -312,8 +312,8 @@ def outcome_rows(dets: DataFrame) -> DataFrame:
                        "ig_bits", k)
     a = (F.col("k") / N_IOU).cast("int")
     in_a = F.element_at(F.array(*[f for f in inrange]), a + 1)
-    outcome = (F.when(F.col("tp_bits").bitwiseAND(_bit(F.col("k"))) != 0, "tp")
-               .when(F.col("ig_bits").bitwiseAND(_bit(F.col("k"))) != 0, "ignored")
+    outcome = (F.when(F.getbit("tp_bits", F.col("k")) == 1, "tp")
+               .when(F.getbit("ig_bits", F.col("k")) == 1, "ignored")
                .when(in_a, "fp").otherwise("ignored"))
     return rows.select("model", "image_id", "category_id", "pred_pos", "rank", "score",
                        (F.col("k") % N_IOU).cast("int").alias("iou_index"),

@@ -24,12 +24,12 @@ BACKGROUND = "background"
 
 
 def confusion_matrix(gt: DataFrame, preds: DataFrame, categories: DataFrame, iou: float = 0.5,
-                     order: str = "file") -> DataFrame:
+                     order: str = "file", models: DataFrame | None = None) -> DataFrame:
     """Predicted (rows) by true (columns) class counts with a background class, zero-filled grid."""
     ids = categories.select("id")
     gt = gt.join(ids.withColumnRenamed("id", "gt_category"), "gt_category", "left_semi")
     preds = preds.join(ids.withColumnRenamed("id", "pred_category"), "pred_category", "left_semi")
-    models = model_list(preds)
+    models = models if models is not None else model_list(preds)
     # At most one row per GT box; cached because three outputs read it.
     m = greedy_match(gt, preds, iou, order).persist(StorageLevel.MEMORY_AND_DISK)
     names = F.broadcast(categories.select("id", "name"))
@@ -60,13 +60,15 @@ def _ratio(num, den):
 
 
 def f1_sweep(gt: DataFrame, preds: DataFrame, iou: float = 0.5,
-             thresholds: Sequence[float] = F1_THRESHOLDS) -> DataFrame:
+             thresholds: Sequence[float] = F1_THRESHOLDS, models: DataFrame | None = None) -> DataFrame:
     """Pooled TP/FP/FN, precision, recall and F1 per model at each score threshold."""
     m = greedy_match(gt, preds, iou, "score").join(preds.select("model", "pred_pos", "score"), ["model", "pred_pos"])
     tp = m.groupBy("model").agg(*[F.count_if(F.col("score") >= t).alias(f"tp{i}") for i, t in enumerate(thresholds)])
     kept = preds.groupBy("model").agg(*[F.count_if(F.col("score") >= t).alias(f"k{i}")
                                         for i, t in enumerate(thresholds)])
     n_gt = gt.agg(F.count(F.lit(1)).alias("n_gt"))
+    if models is not None:
+        kept = models.join(kept, "model", "left").na.fill(0)
     wide = kept.join(tp, "model", "left").crossJoin(F.broadcast(n_gt))
     rows = wide.select("model", "n_gt", F.explode(F.array(*[
         F.struct(F.lit(i).alias("i"), F.lit(float(t)).alias("threshold"),
@@ -89,11 +91,11 @@ def best_threshold(sweep: DataFrame) -> DataFrame:
 
 
 def image_error_counts(gt: DataFrame, preds: DataFrame, images: DataFrame, split: str = "valid",
-                       min_score: float = 0.25, iou: float = 0.5) -> DataFrame:
+                       min_score: float = 0.25, iou: float = 0.5, models: DataFrame | None = None) -> DataFrame:
     """Per model and image of the split: GT, kept predictions, hits, false alarms and misses."""
     kept = preds.where(F.col("score") >= min_score)
     m = greedy_match(gt, kept, iou, "score")
-    models = model_list(preds)
+    models = models if models is not None else model_list(preds)
     imgs = images.where(F.col("split") == split).select(F.col("id").alias("image_id")).distinct()
     n_gt = gt.groupBy("image_id").agg(F.count(F.lit(1)).alias("n_gt"))
     n_pred = kept.groupBy("model", "image_id").agg(F.count(F.lit(1)).alias("n_pred"))
@@ -113,12 +115,13 @@ def hard_images(errors: DataFrame, images: DataFrame, split: str = "valid", min_
                        (F.col("fn") / F.col("n_gt")).alias("miss_rate"))
 
 
-def gt_vs_pred_counts(gt: DataFrame, preds: DataFrame, categories: DataFrame) -> DataFrame:
+def gt_vs_pred_counts(gt: DataFrame, preds: DataFrame, categories: DataFrame, models: DataFrame | None = None
+                      ) -> DataFrame:
     """GT and predicted boxes per model and class with GT, ordered by GT count."""
     n_gt = gt.groupBy(F.col("gt_category").alias("category_id")).agg(F.count(F.lit(1)).alias("n_gt"))
     n_pred = preds.groupBy("model", F.col("pred_category").alias("category_id")).agg(
         F.count(F.lit(1)).alias("n_pred"))
-    models = model_list(preds)
+    models = models if models is not None else model_list(preds)
     out = (n_gt.crossJoin(F.broadcast(models)).join(n_pred, ["model", "category_id"], "left")
            .join(F.broadcast(categories.select(F.col("id").alias("category_id"), "name")), "category_id", "left"))
     out = out.withColumn("n_pred", F.coalesce("n_pred", F.lit(0).cast("long")))
@@ -143,11 +146,15 @@ def size_distribution(gt: DataFrame, categories: DataFrame) -> DataFrame:
 # COCO-derived tables
 # ---------------------------------------------------------------------------
 
-def per_class_ap(per_class: DataFrame, categories: DataFrame) -> DataFrame:
-    """Six AP values per model and class with counted GT, ranked by AP at IoU .5, with the class mean."""
-    rows = per_class.where(F.col("ap").isNotNull())
+def per_class_ap(per_class: DataFrame, categories: DataFrame, gt: DataFrame) -> DataFrame:
+    """Six AP values per model and class with non-crowd GT, ranked by AP at IoU .5, with the class mean.
+
+    A class none of whose GT has an area in any range has null values and comes last.
+    """
+    classes = gt.where(F.col("iscrowd") == 0).select(F.col("gt_category").alias("category_id")).distinct()
+    rows = per_class.join(classes, "category_id", "left_semi")
     names = F.broadcast(categories.select(F.col("id").alias("category_id"), "name"))
-    w = Window.partitionBy("model").orderBy(F.col("ap50").desc(), "category_id")
+    w = Window.partitionBy("model").orderBy(F.col("ap50").desc_nulls_last(), "category_id")
     rows = rows.join(names, "category_id", "left")
     return rows.select("model", F.col("category_id").cast("int"), "name", "ap", "ap50", "ap75",
                        "ap_small", "ap_medium", "ap_large",
@@ -156,7 +163,7 @@ def per_class_ap(per_class: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def metrics_by_size(summary: DataFrame) -> DataFrame:
-    wide = summary.groupBy("model").pivot("metric").agg(F.first("value"))
+    wide = summary.groupBy("model").pivot("metric", coco.METRICS).agg(F.first("value"))
     return wide.select("model", F.explode(F.array(*[
         F.struct(F.lit(s).alias("size"), F.col(f"ap_{s}").alias("map"), F.col(f"ar_{s}").alias("ar"))
         for s in ("small", "medium", "large")])).alias("s")).select("model", "s.*")
@@ -180,14 +187,14 @@ def precision_table(acc: DataFrame) -> DataFrame:
 def failure_table(pcap: DataFrame, sizes: DataFrame, gt: DataFrame) -> DataFrame:
     n_gt = gt.groupBy(F.col("gt_category").alias("category_id")).agg(F.count(F.lit(1)).alias("n_gt"))
     out = pcap.join(n_gt, "category_id", "left").join(sizes.select("category_id", "pct_small"), "category_id", "left")
-    w = Window.partitionBy("model").orderBy(F.col("ap50").desc(), "category_id")
+    w = Window.partitionBy("model").orderBy(F.col("ap50").desc_nulls_last(), "category_id")
     return out.select("model", "category_id", "name", "ap", "ap50", "n_gt", "pct_small",
                       F.row_number().over(w).cast("int").alias("rank"))
 
 
 def worst_classes(failures: DataFrame, k: int = 3, few: int = 100, small_share: float = 50.0) -> DataFrame:
     w = Window.partitionBy("model").orderBy(F.col("ap50").asc(), "category_id")
-    worst = failures.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    worst = failures.where(F.col("ap50").isNotNull()).withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return worst.select("model", "rank", "category_id", "name", "ap50", "n_gt", "pct_small",
                         (F.col("n_gt") < few).alias("few_samples"),
                         F.coalesce(F.col("pct_small") > small_share, F.lit(False)).alias("mostly_small"))
@@ -204,6 +211,11 @@ def model_comparison(summary: DataFrame, model_a: str, model_b: str) -> DataFram
     return out.select("metric", "value_a", "value_b", (vb - va).alias("difference"), better.alias("better"))
 
 
+def headline_metrics(summary: DataFrame) -> DataFrame:
+    """The six AP values of each model, times 100: ``model, metric, value``."""
+    return summary.where(F.col("metric").startswith("ap")).select("model", "metric", (100.0 * F.col("value")).alias("value"))
+
+
 def compare_baselines(model_ap: DataFrame, baselines: DataFrame) -> DataFrame:
     """Difference of each model's box AP (0-100) from each baseline, strict beats flag and count."""
     out = model_ap.crossJoin(F.broadcast(baselines.select("name", F.col("box_ap").alias("baseline_ap"))))

@@ -10,7 +10,7 @@ from boxlake.functions.ordering import row_numbers
 from boxlake.operators import coco
 from boxlake.operators import diagnostics as D
 from boxlake.operators import matching as M
-from boxlake.operators import misses
+from boxlake.operators import misses, significance
 from boxlake.operators.prepare import attach_scene_attributes
 from boxlake.session import work_folder
 from boxlake.sources.coco_json import read_coco_results, write_coco_results
@@ -32,6 +32,11 @@ def _preds(spark, root, **kw) -> DataFrame:
     return M.pred_boxes(_t(spark, root, "predictions"), _t(spark, root, "images"), SPLIT, **kw)
 
 
+def _models(spark, root) -> DataFrame:
+    """Every model with predictions, usable or not: each gets a result."""
+    return M.model_list(_t(spark, root, "predictions"))
+
+
 def read_predictions(spark: SparkSession, root: str) -> DataFrame:
     """One model's COCO results per model: unknown image ids rejected, area and 1-based id added."""
     preds = _t(spark, root, "predictions")
@@ -71,15 +76,16 @@ def pairwise_iou(spark: SparkSession, root: str) -> DataFrame:
 
 
 def greedy_matches(spark: SparkSession, root: str, iou: float = 0.5, order: str = "score") -> DataFrame:
-    return M.greedy_outcomes(_gt(spark, root), _preds(spark, root), iou, order)
+    return M.greedy_outcomes(_gt(spark, root), _preds(spark, root), iou, order, models=_models(spark, root))
 
 
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return D.confusion_matrix(_gt(spark, root), _preds(spark, root), _t(spark, root, "categories"))
+    return D.confusion_matrix(_gt(spark, root), _preds(spark, root), _t(spark, root, "categories"),
+                              models=_models(spark, root))
 
 
 def f1_sweep(spark: SparkSession, root: str) -> DataFrame:
-    return D.f1_sweep(_gt(spark, root), _preds(spark, root))
+    return D.f1_sweep(_gt(spark, root), _preds(spark, root), models=_models(spark, root))
 
 
 def best_threshold(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +93,8 @@ def best_threshold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def image_error_counts(spark: SparkSession, root: str, min_score: float = 0.25) -> DataFrame:
-    return D.image_error_counts(_gt(spark, root), _preds(spark, root), _t(spark, root, "images"), SPLIT, min_score)
+    return D.image_error_counts(_gt(spark, root), _preds(spark, root), _t(spark, root, "images"), SPLIT, min_score,
+                                models=_models(spark, root))
 
 
 def hard_images(spark: SparkSession, root: str, min_fn: int = 10) -> DataFrame:
@@ -98,7 +105,7 @@ def diagnose_misses(spark: SparkSession, root: str, min_score: float = 0.25, out
     """The likely cause of every object each model misses; with ``out``, counts by class, size and scene go there."""
     scenes = attach_scene_attributes(_t(spark, root, "images"), _t(spark, root, "frames"), SPLIT)
     found = misses.diagnose_misses(_gt(spark, root), _preds(spark, root), _preds(spark, root, positive=True),
-                                   M.model_list(_t(spark, root, "predictions")), scenes, min_score)
+                                   _models(spark, root), scenes, min_score)
     if out:
         misses.miss_counts(found).write.mode("overwrite").json(out)
     return found
@@ -115,7 +122,7 @@ def gt_vs_pred_counts(spark: SparkSession, root: str) -> DataFrame:
           .select(F.col("category_id").alias("gt_category")))
     preds = (_t(spark, root, "predictions").join(ids, "image_id", "left_semi")
              .select("model", F.col("category_id").alias("pred_category")))
-    return D.gt_vs_pred_counts(gt, preds, _t(spark, root, "categories"))
+    return D.gt_vs_pred_counts(gt, preds, _t(spark, root, "categories"), _models(spark, root))
 
 
 def size_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -128,13 +135,19 @@ def size_distribution(spark: SparkSession, root: str) -> DataFrame:
 # COCO box evaluation
 # ---------------------------------------------------------------------------
 
-def _accumulation(spark, root, min_score: float | None = None) -> DataFrame:
-    acc, _ = coco.evaluate(_gt(spark, root), _preds(spark, root, positive=True, min_score=min_score))
+#: What the AP values at 100 detections need, and what those over all areas do.
+AT_100 = {"caps": [100]}
+ALL_AREAS = {"areas": [0], "caps": [100]}
+
+
+def _accumulation(spark, root, min_score: float | None = None, **parts) -> DataFrame:
+    acc, _ = coco.evaluate(_gt(spark, root), _preds(spark, root, positive=True, min_score=min_score),
+                           models=_models(spark, root), **parts)
     return acc
 
 
-def _per_class(spark, root, min_score: float | None = None) -> DataFrame:
-    return coco.per_class_metrics(_accumulation(spark, root, min_score), ["model"])
+def _per_class(spark, root, min_score: float | None = None, **parts) -> DataFrame:
+    return coco.per_class_metrics(_accumulation(spark, root, min_score, **parts), ["model"])
 
 
 def evaluate_detector(spark: SparkSession, root: str, min_score: float | None = None) -> DataFrame:
@@ -142,15 +155,15 @@ def evaluate_detector(spark: SparkSession, root: str, min_score: float | None =
 
 
 def per_class_ap(spark: SparkSession, root: str) -> DataFrame:
-    return D.per_class_ap(_per_class(spark, root), _t(spark, root, "categories"))
+    return D.per_class_ap(_per_class(spark, root, **AT_100), _t(spark, root, "categories"), _gt(spark, root))
 
 
 def metrics_by_size(spark: SparkSession, root: str) -> DataFrame:
-    return D.metrics_by_size(evaluate_detector(spark, root))
+    return D.metrics_by_size(coco.summary_metrics(_per_class(spark, root, areas=[1, 2, 3], caps=[100]), ["model"]))
 
 
 def pr_curves(spark: SparkSession, root: str) -> DataFrame:
-    return D.pr_curves(_accumulation(spark, root))
+    return D.pr_curves(_accumulation(spark, root, levels=[0], **ALL_AREAS))
 
 
 def precision_accumulation(spark: SparkSession, root: str) -> DataFrame:
@@ -175,8 +188,22 @@ def model_comparison(spark: SparkSession, root: str, model_a: str = "transformer
     return D.model_comparison(evaluate_detector(spark, root), model_a, model_b)
 
 
-def benchmark_against_baselines(spark: SparkSession, root: str, min_score: float = 0.001) -> DataFrame:
-    summary = evaluate_detector(spark, root, min_score)
+def model_gap_significance(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Difference in AP of each pair of models, with the interval that the choice of images gives it."""
+    gt, preds, models = _gt(spark, root), _preds(spark, root, positive=True), _models(spark, root)
+    dets = coco.match_detections(gt, preds).persist(StorageLevel.MEMORY_AND_DISK)
+    acc = coco.accumulate(dets, coco.gt_counts(gt).crossJoin(F.broadcast(models)), ["model"], **ALL_AREAS)
+    summary = coco.summary_metrics(coco.per_class_metrics(acc, ["model"]), ["model"])
+    return significance.model_gaps(dets, gt, _valid_ids(spark, root), models, summary, seed)
+
+
+def benchmark_against_baselines(spark: SparkSession, root: str, min_score: float = 0.001, out: str | None = None
+                                ) -> DataFrame:
+    """Each model's box AP against every published one; with ``out``, its six AP values times 100 are written there."""
+    summary = coco.summary_metrics(_per_class(spark, root, min_score, **(AT_100 if out else ALL_AREAS)), ["model"])
+    if out:
+        summary = summary.persist(StorageLevel.MEMORY_AND_DISK)
+        D.headline_metrics(summary).write.mode("overwrite").json(out)
     model_ap = summary.where(F.col("metric") == "ap").select("model", (100.0 * F.col("value")).alias("model_ap"))
     return D.compare_baselines(model_ap, _t(spark, root, "baselines"))
 
@@ -191,11 +218,12 @@ def image_slices(spark: SparkSession, root: str, attributes=SLICE_ATTRIBUTES, mi
     return long.join(sizes.where(F.col("n_images") >= min_images), ["attribute", "value"])
 
 
-def _slice_eval(spark, root, attributes):
+def _slice_eval(spark, root, attributes, **parts):
     # One row per image and slice (three per image): cached, it feeds the matching join and the sizes.
     slices = image_slices(spark, root, attributes).persist(StorageLevel.MEMORY_AND_DISK)
     acc, gcols = coco.evaluate(_gt(spark, root), _preds(spark, root, positive=True),
-                               slices.select("image_id", "attribute", "value"), ["attribute", "value"])
+                               slices.select("image_id", "attribute", "value"), ["attribute", "value"],
+                               _models(spark, root), **ALL_AREAS, **parts)
     return coco.per_class_metrics(acc, gcols), slices
 
 
@@ -211,7 +239,7 @@ def metrics_by_slice(spark: SparkSession, root: str, min_images: int = 10) -> Da
 
 
 def per_class_ap_by_slice(spark: SparkSession, root: str) -> DataFrame:
-    per_class, slices = _slice_eval(spark, root, ["timeofday"])
+    per_class, slices = _slice_eval(spark, root, ["timeofday"], levels=[0])
     gt = _gt(spark, root).join(slices.select("image_id", "value", "n_images"), "image_id")
     n_gt = gt.groupBy("value", "n_images", F.col("gt_category").alias("category_id")).agg(
         F.count(F.lit(1)).alias("n_gt"))
@@ -235,7 +263,7 @@ def run_evaluation(spark: SparkSession, root: str, out: str, min_score: float |
     try:
         per_class = coco.per_class_metrics(acc, ["model"])
         summary = coco.summary_metrics(per_class, ["model"])
-        pcap = D.per_class_ap(per_class, _t(spark, root, "categories"))
+        pcap = D.per_class_ap(per_class, _t(spark, root, "categories"), _gt(spark, root))
         failures = D.failure_table(pcap, size_distribution(spark, root), _gt_all(spark, root))
         tables = {
             "metrics": summary,

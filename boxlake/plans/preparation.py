@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -201,8 +202,8 @@ def create_training_subset(spark: SparkSession, root: str, ratio: float = 0.1, s
 
     With ``out``, the subset's images, annotations (orphans excluded) and
     categories are written there, the validation and drift reports beside
-    them, and the subset's image files copied; a failed validation is
-    reported, not raised.
+    them, and the image files of every split copied, with the numbers copied and
+    missing in ``reports/copied``; a failed validation is reported, not raised.
     """
     images, ann, drawn = _subset(spark, root, ratio, seed)
     sub_images = PP.subset_images(images, drawn)
@@ -212,8 +213,11 @@ def create_training_subset(spark: SparkSession, root: str, ratio: float = 0.1, s
         FS.write_coco(sub_images, sub_ann, cats, out)
         FS.write_metrics({"validation": PP.validate_dataset(sub_images, sub_ann),
                           "drift": PP.subset_drift(images, ann, cats, drawn)}, f"{out}/reports")
-        FS.copy_selected_images(sub_images, read_table(spark, root, "image_files"), f"{out}/files/train",
-                                "train").collect()
+        files = read_table(spark, root, "image_files")
+        splits = [r[0] for r in sub_images.select("split").distinct().orderBy("split").collect()]
+        copied = [FS.copy_selected_images(sub_images, files, f"{out}/files/{split}", split).withColumn(
+            "split", F.lit(split)) for split in splits]
+        reduce(DataFrame.unionByName, copied).write.mode("overwrite").json(f"{out}/reports/copied")
     return sub_images.select("split", "id", "file_name", "width", "height")
 
 
