@@ -183,37 +183,29 @@ def fit_isolation_forest(boxes: DataFrame, n_trees: int = 100, max_samples: int
                          min_boxes: int = 10) -> DataFrame:
     """Fit one isolation forest per class with at least ``min_boxes`` boxes; one row per tree.
 
-    Each tree's sample is the ``min(max_samples, n)`` boxes with the smallest
-    seeded hash for that tree. Boxes are first thinned by a per-class
-    Bernoulli pre-filter that keeps about twice the needed rows, so at most a
-    few hundred rows per (class, tree) are shuffled to the fitting tasks
-    whatever the class size.
+    Each class gives one random pool, the boxes with the smallest seeded hashes,
+    which is large enough for all trees together. Every tree draws its
+    ``min(max_samples, n)`` boxes from the pool. A per-class Bernoulli filter
+    thins the boxes first, so hardly more than a pool is shuffled per class.
     """
+    most = n_trees * max_samples
     counts = boxes.groupBy("category_name").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_boxes)
-    keep_p = F.least(F.lit(1.0), (2.0 * max_samples + 64.0) / F.col("_n"))
-
-    def u(t):
-        # Seeded uniform draw in [0, 1) per (tree, box).
-        return (F.abs(F.xxhash64(F.lit(seed), t, *BOX_KEY)) % F.lit(1 << 40)) / float(1 << 40)
-
-    pool = (boxes.select("category_name", *BOX_KEY, *FOREST_FEATURES)
-            .join(F.broadcast(counts), "category_name")
-            .select("category_name", *BOX_KEY, *FOREST_FEATURES, "_n",
-                    F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree"))
-            .withColumn("_u", u(F.col("tree")))
-            .where(F.col("_u") < keep_p))
-    sample = top_n(pool, ["category_name", "tree"], ["_u", *BOX_KEY], max_samples, salt_cols=BOX_KEY,
-                   salts=4, rank_col="_r").drop("_r")
+    draw = (F.abs(F.xxhash64(F.lit(seed), *BOX_KEY)) % F.lit(1 << 40)) / float(1 << 40)
+    pool = (boxes.select("category_name", *BOX_KEY, *FOREST_FEATURES, draw.alias("_u"))
+            .join(F.broadcast(counts), "category_name").where(F.col("_u") < 1.2 * most / F.col("_n")))
+    sample = top_n(pool, ["category_name"], ["_u", *BOX_KEY], most, salt_cols=BOX_KEY, rank_col="_r")
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        # All trees of one class: at most n_trees * max_samples rows reach this task.
+        # One class: at most n_trees * max_samples rows reach this task.
         cls = pdf["category_name"].iloc[0]
+        x = pdf.sort_values("_r")[FOREST_FEATURES].to_numpy(dtype=np.float64)
+        size = min(max_samples, len(x))
+        depth = int(math.ceil(math.log2(max(size, 2))))
         out = []
-        for tree, part in pdf.groupby("tree", sort=True):
-            x = part[FOREST_FEATURES].to_numpy(dtype=np.float64)
-            rng = np.random.default_rng([seed, int(tree), zlib.crc32(cls.encode("utf-8"))])
-            depth = int(math.ceil(math.log2(max(len(x), 2))))
-            out.append({"category_name": cls, "tree": int(tree), "sample_size": len(x), **_grow_tree(x, rng, depth)})
+        for tree in range(n_trees):
+            rng = np.random.default_rng([seed, tree, zlib.crc32(cls.encode("utf-8"))])
+            own = x[rng.choice(len(x), size, replace=False)]
+            out.append({"category_name": cls, "tree": tree, "sample_size": size, **_grow_tree(own, rng, depth)})
         return pd.DataFrame(out)
 
     ship_package(boxlake_session(boxes))

@@ -216,7 +216,7 @@ def accumulate(dets: DataFrame, npig: DataFrame, group_cols: Sequence[str], area
                  (F.col(f"b_tp_{c}") + 1).alias("tp"), (F.col(f"a_{c}") - F.col(f"b_mi_{c}")).alias("fp"))
         for c in caps])).alias("s")).where(F.col("s.is_tp") == 1)
     tp_rows = tp_rows.select(*g, "iou_index", "area_index", "s.max_dets", "s.tp", "s.fp")
-    tp_rows = tp_rows.join(npig, [*g, "area_index"])
+    tp_rows = tp_rows.join(F.broadcast(npig), [*g, "area_index"])  # a row per class, slice and area range
     tp_rows = tp_rows.withColumns({
         "prec": F.col("tp") / ((F.col("fp") + F.col("tp")).cast("double") + F.lit(EPS)),
         "rec": F.col("tp") / F.col("npig").cast("double")})

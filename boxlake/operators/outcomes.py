@@ -63,16 +63,15 @@ def outcome_confusion(tags: DataFrame, categories: DataFrame) -> DataFrame:
     names = F.broadcast(categories.select(F.col("id").alias("category_id"), "name"))
     label = F.coalesce(F.col("name"), F.col("category_id").cast("string"))
     t = tags.join(names, "category_id", "left").withColumn("label", label)
-    preds = t.where(F.col("kind") == "pred").select("model", "mode", "label", "partner_pos")
-    gts = t.where(F.col("kind") == "gt").select(
-        F.col("model").alias("g_model"), F.col("mode").alias("g_mode"), F.col("pos").alias("g_pos"),
-        F.col("label").alias("g_label"))
-    cond = ((F.col("model") == F.col("g_model")) & (F.col("mode") == F.col("g_mode"))
-            & (F.col("partner_pos") == F.col("g_pos")))
-    pairs = preds.join(gts, cond, "full")
-    out = pairs.select(F.coalesce("model", "g_model").alias("model"), F.coalesce("mode", "g_mode").alias("mode"),
-                       F.coalesce("g_label", F.lit(NONE_LABEL)).alias("actual"),
-                       F.coalesce("label", F.lit(NONE_LABEL)).alias("predicted"))
+    alone = t.where(F.col("partner_pos").isNull())
+    is_gt = F.col("kind") == "gt"
+    alone = alone.select("model", "mode", F.when(is_gt, F.col("label")).otherwise(NONE_LABEL).alias("actual"),
+                         F.when(is_gt, NONE_LABEL).otherwise(F.col("label")).alias("predicted"))
+    paired = t.where(F.col("partner_pos").isNotNull())
+    keys = ["model", "mode", "gt_pos"]
+    preds = paired.where(~is_gt).select("model", "mode", F.col("partner_pos").alias("gt_pos"), F.col("label").alias("predicted"))
+    gts = paired.where(is_gt).select("model", "mode", F.col("pos").alias("gt_pos"), F.col("label").alias("actual"))
+    out = alone.unionByName(preds.join(gts, keys).select("model", "mode", "actual", "predicted"))
     return out.groupBy("model", "mode", "actual", "predicted").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -125,17 +124,16 @@ def outcome_map(gt: DataFrame, preds: DataFrame, levels=IOU_LEVELS, modes=tuple(
     cands = cands.where((F.col("iou") >= F.col("level_iou"))
                         & (~F.col("classwise") | (F.col("pred_category") == F.col("gt_category"))))
     m = greedy_fold(cands, gt, "score", keys=("mode", "level")).join(gt.select("gt_pos", "gt_category"), "gt_pos")
-    p = (preds.select("model", "pred_pos", "score", "pred_category")
-         .crossJoin(F.broadcast(level_df.select("level"))).crossJoin(F.broadcast(mode_df.select("mode")))
-         .join(m.select("model", "mode", "level", "pred_pos", "gt_category"), ["model", "mode", "level", "pred_pos"],
-               "left"))
-    rows = p.select("model", "mode", "level", F.col("pred_category").alias("category_id"), "score", "pred_pos",
-                    F.coalesce(F.col("gt_category") == F.col("pred_category"), F.lit(False)).cast("long").alias("tp"))
+    # The predictions before one in its class are the same at every level and in every mode: counted once.
+    order = ["_neg", "pred_pos"]
+    ranked = running_sums(preds.select("model", F.col("pred_category").alias("category_id"), (-F.col("score")).alias("_neg"),
+                                       "pred_pos", F.lit(1).cast("long").alias("one")),
+                          ["model", "category_id"], order, ["one"], prefix="b_")
     g = ["model", "mode", "level", "category_id"]
-    rows = rows.withColumn("_neg", -F.col("score")).withColumn("one", F.lit(1).cast("long"))
-    # All levels' tags are cached once: the running sums read them more than once.
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = running_sums(rows, g, ["_neg", "pred_pos"], ["tp", "one"], prefix="b_").where(F.col("tp") == 1)
+    rows = m.join(ranked, ["model", "pred_pos"]).where(F.col("gt_category") == F.col("category_id")).select(
+        *g, *order, "b_one", F.lit(1).cast("long").alias("tp"))
+    # At most one row per GT box, level and mode; cached because the running sums read it more than once.
+    rows = running_sums(rows.persist(StorageLevel.MEMORY_AND_DISK), g, order, ["tp"], prefix="b_")
     npos = gt.groupBy(F.col("gt_category").alias("category_id")).agg(F.count(F.lit(1)).alias("npos"))
     rows = rows.join(npos, "category_id")
     rows = rows.withColumns({"prec": (F.col("b_tp") + 1) / (F.col("b_one") + 1).cast("double"),

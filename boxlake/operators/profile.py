@@ -170,7 +170,7 @@ def equal_width_histogram(values: DataFrame, group_cols: Sequence[str], value_co
         return F.when(i >= F.col("_bins"), F.col("_hi")).otherwise(F.col("_lo") + i * F.col("_step"))
 
     v = F.col(value_col)
-    joined = join_null_safe(values.select(*g, value_col), stats, g)
+    joined = join_null_safe(values.select(*g, value_col), F.broadcast(stats), g)  # a row per group
     raw = F.floor((v - F.col("_lo")) * (F.col("_bins") / (F.col("_hi") - F.col("_lo"))))
     i0 = F.least(F.greatest(raw, F.lit(0)), F.col("_bins") - 1)
     placed = joined.withColumn("_i0", i0)
@@ -213,7 +213,7 @@ def kernel_density(boxes: DataFrame, grid: int = 200, cut: float = 3.0, reach: f
     stats = stats.withColumns({"_x0": F.col("_min") - cut * F.col("_b"), "_x1": F.col("_max") + cut * F.col("_b")})
     stats = stats.withColumn("_dx", (F.col("_x1") - F.col("_x0")) / (grid - 1))
     distinct = vals.groupBy(*g, "v").agg(F.count(F.lit(1)).alias("_w"))
-    j = join_null_safe(distinct, stats, g)
+    j = join_null_safe(distinct, F.broadcast(stats), g)  # a row per group
     k_lo = F.greatest(F.lit(0), F.ceil((F.col("v") - reach * F.col("_b") - F.col("_x0")) / F.col("_dx")))
     k_hi = F.least(F.lit(grid - 1), F.floor((F.col("v") + reach * F.col("_b") - F.col("_x0")) / F.col("_dx")))
     pts = j.select(*g, "v", "_w", "_b", "_n", "_x0", "_x1", "_dx",
@@ -297,9 +297,9 @@ def instances_per_image(boxes: DataFrame, max_bins: int = 50) -> DataFrame:
     """Density histogram of per-image instance counts, per class and split."""
     k = boxes.groupBy("category_name", "split", "image_id").agg(F.count(F.lit(1)).cast("double").alias("v"))
     mx = k.groupBy("category_name", "split").agg(F.max("v").cast("long").alias("max_count"))
-    k = k.join(mx, ["category_name", "split"]).withColumn("bins", F.least(F.col("max_count"), F.lit(max_bins)))
+    k = k.join(F.broadcast(mx), ["category_name", "split"]).withColumn("bins", F.least(F.col("max_count"), F.lit(max_bins)))
     hist = equal_width_histogram(k, ["category_name", "split"])
-    return hist.join(mx, ["category_name", "split"]).select(
+    return hist.join(F.broadcast(mx), ["category_name", "split"]).select(
         "category_name", "split", "bin", "lo", "hi", F.col("n").alias("n_images"), "density", "max_count")
 
 

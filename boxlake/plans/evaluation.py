@@ -215,7 +215,7 @@ def image_slices(spark: SparkSession, root: str, attributes=SLICE_ATTRIBUTES, mi
         F.struct(F.lit(a).alias("attribute"), F.col(a).alias("value")) for a in attributes])).alias("s")) \
         .select("image_id", "s.attribute", "s.value").distinct()
     sizes = long.groupBy("attribute", "value").agg(F.count(F.lit(1)).alias("n_images"))
-    return long.join(sizes.where(F.col("n_images") >= min_images), ["attribute", "value"])
+    return long.join(F.broadcast(sizes.where(F.col("n_images") >= min_images)), ["attribute", "value"])
 
 
 def _slice_eval(spark, root, attributes, **parts):
