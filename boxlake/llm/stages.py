@@ -19,11 +19,6 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def numbered(docs: DataFrame, column: str = "_row") -> DataFrame:
-    """A written copy whose rows have a number each, so that decisions reach the right one of repeated rows."""
-    return written(docs.drop(column).withColumn(column, F.monotonically_increasing_id()), "numbered")
-
-
 def small_side(df: DataFrame, rows: int) -> DataFrame:
     """Mark a written table for broadcasting if it has at most this many rows; else joins shuffle it."""
     return F.broadcast(df) if df.count() <= rows else df
