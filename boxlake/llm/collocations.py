@@ -17,6 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +31,6 @@ LONGEST = 4
 SHARED = LONGEST - 1
 #: One of so many places begins a new chunk.
 EVERY = 32
-#: Rows that a task counts before it passes them on.
-PENDING = 1_000_000
 
 _BYTES = np.arange(256)
 #: Characters that end a piece of text; no phrase reaches across them.
@@ -50,9 +49,10 @@ def _stretches(words: Words, begin: np.ndarray, end: np.ndarray) -> pa.Array:
 
 
 def _parse(batches):
-    """The chunks of each text, and whether each is its text's last one."""
+    """The chunks of each text, with single blanks between words, and whether each is its text's last one."""
     for batch in batches:
-        for words in words_of(batch.column("text"), WORDS):
+        texts = pc.replace_substring_regex(batch.column("text"), "\t[ \t]*| [ \t]+", " ")
+        for words in words_of(texts, WORDS):
             hashes, whole = words.grams(SHARED)
             cut = whole & (hashes % np.uint64(EVERY) == 0)
             filled = words.first[:-1][words.counts() > 0]
@@ -72,9 +72,17 @@ def chunk_dictionary(texts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("times"))
 
 
-def _counted(parts: list[pa.Table]) -> pa.Table:
-    rows = pa.concat_tables(parts).group_by(["lang", "phrase"]).aggregate([("key", "min"), ("n", "sum")])
-    return rows.select(["lang", "phrase", "key_min", "n_sum"]).rename_columns(["lang", "phrase", "key", "n"])
+def _counted(lang: pa.Array, phrases: pa.Array, times: np.ndarray) -> pa.RecordBatch:
+    """``lang, phrase, n``: equal rows united and their times added."""
+    lang, phrases = lang.dictionary_encode(), phrases.dictionary_encode()
+    kinds = max(len(phrases.dictionary), 1)
+    both, place = np.unique(lang.indices.to_numpy().astype(np.int64) * kinds + phrases.indices.to_numpy(),
+                            return_inverse=True)
+    n = np.zeros(len(both), np.int64)
+    np.add.at(n, place, times)
+    return pa.RecordBatch.from_arrays([lang.dictionary.take(pa.array(both // kinds)),
+                                       phrases.dictionary.take(pa.array(both % kinds)), pa.array(n)],
+                                      ["lang", "phrase", "n"])
 
 
 def _lang_codes(column: pa.Array) -> np.ndarray:
@@ -84,38 +92,36 @@ def _lang_codes(column: pa.Array) -> np.ndarray:
     return mix(np.array(codes, np.uint64))[spelled.indices.to_numpy()] if codes else np.zeros(0, np.uint64)
 
 
+def _phrase_filter(phrases: DataFrame, k: int) -> np.ndarray:
+    """A filter that passes the phrases of k words of a table, and few others."""
+    def keys(batches):
+        for batch in batches:
+            lang = _lang_codes(batch.column("lang"))
+            for words in words_of(batch.column("phrase"), WORDS):
+                found = words.grams(k)[0][words.first[:-1]] ^ lang[words.low:words.high]
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["key"])
+
+    return value_filter(arrow_stage(phrases.select("lang", "phrase"), keys, "key bigint"), "key")
+
+
 def _phrases(k: int, shorter: np.ndarray | None):
     """Count phrases of k words in distinct chunks, where both phrases of k - 1 words may be among ``shorter``."""
-    def found(batch: pa.RecordBatch):
-        lang, times = _lang_codes(batch.column("lang")), batch.column("times").to_numpy()
-        last = batch.column("last").to_numpy(zero_copy_only=False)
-        for words in words_of(batch.column("chunk"), WORDS):
-            row = np.repeat(np.arange(words.low, words.high), words.counts())
-            piece = np.cumsum(np.append(0, ENDS[words.data]))[words.start]
-            hashes, whole = words.grams(k)
-            end = np.minimum(np.arange(len(hashes)) + k - 1, len(hashes) - 1)
-            whole &= (piece == piece[end]) & (last[row] | (np.arange(len(hashes)) < words.last() - SHARED))
-            if shorter is not None:
-                likely = may_hold(shorter, words.grams(k - 1)[0] ^ lang[row])
-                whole &= likely & np.append(likely[1:], False)
-            at = np.flatnonzero(whole)
-            spelled = _stretches(words, at, at + k)
-            if k > 1:
-                spelled = pa.compute.replace_substring_regex(spelled, "[ \t]+", " ")
-            yield pa.table({"lang": batch.column("lang").take(pa.array(row[at])), "phrase": spelled,
-                            "key": (hashes ^ lang[row])[at].view(np.int64), "n": times[row[at]]})
-
     def run(batches):
-        parts, rows = [], 0
         for batch in batches:
-            for part in found(batch):
-                parts.append(part)
-                rows += part.num_rows
-                if rows > PENDING:
-                    yield from _counted(parts).to_batches()
-                    parts, rows = [], 0
-        if parts:
-            yield from _counted(parts).to_batches()
+            lang, times = _lang_codes(batch.column("lang")), batch.column("times").to_numpy()
+            last = batch.column("last").to_numpy(zero_copy_only=False)
+            for words in words_of(batch.column("chunk"), WORDS):
+                row = np.repeat(np.arange(words.low, words.high), words.counts())
+                piece = np.cumsum(np.append(0, ENDS[words.data]))[words.start]
+                place = np.arange(len(row))
+                end = place + k - 1
+                whole = (end < words.last()) & (last[row] | (place < words.last() - SHARED))
+                whole &= piece == piece[np.minimum(end, len(row) - 1)]
+                if shorter is not None:
+                    likely = may_hold(shorter, words.grams(k - 1)[0] ^ lang[row])
+                    whole &= likely & np.append(likely[1:], False)
+                at = np.flatnonzero(whole)
+                yield _counted(batch.column("lang").take(pa.array(row[at])), _stretches(words, at, at + k), times[row[at]])
     return run
 
 
@@ -124,13 +130,13 @@ def frequent_phrases(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame
     chunks = written(chunk_dictionary(texts), "chunks")
     levels, total, shorter = [], None, None
     for k in range(1, LONGEST + 1):
-        counted = arrow_stage(chunks, _phrases(k, shorter), "lang string, phrase string, key bigint, n bigint").groupBy(
-            "lang", "phrase").agg(F.min("key").alias("key"), F.sum("n").alias("f"))
+        counted = arrow_stage(chunks, _phrases(k, shorter), "lang string, phrase string, n bigint").groupBy(
+            "lang", "phrase").agg(F.sum("n").alias("f"))
         if k == 1:
             counted = written(counted, "word-counts")
             total = counted.groupBy("lang").agg(F.sum("f").alias("n"))
         level = written(counted.where(F.col("f") >= least), "frequent-phrases")
-        shorter = value_filter(level, "key")
+        shorter = _phrase_filter(level, k) if k < LONGEST else None
         levels.append(level.select("lang", "phrase", F.lit(k).alias("size"), "f"))
     return reduce(DataFrame.unionByName, levels), total
 
