@@ -102,3 +102,13 @@ def test_records_are_read_whatever_the_chunks(monkeypatch, chunk):
     assert [json.loads(x) for _, _, x in json_documents.read_items(io.BytesIO(b" [1 , 23]"), [])] == [1, 23]
     with pytest.raises(ValueError):
         list(json_documents.read_items(io.BytesIO(b'{"images": [1, 2'), ["images"]))
+
+
+def test_scored_folder_is_written_as_results(spark, data_root):
+    out = tempfile.mkdtemp(prefix="scored-")
+    rows = scoring.score_image_folder(spark, os.path.join(data_root, "sf0.001"), out=out).collect()
+    with open(f"{out}/header_check.json", encoding="utf-8") as f:
+        written = json.load(f)
+    assert rows and sorted((r["image_id"], r["category_id"], r["bbox"], r["score"]) for r in written) == sorted(
+        (r["image_id"], r["category_id"], r["bbox"], r["score"]) for r in rows)
+    assert [r["image_id"] for r in written] == sorted(r["image_id"] for r in written)

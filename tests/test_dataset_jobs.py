@@ -1,6 +1,7 @@
 """What the repair, label-file, leakage and miss jobs write, and misses against a plain version."""
 
 import glob
+import json
 import os
 import tempfile
 from collections import defaultdict
@@ -112,3 +113,28 @@ def test_misses_have_the_first_cause_that_applies(spark, data_root, folder):
     assert all((r["weather"], r["scene"], r["timeofday"]) == scenes[r["image_id"]][2:] for r in found)
     counts = spark.read.json(out)
     assert counts.where("attribute = 'size'").agg(F.sum("n")).first()[0] == len(found)
+
+
+def test_subset_copies_the_files_of_every_split(spark, data_root):
+    root, out = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="subset-")
+    rows = preparation.create_training_subset(spark, root, out=out).collect()
+    paths = {(r["split"], r["id"]): r for r in preparation.resolve_asset_paths(spark, root).collect()}
+    counts = {(r["split"], r["status"]): r["n"] for r in spark.read.json(f"{out}/reports/copied").collect()}
+    for split in {r["split"] for r in rows}:
+        own = [r for r in rows if r["split"] == split]
+        stored = {r["file_name"] for r in own if paths[split, r["id"]]["priority"] == 1}
+        assert set(os.listdir(f"{out}/files/{split}")) == stored
+        assert counts[split, "copied"] + counts[split, "missing"] == len(own) and counts[split, "copied"] >= len(stored)
+    assert spark.read.parquet(f"{out}/images").count() == len(rows)
+    assert spark.read.json(f"{out}/reports/drift").count() and spark.read.json(f"{out}/reports/validation").count()
+
+
+def test_conversion_writes_tables_and_documents(spark, data_root):
+    root, out = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="conversion-")
+    audit = {r["split"]: r for r in preparation.run_conversion(spark, root, out).collect()}
+    for split, r in audit.items():
+        with open(f"{out}/documents/{split}/_annotations.coco.json", encoding="utf-8") as f:
+            document = json.load(f)
+        assert (len(document["images"]), len(document["annotations"])) == (r["images_kept"], r["boxes_kept"])
+        assert [a["id"] for a in document["annotations"]] == list(range(1, r["boxes_kept"] + 1))
+    assert spark.read.parquet(f"{out}/annotations").count() == sum(r["boxes_kept"] for r in audit.values())
