@@ -12,6 +12,8 @@ bounded by the square of the image's ground-truth count (see
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,10 +91,11 @@ def _in_cells(boxes: DataFrame, prefix: str) -> DataFrame:
                                                  F.explode(cells).alias("_cell"))
 
 
-def overlapping_pairs(preds: DataFrame, gt: DataFrame, hot_rows: int = 200_000, max_salts: int = 1024) -> DataFrame:
+def overlapping_pairs(preds: DataFrame, gt: DataFrame, hot_rows: int = 200_000, max_salts: int = 1024,
+                      same: Sequence[str] = ()) -> DataFrame:
     """Pairs of a prediction and a GT box of one image that touch, found through a grid over the image.
 
-    Only boxes in a shared cell meet, and a pair is made in the first cell that
+    Only boxes in a shared cell, with equal values in the columns ``same``, meet, and a pair is made in the first cell that
     both touch. In an image with more than ``hot_rows`` predictions, these are
     spread over ``ceil(n / hot_rows)`` salt values by a hash of their key, and
     its GT rows are repeated for each. The table of such images has at most
@@ -106,7 +109,7 @@ def overlapping_pairs(preds: DataFrame, gt: DataFrame, hot_rows: int = 200_000,
     g = _in_cells(gt.join(hot, "image_id", "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))), "g").drop("_salts")
     first = F.greatest("_ptop", "_gtop") * CELLS[2] + F.greatest("_pleft", "_gleft")
-    return p.join(g, ["image_id", "_cell", "_salt"]).where(F.col("_cell") == first).drop(
+    return p.join(g, ["image_id", *same, "_cell", "_salt"]).where(F.col("_cell") == first).drop(
         "_cell", "_salt", "_pleft", "_ptop", "_gleft", "_gtop")
 
 

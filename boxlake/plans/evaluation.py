@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxlake.functions.ordering import row_numbers
-from boxlake.operators import coco
+from boxlake.operators import agreement, coco
 from boxlake.operators import diagnostics as D
 from boxlake.operators import matching as M
 from boxlake.operators import misses, significance
@@ -197,6 +197,33 @@ def model_gap_significance(spark: SparkSession, root: str, seed: int = 42) -> Da
     return significance.model_gaps(dets, gt, _valid_ids(spark, root), models, summary, seed)
 
 
+def find_label_errors(spark: SparkSession, root: str, min_score: float = 0.25) -> DataFrame:
+    """Objects that all models agree on and the valid ground truth lacks, boxes loosely or calls something else."""
+    return agreement.find_label_errors(_gt(spark, root), _preds(spark, root, positive=True, min_score=min_score),
+                                       _models(spark, root))
+
+
+def merge_model_results(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The predictions of all models as one result without double boxes.
+
+    With ``out``, it is written there as one JSON array, ``ensemble.json``, and
+    ``{out}/report`` compares the twelve COCO metrics of that file with each model's.
+    """
+    preds = _preds(spark, root, positive=True)
+    merged = agreement.merge_results(preds)
+    if out:
+        merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
+        order = ["image_id", "turn", "source", "pred_pos"]
+        write_coco_results(merged.withColumns({"turn": -F.col("score"), "source": F.col("model"), "model": F.lit("ensemble")}),
+                           out, ["ensemble"], order)
+        written = M.pred_boxes(read_coco_results(spark, out, ["ensemble"]).withColumnRenamed("pos", "pred_pos"),
+                               _t(spark, root, "images"), SPLIT, positive=True)
+        models = _models(spark, root).union(spark.createDataFrame([("ensemble",)], "model string"))
+        acc, groups = coco.evaluate(_gt(spark, root), preds.unionByName(written), models=models)
+        coco.summary_metrics(coco.per_class_metrics(acc, groups), groups).write.mode("overwrite").json(f"{out}/report")
+    return merged
+
+
 def benchmark_against_baselines(spark: SparkSession, root: str, min_score: float = 0.001, out: str | None = None
                                 ) -> DataFrame:
     """Each model's box AP against every published one; with ``out``, its six AP values times 100 are written there."""

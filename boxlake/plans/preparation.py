@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxlake.operators import label_files as LF
-from boxlake.operators import leakage, repair
+from boxlake.operators import leakage, repair, resplit
 from boxlake.operators import prepare as PP
 from boxlake.session import work_folder
 from boxlake.sources import files as FS
@@ -165,6 +165,23 @@ def audit_split_leakage(spark: SparkSession, root: str, out: str | None = None)
     return leakage.leakage_counts(sets, leaked)
 
 
+def resplit_dataset(spark: SparkSession, root: str, seed: int = 42, out: str | None = None) -> DataFrame:
+    """Every image name with its new split; names of one picture always go together.
+
+    With ``out``, frames, COCO images and annotations are written there under their
+    new split, and ``{out}/report`` holds the class shares of each.
+    """
+    t = _reader(spark, root)
+    dealt = resplit.deal(resplit.picture_groups(t("frames"), t("images"), t("image_files")), seed)
+    if out:
+        dealt = dealt.persist(StorageLevel.MEMORY_AND_DISK)
+        frames, images, annotations = resplit.dealt_tables(dealt, t("frames"), t("images"), t("annotations"))
+        frames.write.mode("overwrite").partitionBy("split").parquet(f"{out}/frames")
+        paths = FS.write_coco(images, annotations, t("categories"), out)
+        resplit.class_shares(spark.read.parquet(paths["annotations"])).write.mode("overwrite").json(f"{out}/report")
+    return dealt
+
+
 def conversion_audit(spark: SparkSession, root: str) -> DataFrame:
     t = _reader(spark, root)
     return PP.conversion_audit(t("frames"), t("image_files"), t("categories"))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxlake.operators import coco
+from boxlake.operators import calibration, coco
 from boxlake.operators import inference as I
 from boxlake.operators import matching as M
 from boxlake.operators import outcomes as O
@@ -63,6 +64,30 @@ def tag_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return O.tag_outcomes(_gt(spark, root), _preds(spark, root))
 
 
+def calibrate_scores(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """For each model and score, the probability that a detection with that score is right.
+
+    With ``out``, every prediction is written there with its probability as score,
+    as one JSON array per model, and ``{out}/report`` holds the squared errors
+    before and after. Predictions paired with a crowd region don't count as right or wrong.
+    """
+    gt, preds = _gt(spark, root), _preds(spark, root)
+    tags = O.tag_outcomes(gt, preds, modes=["classwise"]).where("kind = 'pred'")
+    crowds = gt.where("iscrowd != 0").select(F.col("gt_pos").alias("partner_pos"), F.lit(True).alias("crowd"))
+    hit = F.when(F.col("crowd").isNull(), (F.col("outcome") == "tp").cast("int")).alias("hit")
+    judged = preds.join(tags.join(crowds, "partner_pos", "left").select("model", F.col("pos").alias("pred_pos"), hit),
+                        ["model", "pred_pos"])
+    levels = calibration.calibrate(judged.select("model", "score", "hit"))
+    if out:
+        levels = levels.persist(StorageLevel.MEMORY_AND_DISK)
+        results = preds.join(levels.select("model", "score", "probability"), ["model", "score"]).select(
+            "model", "pred_pos", "image_id", F.col("pred_category").alias("category_id"),
+            F.array("px", "py", "pw", "ph").alias("bbox"), F.col("probability").alias("score"))
+        write_coco_results(results, out, [r["model"] for r in M.model_list(preds).collect()], ["pred_pos"])
+        calibration.squared_errors(levels).write.mode("overwrite").json(f"{out}/report")
+    return levels.where("n > 0")
+
+
 def outcome_confusion(spark: SparkSession, root: str) -> DataFrame:
     return O.outcome_confusion(tag_outcomes(spark, root), _t(spark, root, "categories"))
 
