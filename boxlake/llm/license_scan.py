@@ -103,6 +103,8 @@ CLUES = ["licen", "lizenz", "copyright", "permission", "redistribut", "domain",
          "covered"]
 BREAKS = r"[\x00-/:-@\[-`{-\x7f]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Texts are scanned in blocks of so many words, with so many more on either side. No rule's match is longer than these.
+BLOCK, AROUND = 256, 32
 FOUND = "array<struct<begin: bigint, end: bigint, label: string, priority: int>>"
 
 
@@ -110,7 +112,8 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", found_col: str = "lic
     """Add the license statements of each whole text: first and following word (from 0), label and priority.
 
     Words are runs of letters, digits and characters beyond ASCII. Fixed phrases
-    are reported wherever their words stand one after another. Null and empty
+    are reported wherever their words stand one after another. The work grows
+    with the length of the text, however many statements it holds. Null and empty
     texts have no statements. Other columns pass through; one named like the new
     column is replaced.
     """
@@ -123,32 +126,49 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", found_col: str = "lic
     def spaces(part):
         return F.length(part) - F.length(F.replace(part, F.lit(" "), F.lit("")))
 
-    def detect(joined):
+    def detect(block, live):
         def apply(rule):
-            return F.transform(matches(joined, rule["pattern"]), lambda m: F.struct(
-                (spaces(F.substr(joined, F.lit(1), m["begin"].cast("int"))) - 1).cast("long").alias("begin"),
-                spaces(F.substr(joined, F.lit(1), m["end"].cast("int"))).cast("long").alias("end"),
+            return F.transform(matches(block, rule["pattern"]), lambda m: F.struct(
+                (spaces(F.substr(block, F.lit(1), m["begin"].cast("int"))) - 1).cast("long").alias("begin"),
+                spaces(F.substr(block, F.lit(1), m["end"].cast("int"))).cast("long").alias("end"),
                 rule["label"].alias("label"), rule["priority"].alias("priority")))
 
-        return F.flatten(F.transform(F.filter(
-            rules, lambda r: F.contains(joined, r["keyword"]) & F.rlike(joined, r["pattern"])), apply))
+        return F.flatten(F.transform(F.filter(live, lambda r: F.contains(block, r["keyword"])), apply))
 
     def outranked(all_found, d):
         return F.exists(all_found, lambda o: (o["begin"] <= d["begin"]) & (o["end"] >= d["end"]) & (
             (o["priority"] > d["priority"]) | ((o["priority"] == d["priority"])
                                                & (o["end"] - o["begin"] > d["end"] - d["begin"]))))
 
+    def bound(value, use):
+        """Use a value that is worked out once: inside a lambda, a column would be at every mention."""
+        return F.transform(F.array(value), use)[0]
+
+    def scan(parts, live, first):
+        """Statements that begin in the block of words from ``first`` on."""
+        before = F.greatest(first - AROUND, F.lit(0))
+        block = F.concat(F.lit(" "), F.array_join(F.slice(parts, before + 1, first - before + BLOCK + AROUND), " "), F.lit(" "))
+
+        def own(found):
+            kept = F.filter(found, lambda d: d["begin"].between(first - before, first - before + BLOCK - 1)
+                            & ((d["priority"] == 100) | ~outranked(found, d)))
+            return F.transform(F.array_distinct(kept), lambda d: F.struct(
+                (d["begin"] + before).alias("begin"), (d["end"] + before).alias("end"), d["label"].alias("label"),
+                d["priority"].alias("priority")))
+
+        return bound(block, lambda text: bound(detect(text, live), own))
+
     def settled(joined):
-        """Bind each intermediate value once, as the only element of an array."""
-        found = F.transform(F.array(joined), detect)
-        return F.transform(found, lambda all_found: F.array_sort(F.array_distinct(F.filter(
-            all_found, lambda d: (d["priority"] == 100) | ~outranked(all_found, d)))))[0]
+        live = F.filter(rules, lambda r: F.contains(joined, r["keyword"]) & F.rlike(joined, r["pattern"]))
+        return bound(live, lambda live: F.when(F.size(live) > 0, bound(F.split(F.trim(joined), " "), lambda parts: F.array_sort(
+            F.flatten(F.transform(F.sequence(F.lit(0), F.size(parts) - 1, F.lit(BLOCK)), lambda first: scan(parts, live, first))))))
+            .otherwise(F.array().cast(FOUND)))
 
     lower = F.lower(text)
     clue = F.contains(lower, F.lit("cc")) & F.rlike(text, F.lit(f"(?i)cc{BREAKS}by"))
     for part in CLUES:
         clue = F.contains(lower, F.lit(part)) | clue
-    found = F.when(clue, settled(words)).otherwise(F.array().cast(FOUND))
+    found = F.when(clue, bound(words, settled)).otherwise(F.array().cast(FOUND))
     return docs.drop(found_col).withColumn(found_col, found.cast(FOUND))
 
 

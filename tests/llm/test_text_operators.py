@@ -183,6 +183,17 @@ def test_license_statements_stand_alone(spark):
     assert [[d["label"] for d in r["licenses"]] for r in found] == [["gpl-3"]] * len(texts)
 
 
+def test_texts_with_very_many_licenses(spark):
+    """Each of 50,000 lines is found at its place, and statements across the ends of blocks are found once and whole."""
+    lines = spark.createDataFrame([("All rights reserved.\n" * 50_000,)], "text string")
+    found = license_scan.scan_licenses(lines).first()["licenses"]
+    assert [(d["begin"], d["end"]) for d in found] == [(3 * i, 3 * i + 3) for i in range(50_000)]
+    statement = "released under the terms of the GNU General Public License version 3"
+    texts = [(n, "word " * n + statement + " word" * 300) for n in range(230, 300, 3)]
+    rows = license_scan.scan_licenses(spark.createDataFrame(texts, "n long, text string")).collect()
+    assert [[(d["label"], d["begin"], d["end"]) for d in r["licenses"]] for r in rows] == [[("gpl-3", n, n + 12)] for n, _ in texts]
+
+
 def test_statistics_match_plain_counts(docs):
     for row, text in zip(quality_rules.document_statistics(docs).collect(), docs.select("text").collect(), strict=True):
         words = re.findall(r"[^ \t-\r]+", text[0] or "")
