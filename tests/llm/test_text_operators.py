@@ -90,6 +90,17 @@ def test_passages_have_true_ends_and_may_be_edited(spark):
     assert group[0] == group[1] and group[2] == group[3] and len(set(group.values())) == 4
 
 
+def test_copies_go_as_a_whole(spark):
+    """Of equal texts the first is kept; what it shares with an earlier text goes from it as well."""
+    shared, own = prose(60), prose(70)
+    texts = [f"{prose(80)} {shared} {prose(80)}", *[f"{own} {shared}"] * 3, *[prose(49)] * 2]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    rows = {r["id"]: r for r in repeated_passages.repeated_passages(rows).collect()}
+    found = {i: [(p["begin"], p["end"], p["keep"]) for p in r["passages"]] for i, r in rows.items()}
+    assert found == {0: [(80, 140, True)], 1: [(0, 70, True), (70, 130, False)], 2: [(0, 130, False)], 3: [(0, 130, False)], 4: [], 5: []}
+    assert len({rows[i]["group"] for i in range(4)}) == 1 and len({r["group"] for r in rows.values()}) == 3
+
+
 def test_contamination(spark, docs, empty):
     items = spark.createDataFrame([(1, ITEM), (1, ITEM), (2, "one"), (3, None), (None, ITEM), (4, "")],
                                   "item_id long, text string")
