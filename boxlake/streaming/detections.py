@@ -8,8 +8,10 @@ makes every write idempotent: a restart neither loses nor repeats rows.
 
 * Both jobs drop exact repeats across the whole stream without keeping
   rows in memory: every micro-batch checks its rows against a table of the
-  rows already seen, partitioned by hour, and reads only the hours it
+  rows already seen, partitioned by day, and reads only the days it
   touches. A row is accepted however late it arrives.
+* A micro-batch may be empty, the first one too: every table is read with its
+  schema, so it may have no files yet.
 * ``start_class_counts`` writes, per micro-batch, the counts of its new rows
   per model, hour and class; the table's value is the sum over batches.
 * ``start_detection_ingest`` resolves image ids and classes of the new rows
@@ -22,6 +24,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from boxlake.operators import inference as I
@@ -29,11 +32,14 @@ from boxlake.sources.tables import DETECTIONS
 
 COUNT_KEYS = ["model", "window_start", "class_id"]
 
+SEEN = T.StructType([*DETECTIONS, T.StructField("day", T.LongType()), T.StructField("batch", T.LongType())])
+COUNTS = "model string, window_start timestamp, class_id int, n bigint, n_confident bigint, batch bigint"
 
-def read_detection_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """The raw detection files of ``source`` as a stream, oldest files first."""
-    return (spark.readStream.schema(DETECTIONS).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source))
+
+def read_detection_stream(spark: SparkSession, source: str, files_per_batch: int | None = 1) -> DataFrame:
+    """The raw detection files of ``source`` as a stream, oldest files first; None takes all new files at once."""
+    reader = spark.readStream.schema(DETECTIONS)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(source)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -50,35 +56,36 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] =
 def new_distinct_rows(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
     """Rows of this micro-batch that no earlier micro-batch delivered, however late they arrive.
 
-    Seen rows are kept in a table partitioned by the hour of ``emitted_at`` (hours since 1970 in UTC)
-    and by batch id, so a batch reads only the hours it touches and only
+    Seen rows are kept in a table partitioned by the day of ``emitted_at`` (days since 1970 in UTC)
+    and by batch id, so a batch reads only the days it touches and only
     batches before it; a replayed batch rewrites its own partitions. The
     new rows are written there before they are returned.
     """
     spark = batch.sparkSession
     rows = batch.select(*I.RAW_COLS).dropDuplicates().withColumn(
-        "hour", F.floor(F.unix_seconds("emitted_at") / 3600)).persist()
-    hours = [r[0] for r in rows.select("hour").distinct().collect()]
+        "day", F.floor(F.unix_seconds("emitted_at") / 86400)).persist()
+    days = [r[0] for r in rows.select("day").distinct().collect()]
     new = rows
-    if hours and _exists(spark, seen_path):
-        seen = (spark.read.parquet(seen_path).where(F.col("hour").isin(hours) & (F.col("batch") < batch_id))
+    if days and _exists(spark, seen_path):
+        seen = (spark.read.schema(SEEN).parquet(seen_path).where(F.col("day").isin(days) & (F.col("batch") < batch_id))
                 .select(*I.RAW_COLS))
         new = rows.join(seen, I.RAW_COLS, "left_anti")
-    _write_batch(new, seen_path, batch_id, ("hour",))
+    # A day's rows are brought together first: otherwise every task writes a file for every day.
+    _write_batch(new.hint("rebalance", F.col("day")), seen_path, batch_id, ("day",))
     rows.unpersist()
-    return spark.read.parquet(seen_path).where(F.col("batch") == batch_id).select(*I.RAW_COLS, "hour")
+    return spark.read.schema(SEEN).parquet(seen_path).where(F.col("batch") == batch_id).select(*I.RAW_COLS)
 
 
 def start_class_counts(spark: SparkSession, source: str, sink: str, checkpoint: str, min_conf: float = 0.25,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, files_per_batch: int | None = 1) -> StreamingQuery:
     """Start the hourly count job: each micro-batch adds the counts of its new distinct rows."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         new = new_distinct_rows(batch, f"{sink}/seen", batch_id)
-        deltas = new.groupBy("model", F.timestamp_seconds(F.col("hour") * 3600).alias("window_start"), "class_id").agg(
+        deltas = new.groupBy("model", F.timestamp_seconds(F.floor(F.unix_seconds("emitted_at") / 3600) * 3600).alias("window_start"), "class_id").agg(
             F.count(F.lit(1)).alias("n"), F.count_if(F.col("confidence") >= min_conf).alias("n_confident"))
         _write_batch(deltas, f"{sink}/deltas", batch_id)
 
-    writer = read_detection_stream(spark, source).writeStream.option("checkpointLocation", checkpoint) \
+    writer = read_detection_stream(spark, source, files_per_batch).writeStream.option("checkpointLocation", checkpoint) \
         .foreachBatch(on_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -86,19 +93,19 @@ def start_class_counts(spark: SparkSession, source: str, sink: str, checkpoint:
 
 def class_counts_table(spark: SparkSession, sink: str) -> DataFrame:
     """Current hourly counts: the sum of every micro-batch's counts of new rows."""
-    deltas = spark.read.parquet(f"{sink}/deltas")
+    deltas = spark.read.schema(COUNTS).parquet(f"{sink}/deltas")
     return deltas.groupBy(*COUNT_KEYS).agg(F.sum("n").cast("long").alias("n"),
                                            F.sum("n_confident").cast("long").alias("n_confident"))
 
 
 def start_detection_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str, images: DataFrame,
                            class_map: DataFrame, split: str = "test", min_conf: float = 0.25,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True, files_per_batch: int | None = 1) -> StreamingQuery:
     """Start the ingest job writing accepted rows to ``sink/results`` and rejects to ``sink/quarantine``."""
     ids = I.image_ids(images, split)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        new = new_distinct_rows(batch, f"{sink}/seen", batch_id).drop("hour")
+        new = new_distinct_rows(batch, f"{sink}/seen", batch_id)
         resolved = I.map_classes(new.join(ids, "file_name", "left"), class_map)
         reason = (F.when(F.col("image_id").isNull(), F.lit("unknown_file"))
                   .when(F.col("category_id").isNull(), F.lit("unmapped_class")))
@@ -108,7 +115,7 @@ def start_detection_ingest(spark: SparkSession, source: str, sink: str, checkpoi
         _write_batch(resolved.where(F.col("reason").isNotNull()), f"{sink}/quarantine", batch_id)
         resolved.unpersist()
 
-    writer = read_detection_stream(spark, source).writeStream.option("checkpointLocation", checkpoint) \
+    writer = read_detection_stream(spark, source, files_per_batch).writeStream.option("checkpointLocation", checkpoint) \
         .foreachBatch(on_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
