@@ -34,6 +34,7 @@ COUNT_KEYS = ["model", "window_start", "class_id"]
 
 SEEN = T.StructType([*DETECTIONS, T.StructField("day", T.LongType()), T.StructField("batch", T.LongType())])
 COUNTS = "model string, window_start timestamp, class_id int, n bigint, n_confident bigint, batch bigint"
+RESOLVED = T.StructType([*DETECTIONS, T.StructField("image_id", T.LongType()), T.StructField("category_id", T.IntegerType())])
 
 
 def read_detection_stream(spark: SparkSession, source: str, files_per_batch: int | None = 1) -> DataFrame:
@@ -127,10 +128,10 @@ def ingested_results(spark: SparkSession, sink: str, max_det: int = 300) -> Data
     Accepted rows keep unmapped classes until the cap is applied, so the
     most-confident cut per image is the same as in batch normalisation.
     """
-    accepted = spark.read.parquet(f"{sink}/results").drop("batch")
+    accepted = spark.read.schema(RESOLVED).parquet(f"{sink}/results")
     capped = I.cap_per_image(accepted, max_det).where(F.col("category_id").isNotNull())
     return I.to_coco_results(capped)
 
 
 def quarantined(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(f"{sink}/quarantine").drop("batch")
+    return spark.read.schema(T.StructType([*RESOLVED, T.StructField("reason", T.StringType())])).parquet(f"{sink}/quarantine")

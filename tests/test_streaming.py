@@ -24,3 +24,15 @@ def test_counts_after_an_empty_file(spark):
         counts = S.class_counts_table(spark, f"{run}/out").collect()
         assert rows or not counts
     assert sorted((r["class_id"], r["n"], r["n_confident"]) for r in counts) == [(3, 1, 0), (3, 1, 1)]
+
+
+def test_ingest_after_an_empty_file(spark):
+    run = tempfile.mkdtemp(prefix="stream-")
+    images = spark.createDataFrame([(7, "a.jpg", "test")], "id bigint, file_name string, split string")
+    classes = spark.createDataFrame([], "model_class_id int, category_id int")
+    for rows in arrive(spark, f"{run}/in"):
+        S.start_detection_ingest(spark, f"{run}/in", f"{run}/out", f"{run}/state", images, classes).awaitTermination()
+        results = S.ingested_results(spark, f"{run}/out").collect()
+        assert rows or not results
+    assert [(r["image_id"], r["category_id"], r["score"]) for r in results] == [(7, 4, 0.5)]
+    assert S.quarantined(spark, f"{run}/out").count() == 0
