@@ -6,16 +6,19 @@ however many records they come from.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boxlake.functions.ordering import GROUP_LIMIT_THRESHOLD
 from boxlake.operators.matching import iou_expr, overlapping_pairs
-from boxlake.session import work_folder
+from boxlake.session import ship_package, work_folder
 
 BOX = ["px", "py", "pw", "ph"]
 PLACE = ["image_id", "category_id", *BOX]
+#: Pairs of boxes that a task compares at once, more only if one image and class has more.
+PAIRS = 1_000_000
 
 
 def _other(boxes: DataFrame, *columns: Column) -> DataFrame:
@@ -57,42 +60,84 @@ def find_label_errors(gt: DataFrame, preds: DataFrame, models: DataFrame, agree:
 
 
 def _stored(df: DataFrame) -> DataFrame:
-    folder = work_folder(df.sparkSession, "conflicts")
+    folder = work_folder(df.sparkSession, "merged-boxes")
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def displaced(conflicts: DataFrame) -> DataFrame:
-    """Those (``later``) that lose a conflict with an ``earlier`` one that stays.
-
-    Every round settles all who have nobody undecided before them: they stay, and
-    those in conflict with them go. The number of rounds is that of the longest
-    chain of boxes that depend on each other, not the number of boxes.
-    """
-    gone = []
-    conflicts = _stored(conflicts)
-    while not conflicts.isEmpty():
-        waiting = conflicts.select(F.col("later").alias("earlier")).distinct()
-        lost = _stored(conflicts.join(waiting, "earlier", "left_anti").select("later").distinct())
-        gone.append(lost)
-        conflicts = _stored(conflicts.join(lost, "later", "left_anti").join(
-            lost.withColumnRenamed("later", "earlier"), "earlier", "left_anti"))
-    return reduce(DataFrame.unionByName, gone) if gone else conflicts.select("later")
-
-
-def merge_results(preds: DataFrame, iou: float = 0.5) -> DataFrame:
+def _conflicts(boxes: np.ndarray, sizes: np.ndarray, iou: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (earlier, later) of one group whose IoU is ``iou`` or more; groups of ``sizes`` follow each other."""
+    at = np.arange(boxes.shape[1])
+    behind = np.repeat(np.cumsum(sizes), sizes) - at - 1
+    a = np.repeat(at, behind)
+    b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(behind) - behind, behind)
+    (px, py, pw, ph), (gx, gy, gw, gh) = boxes[:, a], boxes[:, b]
+    inter = (np.maximum(0, np.minimum(px + pw, gx + gw) - np.maximum(px, gx))
+             * np.maximum(0, np.minimum(py + ph, gy + gh) - np.maximum(py, gy)))
+    union = pw * ph + gw * gh - inter
+    hit = np.divide(inter, union, out=np.zeros(len(a)), where=union > 0) >= iou
+    return a[hit], b[hit]
+
+
+def staying(boxes: np.ndarray, sizes: np.ndarray, iou: float) -> np.ndarray:
+    """Whether each box stays beside those before it in its group."""
+    stays = np.ones(boxes.shape[1], bool)
+    ends, chunk = np.cumsum(sizes), np.cumsum(sizes * (sizes - 1) // 2) // PAIRS
+    cuts = np.flatnonzero(np.diff(chunk, prepend=-1, append=-1))
+    for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+        begin, end = ends[low] - sizes[low], ends[high - 1]
+        earlier, later = _conflicts(boxes[:, begin:end], sizes[low:high], iou)
+        while len(earlier):  # who has nobody undecided before them stays, and those in conflict with them go
+            waits, goes = np.zeros((2, end - begin), bool)
+            waits[later] = True
+            goes[later[~waits[earlier]]] = True
+            stays[begin:end] &= ~goes
+            open_ = ~(goes[earlier] | goes[later])
+            earlier, later = earlier[open_], later[open_]
+    return stays
+
+
+def _settle(iou: float):
+    def run(batches):
+        for batch in batches:
+            best = batch.column("best")
+            sizes, rows = best.value_lengths().to_numpy().astype(np.int64), best.flatten()
+            stays = staying(np.stack([rows.field(c).to_numpy(zero_copy_only=False) for c in BOX]), sizes, iou)
+            offsets = np.append(0, np.cumsum(stays))[np.append(0, np.cumsum(sizes))]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-1], pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), rows.filter(pa.array(stays)))],
+                batch.schema.names)
+    return run
+
+
+def merge_results(preds: DataFrame, iou: float = 0.5, block: int = GROUP_LIMIT_THRESHOLD) -> DataFrame:
     """One result from those of all models, without double boxes.
 
     By descending score (then model and position) a prediction stays unless its IoU
     with one of its image and class that stays is ``iou`` or more. Of equal boxes
     only the first can stay, so the others take no part.
+
+    The first ``block`` boxes of every image and class are settled at once, then
+    those behind them that none of the staying ones displaces, and so on. Boxes are
+    compared with staying ones only, which are few however many an image has.
     """
     preds = preds.withColumnRenamed("pred_category", "category_id")
     turn = F.struct((-F.col("score")).alias("down"), "model", "pred_pos")
-    boxes = preds.groupBy(*PLACE).agg(F.min(turn).alias("turn")).select(*PLACE, "turn", "turn.model", "turn.pred_pos")
-    met = overlapping_pairs(boxes, _other(boxes, F.col("turn").alias("before")), same=["category_id"])
-    conflicts = met.where((F.col("before") < F.col("turn")) & (iou_expr() >= iou)).select(
-        F.struct("before.model", "before.pred_pos").alias("earlier"), F.struct("model", "pred_pos").alias("later"))
-    gone = displaced(conflicts).select("later.model", "later.pred_pos")
-    return boxes.join(gone, ["model", "pred_pos"], "left_anti").select(
-        "model", "pred_pos", "image_id", "category_id", F.array(*BOX).alias("bbox"), (-F.col("turn.down")).alias("score"))
+    ship_package(preds.sparkSession)
+    boxes = _stored(preds.groupBy(*PLACE).agg(F.min(turn).alias("turn")))
+    group = ["image_id", "category_id"]
+    kept = boxes.where("category_id is null").select(*group, "turn", *BOX)  # of no class, so of no common one
+    left = boxes.where("category_id is not null")
+    while not left.isEmpty():
+        ranked = left.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy("turn")))
+        best = ranked.where(F.col("rank") <= block).groupBy(*group).agg(
+            F.sort_array(F.collect_list(F.struct("turn", *BOX))).alias("best")).select(
+            *group, F.when(F.size("best") == block, F.element_at("best", -1)["turn"]).alias("last"), "best")
+        stay = _stored(best.mapInArrow(_settle(iou), best.schema).select(*group, "last", F.inline("best")))
+        kept = kept.unionByName(stay.drop("last"))
+        full = stay.where("last is not null")
+        behind = left.join(full.select(*group, "last").distinct(), group).where(F.col("turn") > F.col("last")).drop("last")
+        staying = _other(full).withColumnsRenamed({"image_id": "image", "category_id": "category"})
+        left = _stored(behind.join(staying, (F.col("image_id") == F.col("image")) & (F.col("category_id") == F.col("category"))
+                                   & (iou_expr() >= iou), "left_anti"))
+    return kept.select("turn.model", "turn.pred_pos", *group, F.array(*BOX).alias("bbox"), (-F.col("turn.down")).alias("score"))

@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from boxlake.operators import agreement
 from boxlake.operators.calibration import calibrate
 from boxlake.plans import evaluation, scoring
 from boxlake.sources.tables import read_table
@@ -43,6 +44,26 @@ def test_merged_results(spark, root, accepted):
     assert len(report) == 12 * (len(models) + 1)
 
 
+def test_merging_a_chain_of_boxes(spark, monkeypatch):
+    """Every box overlaps the next one: the work doesn't grow with the chain, and small blocks change nothing."""
+    stored, store = [], agreement._stored
+    monkeypatch.setattr(agreement, "_stored", lambda df: stored.append(1) or store(df))
+    draw = np.random.default_rng(2)
+    rows = [(1, 2, 10.0 * i, 0.0, 40.0, 40.0, 1 - i / 100, "m", i) for i in range(30)]
+    rows += [(1, 3, *(float(v) for v in draw.integers(1, 30, 4)), float(draw.integers(0, 9)) / 9, "m", 30 + i) for i in range(60)]
+    rows += [(1, None, 0.0, 0.0, 9.0, 9.0 + i, 0.5, "m", 90 + i) for i in range(2)]
+    preds = spark.createDataFrame(rows, "image_id long, pred_category int, px double, py double, pw double, ph double, "
+                                        "score double, model string, pred_pos long")
+    want = []
+    for r in sorted(rows, key=lambda r: (-r[6], r[8])):
+        if all(r[1] is None or r[1] != q[1] or overlap(r[2:6], q[2:6]) < 0.5 for q in want):
+            want.append(r)
+    positions = sorted(r[8] for r in want)
+    assert sorted(r["pred_pos"] for r in agreement.merge_results(preds).collect()) == positions
+    assert len(stored) <= 3
+    assert sorted(r["pred_pos"] for r in agreement.merge_results(preds, block=16).collect()) == positions
+
+
 def test_label_errors(spark, root, accepted):
     preds, gt = defaultdict(list), defaultdict(list)
     for p in accepted:
