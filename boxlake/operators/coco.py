@@ -7,8 +7,8 @@ Plan, and why it scales:
    one task whole).
 2. Matching is per (model, image, class) and depends on nothing else, so it
    runs once for all 10 IoU levels and 4 area ranges. Each group is one row
-   holding its GT and prediction arrays (at most 100 predictions); Arrow
-   batches of groups are matched in NumPy. A prediction's outcome at every
+   holding its pairs of a prediction and a GT that overlap enough; they are
+   visited once for all levels and ranges. A prediction's outcome at every
    (area range, IoU level) is packed into two 40-bit masks: matched to a
    counted GT (true positive) and matched to an ignored GT.
 3. Accumulation orders a class's predictions by (score desc, image, rank).
@@ -30,7 +30,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,108 +53,78 @@ def ranked_detections(preds: DataFrame, max_det: int = 100) -> DataFrame:
     return preds.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= max_det)
 
 
-def _match_arrays(gbox, garea, gcrowd, dbox, darea):
-    """Outcome masks of one (image, class) group; see the module docstring."""
-    n_d, n_g = len(dbox), len(gbox)
-    tp_bits = np.zeros(n_d, dtype=np.int64)
-    ig_bits = np.zeros(n_d, dtype=np.int64)
-    if n_d == 0 or n_g == 0:
-        return tp_bits, ig_bits
-    dx, dy, dw, dh = dbox.T
-    gx, gy, gw, gh = gbox.T
-    iw = np.minimum(dx[:, None] + dw[:, None], gx + gw) - np.maximum(dx[:, None], gx)
-    ih = np.minimum(dy[:, None] + dh[:, None], gy + gh) - np.maximum(dy[:, None], gy)
-    inter = np.where((iw > 0) & (ih > 0), iw * ih, 0.0)
-    union = np.where(gcrowd[None, :], (dw * dh)[:, None], (dw * dh)[:, None] + gw * gh - inter)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        ious = np.where(union > 0, inter / union, 0.0)
-    thr = np.minimum(np.array(IOU_LEVELS), 1 - 1e-10)
-    cand = np.flatnonzero(ious.max(axis=1) >= thr.min())
-    if cand.size == 0:
-        return tp_bits, ig_bits
-    shifts = np.arange(N_IOU, dtype=np.int64)
-    for a, (lo, hi) in enumerate(AREA_BOUNDS):
-        g_ig = gcrowd | (garea < lo) | (garea > hi)
-        order = np.argsort(g_ig, kind="stable")
-        ig_s, crowd_s, iou_s = g_ig[order], gcrowd[order], ious[:, order]
-        taken = np.zeros((N_IOU, n_g), dtype=bool)
-        rev = slice(None, None, -1)
-        for d in cand:
-            row = iou_s[d]
-            ok = (~taken | crowd_s[None, :]) & (row[None, :] >= thr[:, None])
-            if not ok.any():
-                continue
-            best = np.full(N_IOU, -1)
-            for mask in (ok & ~ig_s[None, :], ok & ig_s[None, :]):
-                vals = np.where(mask, row[None, :], -1.0)
-                last_max = n_g - 1 - np.argmax(vals[:, rev], axis=1)
-                best = np.where((best < 0) & mask.any(axis=1), last_max, best)
-            hit = best >= 0
-            t_idx = np.flatnonzero(hit)
-            taken[t_idx, best[hit]] = True
-            is_ig = np.zeros(N_IOU, dtype=bool)
-            is_ig[hit] = ig_s[best[hit]]
-            tp_bits[d] |= int(np.sum((hit & ~is_ig) << shifts)) << (a * N_IOU)
-            ig_bits[d] |= int(np.sum((hit & is_ig) << shifts)) << (a * N_IOU)
-    return tp_bits, ig_bits
-
-
 def _match_batches(batches):
-    for pdf in batches:
-        out = []
-        for r in pdf.itertuples(index=False):
-            dbox = np.column_stack([r.px, r.py, r.pw, r.ph]).astype(np.float64)
-            gbox = np.column_stack([r.gx, r.gy, r.gw, r.gh]).astype(np.float64)
-            tp, ig = _match_arrays(gbox, np.asarray(r.garea, dtype=np.float64),
-                                   np.asarray(r.gcrowd, dtype=np.int64) != 0, dbox, dbox[:, 2] * dbox[:, 3])
-            out.append(pd.DataFrame({
-                "model": r.model, "image_id": r.image_id, "category_id": r.category_id,
-                "rank": r.rank, "pred_pos": r.pred_pos, "score": r.score, "parea": dbox[:, 2] * dbox[:, 3],
-                "tp_bits": tp, "ig_bits": ig}))
-        if out:
-            yield pd.concat(out, ignore_index=True)
-
+    """Outcome masks of the predictions of each (model, image, class) by rank; see the module docstring.
 
-DET_SCHEMA = ("model string, image_id bigint, category_id int, rank int, pred_pos bigint, score double, "
-              "parea double, tp_bits bigint, ig_bits bigint")
+    A prediction takes, separately at every area range and IoU level, the free GT
+    with the highest IoU, and an ignored one only if no counted one is left.
+    """
+    levels = np.minimum(np.array(IOU_LEVELS), 1 - 1e-10)
+    bit = np.int64(1) << np.arange(N_AREA * N_IOU, dtype=np.int64).reshape(N_AREA, N_IOU)
+    for batch in batches:
+        pairs = batch.column("pairs")
+        flat = pairs.flatten()
+        rank, gt, iou, area, crowd = (flat.field(i).to_numpy(zero_copy_only=False) for i in range(5))
+        group = np.repeat(np.arange(len(pairs)), pairs.value_lengths().to_numpy())
+        order = np.lexsort((-gt, -iou, rank, group))
+        rank, gt, iou, area, crowd, group = (x[order] for x in (rank, gt, iou, area, crowd, group))
+        reached = np.where(iou[:, None] >= levels, bit.sum(0), 0).sum(1)
+        ignored = sum(np.where(crowd | (area < lo) | (area > hi), own.sum(), 0) for own, (lo, hi) in zip(bit, AREA_BOUNDS, strict=True))
+        first = np.flatnonzero(np.append(True, (group[1:] != group[:-1]) | (rank[1:] != rank[:-1]))[:len(group)])
+        counted, passed = (reached & ~ignored).tolist(), (reached & ignored).tolist()
+        box, shared = ((group.astype(np.int64) << 32) + gt).tolist(), crowd.tolist()
+        taken: dict[int, int] = {}
+        masks = []
+        for low, high in zip(first.tolist(), [*first[1:].tolist(), len(group)], strict=True):
+            found, done = [], 0
+            for wanted in (counted, passed):
+                before = done
+                for i in range(low, high):
+                    own = wanted[i] & ~done
+                    if own and not shared[i]:
+                        own &= ~taken.get(box[i], 0)
+                        taken[box[i]] = taken.get(box[i], 0) | own
+                    done |= own
+                found.append(done ^ before)
+            masks.append(found)
+        ends = np.zeros(len(pairs) + 1, np.int64)
+        np.maximum.at(ends, group + 1, rank)
+        ends = np.cumsum(ends)
+        bits = np.zeros((2, ends[-1]), np.int64)
+        bits[:, ends[group[first]] + rank[first] - 1] = np.array(masks, np.int64).reshape(-1, 2).T
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:3], *(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(x)) for x in bits)],
+            ["model", "image_id", "pred_category", "tp", "ignored"])
 
 
 def match_detections(gt: DataFrame, preds: DataFrame, max_det: int = 100) -> DataFrame:
     """Per-prediction outcome masks of COCO matching at every IoU level and area range.
 
-    Only (image, class) groups where some pair reaches the lowest IoU level
-    go through the Arrow matcher; every other prediction is unmatched at
-    every level and gets empty masks directly. Groups reach Python as flat
-    numeric arrays.
+    Only pairs that reach the lowest IoU level can match (crowd regions are
+    measured against the prediction's area). Those of a model, image and class
+    are matched together; every other prediction gets empty masks.
     """
     ranked = ranked_detections(preds, max_det)
-    # Groups where some prediction reaches the lowest IoU level with a GT of its class (crowd
-    # regions measured against the prediction's area); only these can match anything.
-    lowest = float(min(IOU_LEVELS))
-    pairs = ranked.join(gt, (ranked["image_id"] == gt["image_id"]) & (ranked["pred_category"] == gt["gt_category"]))
-    active = pairs.where(iou_expr(F.col("iscrowd") == 1) >= lowest).select(
-        "model", ranked["image_id"], F.col("pred_category").alias("category_id")).distinct()
-    dets = ranked.groupBy("model", "image_id", F.col("pred_category").alias("category_id")).agg(
-        F.sort_array(F.collect_list(F.struct("rank", "pred_pos", "px", "py", "pw", "ph", "score"))).alias("d"))
-    gts = gt.groupBy("image_id", F.col("gt_category").alias("category_id")).agg(
-        F.sort_array(F.collect_list(F.struct("gt_pos", "gx", "gy", "gw", "gh", "gt_area", "iscrowd"))).alias("g"))
-    groups = dets.join(gts, ["image_id", "category_id"]).join(active, ["model", "image_id", "category_id"],
-                                                              "left_semi")
-    def field(arr: str, name: str):
-        return F.transform(arr, lambda x: x[name])
-
-    groups = groups.select("model", "image_id", "category_id", *[
-        field("d", f).alias(f) for f in ("rank", "pred_pos", "px", "py", "pw", "ph", "score")
-    ], *[field("g", f).alias(n) for f, n in
-         (("gx", "gx"), ("gy", "gy"), ("gw", "gw"), ("gh", "gh"), ("gt_area", "garea"), ("iscrowd", "gcrowd"))])
+    keys = ["model", "image_id", "pred_category"]
+    boxes = gt.withColumn("g", F.row_number().over(Window.partitionBy("image_id", "gt_category").orderBy(
+        "gt_pos", "gx", "gy", "gw", "gh", "gt_area", "iscrowd"))).withColumnRenamed("gt_category", "pred_category")
+    edges = F.col("px") + F.col("py") + F.col("gx") + F.col("gy") + F.col("gw") + F.col("gh")
+    crowd = F.col("iscrowd") != 0
+    pairs = ranked.join(boxes, ["image_id", "pred_category"]).where(edges.isNotNull() & ~F.isnan(edges)).withColumn(
+        "iou", iou_expr(crowd)).where(F.col("iou") >= float(min(IOU_LEVELS)))
+    groups = pairs.groupBy(*keys).agg(F.collect_list(F.struct(
+        "rank", "g", "iou", F.col("gt_area").cast("double"), crowd.alias("crowd"))).alias("pairs"))
     ship_package(boxlake_session(preds))
-    matched = groups.mapInPandas(_match_batches, DET_SCHEMA)
-    lonely = ranked.join(active.withColumnRenamed("category_id", "pred_category"),
-                         ["model", "image_id", "pred_category"], "left_anti").select(
+    types = {f.name: f.dataType.simpleString() for f in preds.schema}
+    masks = groups.mapInArrow(_match_batches, ", ".join(f"{k} {types[k]}" for k in keys)
+                              + ", tp array<bigint>, ignored array<bigint>")
+
+    def mask(name: str):
+        return F.coalesce(F.get(name, F.col("rank") - 1), F.lit(0).cast("long"))
+
+    return ranked.join(masks, keys, "left").select(
         "model", "image_id", F.col("pred_category").alias("category_id"), F.col("rank").cast("int"), "pred_pos",
-        "score", (F.col("pw") * F.col("ph")).alias("parea"), F.lit(0).cast("long").alias("tp_bits"),
-        F.lit(0).cast("long").alias("ig_bits"))
-    return matched.unionByName(lonely)
+        "score", (F.col("pw") * F.col("ph")).alias("parea"), mask("tp").alias("tp_bits"), mask("ignored").alias("ig_bits"))
 
 
 def _area_flags(area_col: str) -> list:

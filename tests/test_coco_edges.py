@@ -1,7 +1,11 @@
 """Models and classes that leave nothing to score still get their rows."""
 
+import time
+
+import pyarrow as pa
 import pytest
 
+from boxlake.operators import coco
 from boxlake.plans import evaluation
 from boxlake.sources.tables import ANNOTATIONS, BASELINES, CATEGORIES, IMAGES, PREDICTIONS
 
@@ -54,3 +58,30 @@ def test_baselines_come_with_the_headline_values(spark, root, tmp_path):
     sizes = {(r["model"], r["size"]): (r["map"], r["ar"]) for r in evaluation.metrics_by_size(spark, root).collect()}
     assert sizes["good", "medium"] == pytest.approx((1, 1)) and sizes["idle", "medium"] == pytest.approx((0, 0))
     assert sizes["good", "small"] == (None, None)
+
+
+def test_equal_boxes_are_taken_one_by_one(spark):
+    """Two equal GT boxes serve two predictions, a crowd region any number, and a third prediction stays unmatched."""
+    box = (10.0, 10.0, 50.0, 50.0)
+    gt = spark.createDataFrame([(1, 0, 1, *box, 2500.0, 0)] * 2 + [(2, 1, 1, *box, 2500.0, 1)],
+                               "image_id long, gt_pos long, gt_category int, gx double, gy double, gw double, gh double, "
+                               "gt_area double, iscrowd int")
+    preds = spark.createDataFrame([("m", i, 3 * i + k, 1, *box, 0.9 - k / 10) for i in (1, 2, 3) for k in range(3)],
+                                  "model string, image_id long, pred_pos long, pred_category int, px double, py double, "
+                                  "pw double, ph double, score double")
+    found = {(r["image_id"], r["rank"]): (r["tp_bits"] & 1, r["ig_bits"] & 1) for r in coco.match_detections(gt, preds).collect()}
+    assert found == {(1, 1): (1, 0), (1, 2): (1, 0), (1, 3): (0, 0), **{(2, k): (0, 1) for k in (1, 2, 3)},
+                     **{(3, k): (0, 0) for k in (1, 2, 3)}}
+
+
+def test_many_small_groups_are_matched_together():
+    """A hundred thousand images with one pair each take about a second, not minutes."""
+    n = 100_000
+    pair = {"rank": 1, "g": 1, "iou": 0.8, "area": 2500.0, "crowd": False}
+    kind = pa.list_(pa.struct([("rank", pa.int32()), ("g", pa.int32()), ("iou", pa.float64()), ("area", pa.float64()), ("crowd", pa.bool_())]))
+    batch = pa.RecordBatch.from_arrays([pa.array(["m"] * n), pa.array(range(n)), pa.array([1] * n), pa.array([[pair]] * n, kind)],
+                                       ["model", "image_id", "pred_category", "pairs"])
+    begun = time.process_time()
+    rows = next(coco._match_batches(iter([batch])))
+    assert time.process_time() - begun < 10
+    assert set(rows.column("tp").flatten().to_pylist()) == {0b1111111 | 0b1111111 << 20}
