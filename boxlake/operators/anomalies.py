@@ -223,11 +223,14 @@ def forest_scores(boxes: DataFrame, n_trees: int = 100, max_samples: int = 256,
     rows = fit_isolation_forest(boxes, n_trees, max_samples, seed, min_boxes).collect()
     forests: dict[str, list] = {}
     for r in rows:
+        feature = np.array(r["feature"], dtype=np.int64)
+        leaf, own = feature < 0, np.arange(len(feature))
+        # Where to go from a node: right, or left if the value is below the threshold. Leaves lead to themselves.
+        moves = np.stack([np.where(leaf, own, r["right"]), np.where(leaf, own, r["left"])], 1).ravel()
         forests.setdefault(r["category_name"], []).append((
-            r["tree"], r["sample_size"], np.array(r["feature"], dtype=np.int64),
-            np.array(r["threshold"], dtype=np.float64), np.array(r["left"], dtype=np.int64),
-            np.array(r["right"], dtype=np.int64), np.array(r["leaf_value"], dtype=np.float64)))
-    norms = {cls: _c(trees[0][1]) for cls, trees in forests.items()}
+            r["sample_size"], np.maximum(feature, 0), np.array(r["threshold"], dtype=np.float64), moves,
+            np.array(r["leaf_value"], dtype=np.float64)))
+    norms = {cls: _c(trees[0][0]) for cls, trees in forests.items()}
 
     def score(batches):
         for pdf in batches:
@@ -236,19 +239,14 @@ def forest_scores(boxes: DataFrame, n_trees: int = 100, max_samples: int = 256,
                 continue
             out = []
             for cls, part in pdf.groupby("category_name", sort=False):
-                x = part[FOREST_FEATURES].to_numpy(dtype=np.float64)
-                total = np.zeros(len(x))
-                for _, _, feat, thr, lft, rgt, leaf in forests[cls]:
-                    idx = np.zeros(len(x), dtype=np.int64)
-                    while True:
-                        f = feat[idx]
-                        inner = f >= 0
-                        if not inner.any():
-                            break
-                        val = x[np.arange(len(x)), np.where(inner, f, 0)]
-                        nxt = np.where(val < thr[idx], lft[idx], rgt[idx])
-                        idx = np.where(inner, nxt, idx)
-                    total += leaf[idx]
+                x = part[FOREST_FEATURES].to_numpy(dtype=np.float64).ravel()
+                row = np.arange(len(part)) * len(FOREST_FEATURES)
+                total = np.zeros(len(part))
+                for size, feature, threshold, moves, leaf in forests[cls]:
+                    at = np.zeros(len(part), dtype=np.int64)
+                    for _ in range(math.ceil(math.log2(max(size, 2)))):
+                        at = moves[2 * at + (x[row + feature[at]] < threshold[at])]
+                    total += leaf[at]
                 s = np.power(2.0, -(total / len(forests[cls])) / norms[cls])
                 out.append(part[["category_name", *BOX_KEY]].assign(score=s))
             yield pd.concat(out)
@@ -261,7 +259,8 @@ def forest_scores(boxes: DataFrame, n_trees: int = 100, max_samples: int = 256,
 def isolation_outliers(boxes: DataFrame, contamination: float = 0.05, seed: int = 42,
                        scores: DataFrame | None = None) -> DataFrame:
     """Boxes whose forest score lies strictly above their class's (1 - contamination) quantile."""
-    scores = scores if scores is not None else forest_scores(boxes, seed=seed)
+    if scores is None:  # one narrow row per box: cached, so that the cut and the flags don't score every box again
+        scores = forest_scores(boxes, seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
     cut = exact_quantiles(scores, ["category_name"], "score", {"cut": 1.0 - contamination}, tie_cols=BOX_KEY)
     flagged = scores.join(F.broadcast(cut), "category_name").where(F.col("score") > F.col("cut"))
     return flagged.select("category_name", *BOX_KEY, "score")

@@ -94,3 +94,9 @@ def test_laws_on_tables(spark, data_root):
     for cls, part in stats.groupby("category_name"):
         assert all((cls, r.split, r.frame_pos, r.label_pos) in either for r in part.itertuples())
         assert len(part) == min(9, sum(1 for e in either if e[0] == cls))
+
+
+def test_boxes_are_scored_once(spark, capsys):
+    """The cut and the flags read the same stored scores."""
+    A.isolation_outliers(flatten_boxes(made_up_frames(spark, 40))).explain()
+    assert "InMemoryTableScan" in capsys.readouterr().out
