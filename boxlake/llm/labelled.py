@@ -18,6 +18,15 @@ def fold(column: str | F.Column, folds: int) -> F.Column:
     return F.coalesce(F.pmod(F.crc32(F.col(column).cast("string").cast("binary")), F.lit(folds)), F.lit(-1))
 
 
+#: Up to so many labels travel to all tasks; more are joined by a shuffle of the rows.
+BROADCAST_LABELS = 200_000
+
+
+def with_labels(rows: DataFrame, labels: DataFrame, number: float) -> DataFrame:
+    """Join about ``number`` labels to their rows; whole texts are shuffled only if these are very many."""
+    return rows.join(F.broadcast(labels) if number <= BROADCAST_LABELS else labels, "id")
+
+
 def training_sample(rows: DataFrame, labels: DataFrame, bound: int, per_label: bool = False) -> pd.DataFrame:
     """The first ``bound`` labelled rows in a fixed pseudo-random order of their ids.
 
@@ -30,10 +39,11 @@ def training_sample(rows: DataFrame, labels: DataFrame, bound: int, per_label: b
         return pd.concat([training_sample(rows, labels.where(F.col("label") == x), bound // 2) for x in (0, 1)],
                          ignore_index=True)
     order = F.xxhash64(F.lit(17), "id")
-    share = 4 * bound / max(labels.count(), 1)
+    number = labels.count()
+    share = 4 * bound / max(number, 1)
     while True:
         early = labels if share >= 1 else labels.where(order < int(share * 2 ** 64) - 2 ** 63)
-        sample = rows.join(early, "id").orderBy(order, "id").limit(bound).toPandas()
+        sample = with_labels(rows, early, min(share, 1) * number).orderBy(order, "id").limit(bound).toPandas()
         if share >= 1 or len(sample) == bound:
             return sample
         share *= 4

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from boxlake.llm.labelled import training_sample
+from boxlake.llm.labelled import training_sample, with_labels
 
 
 def test_training_sample_takes_the_first_rows_of_the_order(spark):
@@ -16,3 +16,15 @@ def test_training_sample_takes_the_first_rows_of_the_order(spark):
             wanted = every["id"][every["label"] == label].tolist()[:25]
             assert halves["id"][halves["label"] == label].tolist() == wanted
     assert training_sample(spark.range(10), labels.limit(0), 50).empty
+
+
+def test_few_labels_do_not_shuffle_the_texts(spark, capsys):
+    labels = spark.range(6000).groupBy("id").count()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the labels' size were unknown
+    try:
+        with_labels(spark.range(100), labels, 6000).explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        with_labels(spark.range(100), labels, 6_000_000).explain()
+        assert "SortMergeJoin" in capsys.readouterr().out
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
