@@ -6,6 +6,9 @@ word gets the network's probability of such a word, times its share among them
 by its count. So every word of every text has a probability, and all
 probabilities sum to one.
 
+The network starts from some whole texts. Then every task trains a copy of it on
+all of its own texts, and the copies' mean, weighted by their words, is the model.
+
 Counts of words that make up a fixed share of all words travel to the tasks. They
 are few, whatever the corpus holds. All other words look their counts up in a
 join, in which no word can be frequent.
@@ -13,6 +16,9 @@ join, in which no word can be frequent.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from copy import deepcopy
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +27,21 @@ from pyspark.sql import functions as F
 from boxlake.llm.gated_network import Network, Trainer
 from boxlake.llm.labelled import fold
 from boxlake.llm.stages import arrow_stage, documents_table, written
-from boxlake.llm.words import TOKENS, lists, words_of
+from boxlake.llm.words import TOKENS, lists, slices, text_buffers, words_of
 
-#: Training texts that the network is fitted to, each as a whole, and how often it reads them.
+#: Training texts that the network starts from, each as a whole, and how often it reads them.
 TRAINING_TEXTS = 1_500
 PASSES = 2
 #: Texts read side by side in training: fewer mean more steps towards the best network.
 TRAINING_LANES = 32
+#: Size of steps when the tasks go on with all texts: copies that stray less have a better mean.
+SHARED_RATE = 0.001
+#: Tasks learn longer texts in pieces of this many words, side by side.
+PIECE = 4_096
+#: Rows that a copy's parameters travel in, so that several tasks take the mean.
+SHARES = 16
+#: Texts are scored and learned about so many bytes at a time, whatever the size of a batch.
+PART_BYTES = 4 << 20
 #: Words that the network tells apart.
 VOCABULARY = 2_048
 #: Words that make up at least one in this many travel to the tasks: no more words than that.
@@ -46,6 +60,20 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(counts)
 
 
+def _parts(column: pa.Array) -> Iterator[tuple[int, int]]:
+    """First text and number of texts of each part of a column."""
+    for low, high in slices(text_buffers(column)[1], PART_BYTES):
+        yield low, high - low
+
+
+def _pieces(counts: np.ndarray) -> np.ndarray:
+    """Sizes of the pieces that texts of these sizes are learned in."""
+    number = -(-counts // PIECE)
+    sizes = np.full(number.sum(), PIECE)
+    sizes[np.cumsum(number) - 1] = counts - (number - 1) * PIECE
+    return sizes
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """``key, n``: how often each word's hash, and the end of a text, occurs in column ``text``."""
     def count(batches):
@@ -93,6 +121,31 @@ class LanguageModel:
         for _ in range(passes if len(counts) else 0):
             trainer.learn(self.numbers(hashes), counts, TRAINING_LANES)
 
+    def fit_all(self, texts: DataFrame) -> None:
+        """Go on with every text of column ``text``, each task with its own ones."""
+        def learn(batches):
+            network, words = deepcopy(self.network), 0
+            trainer = Trainer(network, SHARED_RATE)
+            for batch in batches:
+                for part in _parts(batch.column("text")):
+                    hashes, counts = _tokens(batch.column("text").slice(*part))
+                    trainer.learn(self.numbers(hashes), _pieces(counts))
+                    words += len(hashes)
+            if words:
+                shares = [x.astype(np.float64).tobytes() for x in np.array_split(network.flat(), SHARES)]
+                yield pa.RecordBatch.from_arrays([pa.array(range(SHARES)), pa.array([words] * SHARES), pa.array(shares)],
+                                                 ["share", "words", "numbers"])
+
+        def mean(found: pa.Table) -> pa.Table:
+            words = found.column("words").to_numpy()
+            total = sum(n * np.frombuffer(x.as_py()) for n, x in zip(words, found.column("numbers"), strict=True))
+            return pa.table({"share": found.column("share")[:1], "numbers": [(total / words.sum()).tobytes()]})
+
+        shares = (arrow_stage(texts.select("text"), learn, "share bigint, words bigint, numbers binary")
+                  .groupBy("share").applyInArrow(mean, "share bigint, numbers binary").collect())
+        if shares:
+            self.network.load(np.concatenate([np.frombuffer(r["numbers"]) for r in sorted(shares, key=lambda r: r["share"])]))
+
     def score(self, texts: pa.Array) -> pa.RecordBatch:
         """Per text: words, known words and both models' log10 probabilities but for the rare words' counts.
 
@@ -120,8 +173,10 @@ class LanguageModel:
 def learn_language(texts: DataFrame, training_texts: int = TRAINING_TEXTS) -> tuple[LanguageModel, DataFrame]:
     """A model of all texts (columns ``id``, ``text``) and the table of their word counts.
 
-    The counts cover every text. The network is fitted to at most
-    ``training_texts`` whole ones, the first in a fixed pseudo-random order.
+    Both learn from every text. The network starts from at most
+    ``training_texts`` whole ones, the first in a fixed pseudo-random order, and
+    goes on with all if there are more. Which texts share a task then has a
+    slight effect on it.
     """
     counts = written(word_counts(texts), "word-counts")
     model = LanguageModel(counts)
@@ -129,6 +184,8 @@ def learn_language(texts: DataFrame, training_texts: int = TRAINING_TEXTS) -> tu
     order, share = F.xxhash64(F.lit(23), "id", "text"), 2 * training_texts / number
     early = texts if share >= 1 else texts.where(order < int(share * 2 ** 64) - 2 ** 63)
     model.fit(early.orderBy(order).limit(training_texts).select("text").toArrow().column("text").combine_chunks())
+    if number > training_texts:
+        model.fit_all(texts)
     return model, counts
 
 
@@ -150,10 +207,11 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     def score(batches):
         for batch in batches:
-            if batch.num_rows:
-                found = model.score(batch.column("text"))
-                yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("held_out"), *found.columns],
-                                                 ["id", "held_out", *found.schema.names])
+            for part in _parts(batch.column("text")):
+                found = model.score(batch.column("text").slice(*part))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").slice(*part), batch.column("held_out").slice(*part), *found.columns],
+                    ["id", "held_out", *found.schema.names])
 
     scored = written(arrow_stage(own, score, f"id {own.schema['id'].dataType.simpleString()}, held_out boolean, "
                                  "n_tokens bigint, n_known bigint, base_score double, score double, "

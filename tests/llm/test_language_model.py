@@ -58,6 +58,19 @@ def test_chances_sum_to_one():
     assert abs(np.exp(net.outputs(state, np.arange(10))).sum() - 1) < 1e-5
 
 
+def test_network_learns_from_every_text(spark):
+    texts = spark.createDataFrame([(i, f"only{i} here") for i in range(60)], "id long, text string").repartition(3)
+    model, counts = language_model.learn_language(texts, training_texts=5)
+    untrained = language_model.LanguageModel(counts).network.parts["read"]
+    changed = (model.network.parts["read"] != untrained).any(1)
+    assert len(changed) == 63 and changed[:62].all()  # the end, 61 words, and no other word
+
+
+def test_long_texts_are_learned_whole():
+    sizes = language_model._pieces(np.array([1, 4_096, 4_097, 10_000]))
+    assert sizes.tolist() == [1, 4_096, 4_096, 1, 4_096, 4_096, 1_808]
+
+
 def test_scores_of_odd_texts(spark):
     draw = random.Random(5)
     kinds = [[f"{a}{b}" for b in range(40)] for a in ("Ka", "lö")]
