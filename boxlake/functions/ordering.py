@@ -85,13 +85,13 @@ def _group_sizes(df: DataFrame, group_cols: Sequence[str]) -> tuple[int, int]:
 
 
 def _bucketed(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[_ColLike],
-              num_partitions: int | None, max_group_rows: int | None = None) -> DataFrame:
-    """``df`` with a ``_bucket`` column: 0 when every group fits one task, else key-range buckets."""
+              num_partitions: int | None, max_group_rows: int | None = None) -> tuple[DataFrame, bool]:
+    """``df`` with a ``_bucket`` column: 0 when every group fits one task, else key-range buckets; and which it is."""
     largest, total = _group_sizes(df, group_cols)
     if largest <= (MAX_GROUP_ROWS if max_group_rows is None else max_group_rows):
-        return df.withColumn("_bucket", F.lit(0))
+        return df.withColumn("_bucket", F.lit(0)), False
     n = _partitions(df, num_partitions)
-    return with_key_buckets(df, [*group_cols, *order_cols], n, total=total).repartition(n, "_bucket")
+    return with_key_buckets(df, [*group_cols, *order_cols], n, total=total).repartition(n, "_bucket"), True
 
 
 def _bucket_offsets(per_bucket: DataFrame, group_cols: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
@@ -109,7 +109,7 @@ def row_numbers(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[_
     group's earlier buckets, a table of at most groups x buckets rows.
     ``order_cols`` should make rows unique within a group.
     """
-    b = _bucketed(df, group_cols, order_cols, num_partitions)
+    b, _ = _bucketed(df, group_cols, order_cols, num_partitions)
     w = Window.partitionBy(*group_cols, "_bucket").orderBy(*_cols(order_cols))
     b = b.withColumn("_rn", F.row_number().over(w))
     counts = b.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
@@ -207,17 +207,21 @@ def running_sums(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[
     """Add ``{prefix}{v}``: the sum of ``v`` over the rows of the same group that come earlier in order.
 
     The sum is exclusive (the row itself is not counted) and ``order_cols``
-    must order rows totally within a group. Rows are split into key-range
-    buckets (see ``with_key_buckets``), so a group of any size is spread over many
-    tasks; each bucket's running sums come from a window, and the totals of
-    the group's earlier buckets (a table of at most groups x buckets rows)
-    are added on.
+    must order rows totally within a group. Rows without a group are left out.
+    If a group is too large for one task, rows are split into key-range buckets
+    (see ``with_key_buckets``), so that it is spread over many tasks; each
+    bucket's running sums come from a window, and the totals of the group's
+    earlier buckets (a table of at most groups x buckets rows) are added on.
     """
     group_cols, value_cols = list(group_cols), list(value_cols)
-    b = _bucketed(df, group_cols, order_cols, num_partitions)
+    for c in group_cols:
+        df = df.where(F.col(c).isNotNull())
+    b, split = _bucketed(df, group_cols, order_cols, num_partitions)
     w = (Window.partitionBy(*group_cols, "_bucket").orderBy(*_cols(order_cols))
          .rowsBetween(Window.unboundedPreceding, -1))
     b = b.withColumns({f"_in_{v}": F.coalesce(F.sum(v).over(w), F.lit(0)) for v in value_cols})
+    if not split:
+        return b.select(*df.columns, *[F.col(f"_in_{v}").cast("long").alias(f"{prefix}{v}") for v in value_cols])
     totals = b.groupBy(*group_cols, "_bucket").agg(*[F.sum(v).alias(v) for v in value_cols])
     offsets = _bucket_offsets(totals, group_cols, value_cols)
     joined = b.join(offsets, [*group_cols, "_bucket"])

@@ -45,3 +45,8 @@ def test_summary_lists_models_without_results(spark):
     files = spark.createDataFrame([("/s/coco/test/a.jpg",)], "path string")
     got = {r["model"]: r["n_detections"] for r in inference.prediction_summary(results, files, models).collect()}
     assert got == {"one": 1, "two": 0}
+
+
+def test_small_groups_are_summed_without_a_join(rows):
+    summed = ordering.running_sums(rows, ["g"], ["k", "id"], ["v"])
+    assert "Join" not in summed._jdf.queryExecution().optimizedPlan().toString()
