@@ -4,27 +4,27 @@ Authors' paragraph marks don't survive copying, so paragraphs are cut by
 content: one of PARAGRAPH words begins at the smallest word-pair hash of every
 stretch of STRETCH words. PARAGRAPH + STRETCH unedited words that stand in two
 texts, whatever surrounds them, thus give both the same paragraph. Texts that
-share a band of a paragraph, or a window of WINDOW words around one, are then
-compared word by word, which gives the true ends of what they share.
+share PASSAGE words around one, or a band of it and of what is nearby, are then
+compared word by word around these places, which gives the true ends of what they share.
 """
 
 from __future__ import annotations
 
+from functools import partial
+from hashlib import md5
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxlake.llm.decontaminate import kept_grams
 from boxlake.llm.similar_sets import groups, may_hold, value_filter
-from boxlake.llm.stages import arrow_stage, documents_table, written
-from boxlake.llm.words import Words, lists, long_grams, mix, run_minima, words_of
+from boxlake.llm.stages import arrow_stage, documents_table, small_side, written
+from boxlake.llm.words import Words, lists, long_grams, mix, words_of
 
 #: Least number of words of a shared passage. Shared sentences are shorter.
 PASSAGE = 50
-#: Of every RUN windows in a row the one with the smallest hash is enough to meet in a passage.
-WINDOW = 46
-RUN = PASSAGE - WINDOW + 1
 #: A passage with one word changed keeps half of its words in a row, which hold a paragraph.
 PARAGRAPH = 15
 STRETCH = PASSAGE // 2 - PARAGRAPH
@@ -34,6 +34,10 @@ EQUAL_PER_EDITED = 4
 #: One MinHash component a band. Equal paragraphs agree in both bands and ones with a Jaccard
 #: similarity of 0.8 in at least one with probability 0.96; unrelated ones in none.
 BANDS = 2
+#: Shingles on each side of a paragraph that tell a passage from a sentence in other surroundings.
+NEARBY = 20
+#: Up to so many pairs are sent to the texts; more are shuffled together with them.
+SMALL_PAIRS = 500_000
 
 
 def paragraphs(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -44,40 +48,101 @@ def paragraphs(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return at, np.stack([mix(mix(inside + np.uint64(b + 1)).min(1) + np.uint64(b)) for b in range(BANDS)], 1)
 
 
-def _band_values(batches):
-    for batch in batches:
-        for words in words_of(batch.column("text")):
-            yield pa.RecordBatch.from_arrays([pa.array(paragraphs(words)[1].ravel().view(np.int64))], ["band"])
+def _contents(words: Words) -> list[bytes | None]:
+    """A digest of all words of each text; texts too short for a passage have none."""
+    short = words.hashes.astype(np.uint32)
+    return [md5(short[a:b].tobytes()).digest() if b - a >= PASSAGE else None
+            for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
+
+
+def _values(find):
+    """What ``find`` gives for the words, as place and hash, with a number for the text's content; once per text."""
+    def run(batches):
+        for batch in batches:
+            for words in words_of(batch.column("text")):
+                place, values = find(words)
+                digests = np.frombuffer(b"".join(d[:4] if d else bytes(4) for d in _contents(words)), np.int32)
+                content = digests[np.searchsorted(words.first, place, "right") - 1]
+                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(content)], ["value", "content"])
+    return run
+
+
+def _band_values(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    at, bands = paragraphs(words)
+    return np.repeat(at, BANDS), bands.ravel()
+
+
+def _in_several(texts: DataFrame, find) -> np.ndarray:
+    """A filter of the values that ``find`` gives for texts of different content."""
+    values = arrow_stage(texts, _values(find), "value bigint, content int").groupBy("value").agg(
+        F.min("content").alias("low"), F.max("content").alias("high"))
+    return value_filter(values.where("low < high"), "value")
+
+
+def _nearby(words: Words, at: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
+    """A MinHash component of what stands before and after each paragraph, and whether anything does."""
+    shingles, whole = words.grams(SHINGLE)
+    text = np.searchsorted(words.first, at, "right") - 1
+    low, high = words.first[text][:, None], words.first[text + 1][:, None]
+    least, some = [], []
+    for side, begin in enumerate((-NEARBY, PARAGRAPH - SHINGLE + 1)):
+        where = at[:, None] + np.arange(begin, begin + NEARBY)
+        inside = (where >= low) & (where + SHINGLE <= high)
+        seed = np.uint64(2 * band + side + BANDS + 1)
+        hashes = np.where(inside, mix(shingles[np.where(inside, where, 0)] + seed), ~np.uint64(0))
+        least.append(mix(hashes.min(1, initial=~np.uint64(0)) + seed))
+        some.append(inside.any(1))
+    return np.stack(least, 1), np.stack(some, 1)
 
 
-def _keys(passes: np.ndarray):
-    """Keys under which texts meet, and the word hashes of texts that have any.
+def meeting_keys(words: Words, passes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of all that two texts may meet under.
 
-    Bands of the paragraphs that the filter lets through are odd numbers, and
-    chosen windows that hold such a paragraph are even ones.
+    These are the bands of each paragraph that the filter lets through, together
+    with what is nearby (odd numbers), and every run of PASSAGE words that may stand
+    in another text (even ones): the filter lets all paragraphs through that the run
+    alone decides on.
     """
+    at, bands = paragraphs(words)
+    live = may_hold(passes, bands)
+    own = np.zeros(len(words.hashes) + 1, np.int64)
+    own[at[~live.all(1)] + 1] = 1
+    own = np.cumsum(own)
+    begin = np.arange(max(len(words.hashes) - PASSAGE + 1, 0))
+    begin = begin[(begin + PASSAGE <= words.last()[begin])
+                  & (own[begin + PASSAGE - PARAGRAPH + 1] == own[begin + STRETCH - 1])]
+    places, keys = [begin], [long_grams(words, PASSAGE)[begin] & ~np.uint64(1)]
+    for band in range(BANDS):
+        met = live[:, band]
+        near, some = _nearby(words, at[met], band)
+        places.append(np.repeat(at[met], 2)[some.ravel()])
+        keys.append(mix(near + bands[met, band][:, None])[some] | np.uint64(1))
+    return np.concatenate(places), np.concatenate(keys)
+
+
+def _keys(passes: np.ndarray, several: np.ndarray):
+    """Keys that two texts have, with their first and last place in the text, and the word hashes of texts with any."""
     def run(batches):
         for batch in batches:
             for words in words_of(batch.column("text")):
-                at, bands = paragraphs(words)
-                live = may_hold(passes, bands)
-                n, some = len(words.hashes), live.any(1)
-                edges = (np.bincount(np.maximum(at[some] - (WINDOW - PARAGRAPH), 0), minlength=n + 1)
-                         - np.bincount(at[some] + 1, minlength=n + 1))
-                windows = long_grams(words, WINDOW)
-                begin = run_minima(words, windows, PASSAGE, RUN)
-                begin = begin[np.cumsum(edges)[begin] > 0]
-                place = np.concatenate([begin, np.repeat(at, BANDS)[live.ravel()]])
-                keys = np.concatenate([windows[begin] & ~np.uint64(1), bands[live] | np.uint64(1)])
-                order = np.argsort(place, kind="stable")
-                ends = np.searchsorted(place[order], words.first)
+                place, keys = meeting_keys(words, passes)
+                shared = may_hold(several, keys)
+                place, keys = place[shared], keys[shared]
+                text = np.searchsorted(words.first, place, "right") - 1
+                order = np.lexsort((place, keys, text))
+                place, keys, text = place[order], keys[order], text[order]
+                new = np.ones(len(keys) + 1, bool)
+                new[1:-1] = (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])
+                ends = np.searchsorted(text[new[:-1]], np.arange(len(words.first)))
+                place = (place - words.first[text]).astype(np.int32)
                 short = words.hashes.astype(np.uint32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(words.low, words.high - words.low), pa.array(words.counts()),
-                     lists(ends, pa.array(keys[order].view(np.int64))),
+                     pa.array(_contents(words), pa.binary()), lists(ends, pa.array(keys[new[:-1]].view(np.int64))),
+                     lists(ends, pa.array(place[new[:-1]])), lists(ends, pa.array(place[new[1:]])),
                      pa.array([short[a:b].tobytes() if k else None for a, b, k in zip(
                          words.first[:-1], words.first[1:], np.diff(ends), strict=True)], pa.binary())],
-                    ["id", "n_words", "keys", "words"])
+                    ["id", "n_words", "content", "keys", "low", "high", "words"])
     return run
 
 
@@ -136,7 +201,8 @@ def shared_passages(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, i
 
 def _compare(batches):
     for batch in batches:
-        rows = [(a, b, *p) for a, b, x, y in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "words_a", "words_b")), strict=True)
+        rows = [(a, b, i + p[0], i + p[1], j + p[2], j + p[3]) for a, b, i, j, x, y in zip(*(
+                    batch.column(c).to_pylist() for c in ("a", "b", "from_a", "from_b", "words_a", "words_b")), strict=True)
                 for p in shared_passages(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32))]
         columns = np.array(rows, np.int64).reshape(-1, 6).T
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "begin_a", "end_a", "begin_b", "end_b"])
@@ -173,33 +239,44 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Of rows with the same words only the first is compared with others; the rest
     repeat it as a whole.
-    Rows that meet under a key are compared with the first of them, and under a
-    paragraph's band also with the last. An edited passage can be missed if all
-    its unedited paragraphs also stand, in other surroundings, in both of these.
+    Rows that share PASSAGE unedited words are always joined: all that have them are
+    compared with the first one. Edited passages are found by MinHash: rows meet
+    under a paragraph and what stands next to it, and are compared with the first
+    and the last of those, so that a sentence in other surroundings hides none.
     """
     own = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = own.schema["id"].dataType.simpleString()
-    often = (arrow_stage(own.select("text"), _band_values, "band bigint").groupBy("band")
-             .agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
-    marked = written(arrow_stage(own, _keys(value_filter(often, "band")),
-                                 f"id {kind}, n_words bigint, keys array<bigint>, words binary")
-                     .withColumns({"row": F.monotonically_increasing_id(),
-                                   "content": F.when(F.col("n_words") >= PASSAGE, F.md5("words"))}), "passage-keys")
+    passes = _in_several(own.select("text"), _band_values)
+    several = _in_several(own.select("text"), partial(meeting_keys, passes=passes))
+    marked = written(arrow_stage(own, _keys(passes, several),
+                                 f"id {kind}, n_words bigint, content binary, keys array<bigint>, low array<int>, "
+                                 "high array<int>, words binary")
+                     .withColumn("row", F.monotonically_increasing_id()), "passage-keys")
     first = marked.where("content is not null").groupBy("content").agg(
         F.min("row").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     copies = written(marked.select("row", "n_words", "content").join(first, "content").where("row != first").drop("content"),
                      "copies")
-    places = marked.select("row", "keys").join(copies.select("row"), "row", "left_anti").select(
-        "row", F.explode("keys").alias("key"))
-    shared = places.groupBy("key").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first < last")
-    met = places.join(shared, "key").select("row", F.explode(F.expr(
-        "if(key & 1 = 1, array(first, last), array(first))")).alias("other")).where("row != other")
-    pairs = written(met.select(F.greatest("row", "other").alias("a"), F.least("row", "other").alias("b")).distinct(),
-                    "passage-pairs")
-    texts = marked.where("words is not null")
-    both = (pairs.join(texts.select(F.col("row").alias("a"), F.col("words").alias("words_a")), "a")
-            .join(texts.select(F.col("row").alias("b"), F.col("words").alias("words_b")), "b"))
-    found = written(arrow_stage(both.select("a", "b", "words_a", "words_b"), _compare,
+    places = marked.select("row", "keys", "low", "high").join(copies.select("row"), "row", "left_anti").select(
+        "row", F.inline(F.arrays_zip(F.col("keys").alias("key"), "low", "high")))
+    same = Window.partitionBy("key")
+    met = places.select("key", F.struct("row", "low", "high").alias("own")).withColumns(
+        {"first": F.min("own").over(same), "last": F.max("own").over(same)}).where("first.row < last.row")
+    met = met.select("own", F.explode(F.expr("if(key & 1 = 1, array(first, last), array(first))")).alias("other")).where(
+        "own.row != other.row")
+    pairs = written(met.select(F.greatest("own", "other").alias("a"), F.least("own", "other").alias("b"))
+                    .groupBy(F.col("a.row").alias("a"), F.col("b.row").alias("b")).agg(
+                        F.min("a.low").alias("from_a"), F.max("a.high").alias("to_a"),
+                        F.min("b.low").alias("from_b"), F.max("b.high").alias("to_b")), "passage-pairs")
+    # Only the words around what a pair shares go with it.
+    texts = marked.where("words is not null").select("row", "words")
+    parts = small_side(pairs, SMALL_PAIRS).select("a", "b", F.explode(F.expr(
+        "array(struct(a as row, from_a as low, to_a as high), struct(b as row, from_b as low, to_b as high))")).alias("part"))
+    parts = parts.select("a", "b", "part.row", F.expr(f"greatest(part.low - {PASSAGE}, 0)").alias("from"), "part.high")
+    cut = texts.join(parts, "row").select("a", "b", F.struct((F.col("row") == F.col("b")).alias("second"), "from", F.expr(
+        f"substring(words, 4 * from + 1, 4 * (high + {2 * PASSAGE} - from))").alias("words")).alias("part"))
+    both = cut.groupBy("a", "b").agg(F.sort_array(F.collect_list("part")).alias("parts")).selectExpr(
+        "a", "b", "parts[0].from as from_a", "parts[1].from as from_b", "parts[0].words as words_a", "parts[1].words as words_b")
+    found = written(arrow_stage(both, _compare,
                                 "a bigint, b bigint, begin_a bigint, end_a bigint, begin_b bigint, end_b bigint"),
                     "shared-passages")
     grouped = groups(found.select("a", "b").distinct().unionByName(copies.select(F.col("row").alias("a"), F.col("first").alias("b"))))
