@@ -90,6 +90,21 @@ def test_passages_have_true_ends_and_may_be_edited(spark):
     assert group[0] == group[1] and group[2] == group[3] and len(set(group.values())) == 4
 
 
+def test_passages_are_found_among_texts_that_share_only_their_sentences(spark):
+    """All parts of an edited passage also stand apart in the first and the last text, which share no passage with it."""
+    passage = prose(60).split()
+    edited = [[*passage[:30], word, *passage[31:]] for word in ("before", "after")]
+    parts = [" ".join(p[i:i + 30]) for p in edited for i in (0, 15, 30)]
+    apart = [" ".join(f"{prose(80)} {part}" for part in parts) for _ in range(2)]
+    copies = [f"{prose(80)} {' '.join(p)} {prose(80)}" for p in edited]
+    texts = [apart[0], *copies, apart[1]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    rows = {r["id"]: r for r in repeated_passages.repeated_passages(rows).collect()}
+    assert {i: [(p["begin"], p["end"], p["keep"]) for p in r["passages"]] for i, r in rows.items()} == {
+        0: [], 1: [(80, 140, True)], 2: [(80, 140, False)], 3: []}
+    assert rows[1]["group"] == rows[2]["group"] and len({r["group"] for r in rows.values()}) == 3
+
+
 def test_copies_go_as_a_whole(spark):
     """Of equal texts the first is kept; what it shares with an earlier text goes from it as well."""
     shared, own = prose(60), prose(70)
